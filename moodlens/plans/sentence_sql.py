@@ -31,7 +31,12 @@ sent AS (
 
 def scoring_ctes(source: str) -> str:
     """CTEs ending in ``scored`` (status_id, sentence_id, sentence, word_count, score, polarity)."""
-    return sentence_ctes(source) + f""",
+    return sentence_ctes(source) + "," + score_ctes()
+
+
+def score_ctes() -> str:
+    """CTEs scoring the rows of an existing CTE ``sent`` (status_id, sentence_id, sentence)."""
+    return f"""
 tok AS (
   SELECT status_id, sentence_id, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
   FROM (SELECT status_id, sentence_id, regexp_extract_all(lower(sentence), '{TOKEN_REGEX}') AS t FROM sent)

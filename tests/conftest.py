@@ -70,10 +70,21 @@ def rows_of(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], digits: int = 9):
-    """Order-insensitive multiset comparison with doubles rounded to ``digits``."""
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in actual), key=repr)
-    e = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=repr)
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9):
+    """Order-insensitive multiset comparison; doubles agree to a relative ``rel``."""
+    a = [tuple(_norm(v, 15) for v in r) for r in actual]
+    e = [tuple(_norm(v, 15) for v in r) for r in expected]
+    key = lambda r: repr(tuple(_norm(v, 5) for v in r))
+    a.sort(key=key)
+    e.sort(key=key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert _close(x, y, rel), f"{x} != {y}"
