@@ -78,3 +78,10 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of one job."""
     return os.path.join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -54,18 +54,18 @@ def original_posts(posts: DataFrame) -> DataFrame:
     return posts.where(~F.coalesce(F.col("is_repost"), F.lit(False)))
 
 
-def split_usable(first: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(loaded, quarantined) from first arrivals.
+def tag_for_loading(first: DataFrame) -> DataFrame:
+    """Route first arrivals to the post table or to quarantine.
 
-    A post with null or blank text is quarantined with reason ``empty_text``.
-    Loaded rows get ``is_repost`` null -> false and ``day``, the UTC date of
-    ``created_at``.
+    A post with null or blank text goes to quarantine with reason ``empty_text``.
+    Loaded rows get ``is_repost`` null -> false. Every row gets ``day``, the UTC
+    date of ``created_at``, and ``table`` ('posts' or 'quarantine').
     """
     blank = is_blank(F.col("text"))
-    loaded = (first.where(~blank)
-              .withColumn("is_repost", F.coalesce(F.col("is_repost"), F.lit(False)))
-              .withColumn("day", utc_date(F.col("created_at"))))
-    quarantined = (first.where(blank)
-                   .withColumn("reason", F.lit("empty_text"))
-                   .withColumn("day", utc_date(F.col("created_at"))))
-    return loaded, quarantined
+    return first.select(
+        *[c for c in STATUS_COLUMNS if c != "is_repost"],
+        F.when(blank, F.col("is_repost")).otherwise(
+            F.coalesce(F.col("is_repost"), F.lit(False))).alias("is_repost"),
+        F.when(blank, F.lit("empty_text")).alias("reason"),
+        utc_date(F.col("created_at")).alias("day"),
+        F.when(blank, F.lit("quarantine")).otherwise(F.lit("posts")).alias("table"))
