@@ -60,6 +60,33 @@ def matches_term(text: Column, term: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+MAX_TRACKED_TERMS = 100_000
+
+
+def load_term_word_lists(terms: DataFrame, max_terms: int = MAX_TRACKED_TERMS) -> list[list[str]]:
+    """Each tracked term's distinct words (terms without words are left out).
+
+    The term table is small by nature; its size is checked before collecting.
+    Used where a per-row expression is needed instead of a join, as on streams.
+    """
+    rows = (term_words(terms).groupBy("term_id").agg(F.sort_array(F.collect_set("word")).alias("ws"))
+            .limit(max_terms + 1).collect())
+    if len(rows) > max_terms:
+        raise ValueError(f"more than {max_terms} tracked terms")
+    return sorted({tuple(r.ws) for r in rows})
+
+
+def matches_any_term(text: Column, term_lists: list) -> Column:
+    """True when the text contains every word of at least one of the term word lists."""
+    if not term_lists:
+        return F.lit(False)
+    lists = F.lit([list(t) for t in term_lists]).cast("array<array<string>>")
+    post_words = F.array_distinct(words(text))
+    hit = F.transform(F.array(post_words), lambda pw: F.exists(
+        lists, lambda t: F.forall(t, lambda w: F.array_contains(pw, w))))[0]
+    return F.coalesce(hit, F.lit(False))
+
+
 def recency_order() -> list[Column]:
     return [F.col("created_at").desc(), F.col("status_id").desc()]
 

@@ -96,19 +96,23 @@ def post_sentiment_terms(posts_with_sentences: DataFrame, lex: Lexicon) -> DataF
             .select("status_id", "t.negative", "t.positive", "t.neutral"))
 
 
-def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
-    """(status_id, longest_sentence_id, sentiment_class, label) by each post's longest sentence.
-
-    Length counts code points; the earliest sentence wins a tie. Only the winning
-    sentence is scored. No sentence (null, empty or blank text) gives class 0.
+def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text",
+                           keep: list[str] | None = None) -> DataFrame:
+    """(status_id, keep..., longest_sentence_id, sentiment_class, label) per post.
+
+    The post takes the class of its longest sentence; length counts code points
+    and the earliest sentence wins a tie. Only the winning sentence is scored.
+    No sentence (null, empty or blank text) gives class 0. A pure projection, so
+    it runs unchanged on a stream.
     """
+    keep = [c for c in (keep or []) if c != "status_id"]
     best = F.array_max(F.transform(sentence_array(F.col(text_col)), lambda s: F.struct(
         s["length"].alias("length"), (-s["sentence_id"]).alias("neg_id"),
         s["sentence_id"].alias("sentence_id"), s["sentence"].alias("sentence"))))
-    picked = posts.select("status_id", best.alias("best"))
+    picked = posts.select("status_id", *keep, best.alias("best"))
     cls = F.coalesce(sentiment_class(score_text(F.col("best.sentence"), lex)["score"]), F.lit(0))
     return picked.select(
-        "status_id",
+        "status_id", *keep,
         F.col("best.sentence_id").alias("longest_sentence_id"),
         F.when(F.col("best").isNull(), F.lit(0)).otherwise(cls).cast("int").alias("sentiment_class"),
     ).withColumn("label", class_label(F.col("sentiment_class")))
