@@ -27,6 +27,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlens.functions.arrays import let
 from moodlens.functions.text import CLAUSE_MARKS, scoring_tokens
 
 # Upper bound on lexicon rows embedded in a plan. Sentiment lexicons are word
@@ -55,6 +56,10 @@ class Lexicon:
     kinds: dict
     weights: dict
 
+    def key(self) -> tuple:
+        """A hashable identity of the lexicon's content."""
+        return (tuple(sorted(self.kinds.items())), tuple(sorted(self.weights.items())))
+
     def code_map(self) -> Column:
         terms = sorted(self.kinds)
         return F.map_from_arrays(
@@ -93,43 +98,79 @@ def load_lexicon(lexicon: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> Lexi
 
 
 def token_roles(tokens: Column, lex: Lexicon) -> Column:
-    """array<struct<c: role code, w: weight>> for an array of scoring tokens."""
-    codes = lex.code_map()
-    wmap = lex.weight_map()
-    return F.transform(tokens, lambda t: F.struct(
-        F.when(t.isin(*CLAUSE_MARKS), F.lit(CLAUSE))
-         .otherwise(F.coalesce(codes[t], F.lit(OTHER_WORD))).alias("c"),
-        wmap[t].alias("w")))
-
+    """array<struct<c: role code, w: weight>> for an array of scoring tokens.
 
-def _count(arr: Column, code: str) -> Column:
-    return F.size(F.filter(arr, lambda e: e["c"] == code))
+    Roles are found with ``IN`` lists, which the optimizer turns into hash-set
+    lookups; a literal map would be searched linearly for every token. Weights
+    are looked up only for polar words, one hash set per distinct weight.
+    """
+    by_kind: dict = {}
+    for term, kind in lex.kinds.items():
+        by_kind.setdefault(KIND_CODES.get(kind, OTHER_WORD), []).append(term)
+    by_weight: dict = {}
+    for term, w in lex.weights.items():
+        by_weight.setdefault(w, []).append(term)
+
+    def role(t: Column) -> Column:
+        code = F.when(t.isin(*CLAUSE_MARKS), F.lit(CLAUSE))
+        for c in ("p", "n", "a", "d", "v"):
+            if by_kind.get(c):
+                code = code.when(t.isin(*sorted(by_kind[c])), F.lit(c))
+        return code.otherwise(F.lit(OTHER_WORD))
+
+    def weight(t: Column) -> Column:
+        w = F.lit(None).cast("decimal(6,3)")
+        for value, terms in sorted(by_weight.items()):
+            w = F.when(t.isin(*sorted(terms)), F.lit(str(value)).cast("decimal(6,3)")).otherwise(w)
+        return w
+
+    return F.transform(tokens, lambda t: let(role(t), lambda c: F.struct(
+        c.alias("c"), F.when(c == "p", weight(t)).alias("w"))))
+
+
+def _role_counts(arr: Column) -> Column:
+    """struct<n, a, d, v>: negators, amplifiers, deamplifiers, adversatives in one pass."""
+    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("a"), F.lit(0).alias("d"), F.lit(0).alias("v"))
+    return F.aggregate(arr, zero, lambda acc, e: F.struct(
+        (acc["n"] + F.when(e["c"] == "n", 1).otherwise(0)).alias("n"),
+        (acc["a"] + F.when(e["c"] == "a", 1).otherwise(0)).alias("a"),
+        (acc["d"] + F.when(e["c"] == "d", 1).otherwise(0)).alias("d"),
+        (acc["v"] + F.when(e["c"] == "v", 1).otherwise(0)).alias("v")))
+
+
+def _clause_part(window: Column, keep_after_last_mark: bool) -> Column:
+    """The part of a context window inside the polar word's clause."""
+    def cut(w: Column) -> Column:
+        codes = F.transform(w, lambda e: e["c"])
+        if keep_after_last_mark:
+            p = F.array_position(F.reverse(codes), CLAUSE)
+            return F.when(p == 0, w).otherwise(F.slice(w, F.size(w) - p + 2, p - 1))
+        p = F.array_position(codes, CLAUSE)
+        return F.when(p == 0, w).otherwise(F.slice(w, 1, p - 1))
+    return let(window, cut)
 
 
 def _contribution(roles: Column, i: Column) -> Column:
     """Signed contribution of the polar word at 0-based position ``i`` of ``roles``."""
     start = F.greatest(F.lit(1), i - 4)
-    before = F.slice(roles, start, i + 1 - start)
-    # keep only the part of the look-back after the last clause mark
-    pb = F.array_position(F.transform(F.reverse(before), lambda e: e["c"]), CLAUSE)
-    before = F.when(pb == 0, before).otherwise(F.slice(before, F.size(before) - pb + 2, pb - 1))
-    after = F.slice(roles, i + 2, 2)
-    pa = F.array_position(F.transform(after, lambda e: e["c"]), CLAUSE)
-    after = F.when(pa == 0, after).otherwise(F.slice(after, 1, pa - 1))
-
-    negators = _count(before, "n") + _count(after, "n")
-    amplifiers = _count(before, "a") + _count(after, "a")
-    deamplifiers = _count(before, "d") + _count(after, "d")
-    adv_before = _count(before, "v")
-    adv_after = _count(after, "v")
-    odd = negators % 2
-    point8 = F.lit(Decimal("0.8"))
-    intensity = (F.lit(1) + point8 * amplifiers * (F.lit(1) - odd)
-                 - F.least(F.lit(Decimal("1.0")), point8 * (deamplifiers + amplifiers * odd))
-                 ).cast("decimal(12,1)")
-    shift = (F.lit(1) + F.lit(Decimal("0.25")) * (adv_before - adv_after)).cast("decimal(12,2)")
-    weight = F.coalesce(F.element_at(roles, i + 1)["w"], F.lit(Decimal("0")).cast("decimal(6,3)"))
-    return (weight * (F.lit(1) - 2 * odd) * intensity * shift).cast(SCORE_DECIMAL)
+    before = _role_counts(_clause_part(F.slice(roles, start, i + 1 - start), True))
+    after = _role_counts(_clause_part(F.slice(roles, i + 2, 2), False))
+
+    def combine(b: Column, f: Column) -> Column:
+        negators = b["n"] + f["n"]
+        amplifiers = b["a"] + f["a"]
+        deamplifiers = b["d"] + f["d"]
+        odd = negators % 2
+        point8 = F.lit(Decimal("0.8"))
+        intensity = (F.lit(1) + point8 * amplifiers * (F.lit(1) - odd)
+                     - F.least(F.lit(Decimal("1.0")), point8 * (deamplifiers + amplifiers * odd))
+                     ).cast("decimal(12,1)")
+        shift = (F.lit(1) + F.lit(Decimal("0.25")) * (b["v"] - f["v"])).cast("decimal(12,2)")
+        weight = F.coalesce(F.element_at(roles, i + 1)["w"], F.lit(Decimal("0")).cast("decimal(6,3)"))
+        return (weight * (F.lit(1) - 2 * odd) * intensity * shift).cast(SCORE_DECIMAL)
+
+    return F.transform(F.array(F.struct(before.alias("b"), after.alias("f"))),
+                       lambda x: combine(x["b"], x["f"]))[0]
 
 
 def score_roles(roles: Column) -> Column:

@@ -26,6 +26,29 @@ def sentence_array(text: Column) -> Column:
         F.length(s).cast("int").alias("length")))
 
 
+_EXPRESSIONS: dict = {}
+
+
+def _cached(kind: str, text_col: str, lex: Lexicon, build) -> Column:
+    """Reuse a built expression for the same column, lexicon and running Spark application.
+
+    The scoring expression is large; building it costs more driver time than
+    running it on small inputs.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (kind, text_col, lex.key(), id(sc), sc.applicationId if sc else None)
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
+def scored_sentences_of(text_col: str, lex: Lexicon) -> Column:
+    """``scored_sentence_array`` of the named column, built once per lexicon and application."""
+    return _cached("scored", text_col, lex, lambda: scored_sentence_array(F.col(text_col), lex))
+
+
 def scored_sentence_array(text: Column, lex: Lexicon) -> Column:
     """array<struct<sentence_id, sentence, length, word_count, score>> of a text."""
     def one(s: Column, i: Column) -> Column:
@@ -43,7 +66,7 @@ def scored_sentence_array(text: Column, lex: Lexicon) -> Column:
 
 def with_scored_sentences(posts: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
     """Adds the per-post array of scored sentences as column ``sentence_rows``."""
-    return posts.withColumn(SENTENCE_ARRAY, scored_sentence_array(F.col(text_col), lex))
+    return posts.withColumn(SENTENCE_ARRAY, scored_sentences_of(text_col, lex))
 
 
 def explode_sentences(df: DataFrame, keep: list[str], array_col: str = SENTENCE_ARRAY) -> DataFrame:
@@ -62,6 +85,6 @@ def score_sentences(posts: DataFrame, lex: Lexicon, keep: list[str] | None = Non
                     text_col: str = "text", lo: float = 0.2, hi: float = 0.2) -> DataFrame:
     """(keep..., sentence_id, sentence, length, word_count, score, polarity) per sentence."""
     keep = keep or ["status_id"]
-    scored = posts.select(*keep, scored_sentence_array(F.col(text_col), lex).alias(SENTENCE_ARRAY))
+    scored = posts.select(*keep, scored_sentences_of(text_col, lex).alias(SENTENCE_ARRAY))
     rows = explode_sentences(scored, keep)
     return rows.withColumn("polarity", polarity(F.col("score"), lo, hi))

@@ -15,6 +15,7 @@ def lexicon(spark: SparkSession, base_dir: str) -> Lexicon:
     return load_lexicon(read_table(spark, base_dir, "lexicon"))
 
 
+
 def posts(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """First arrivals of ``statuses`` under ``base_dir`` with the listed columns."""
     return first_arrivals(read_table(spark, base_dir, "statuses"), columns)
