@@ -8,6 +8,8 @@ later run at the same folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,12 +128,10 @@ def label_window_counts_late(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label records whose value is not exactly a label, with the raw bytes and a reason.
 
-    Written as a table; good and bad records partition the distinct records.
+    Replayed records are identical copies, so a hash ``distinct`` keeps each
+    once. Written as a table; good and bad records partition the distinct records.
     """
-    import os
-
-    records = read_table(spark, base_dir, "label_feed").groupBy(*feed_streams.RECORD_KEYS).agg(
-        F.first("value").alias("value"))
+    records = read_table(spark, base_dir, "label_feed").select(*feed_streams.RECORD_KEYS, "value").distinct()
     text = feed_streams.utf8_text(F.col("value"))
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(text.isNull(), F.lit("not_utf8"))

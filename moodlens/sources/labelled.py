@@ -13,11 +13,10 @@ def load_labelled_posts(rated: DataFrame) -> DataFrame:
     """(id, text, sentiment): renamed, rows without text dropped, one row per id.
 
     Empty text and null labels stay. Rows sharing an id are identical copies,
-    so a grouped ``first`` keeps one of them with map-side reduction.
+    so a hash-based ``distinct`` (partial before the shuffle) keeps one of each.
     """
     renamed = rated.withColumnsRenamed(LABELLED_RENAMES).select("id", "text", "sentiment")
-    kept = renamed.na.drop(subset=["text"])
-    return kept.groupBy("id").agg(F.first("text").alias("text"), F.first("sentiment").alias("sentiment"))
+    return renamed.na.drop(subset=["text"]).distinct()
 
 
 CSV_COLUMNS = ["tweet_id", "airline_sentiment", "airline", "text"]
@@ -36,8 +35,8 @@ def write_labelled_csv(rated: DataFrame, path: str) -> None:
     Fields that need it are quoted and inner quotes doubled, so multi-line and
     quoted texts survive a strict read.
     """
-    once = rated.groupBy("tweet_id").agg(*[F.first(c).alias(c) for c in CSV_COLUMNS[1:]])
-    (once.select(*CSV_COLUMNS).write.mode("overwrite")
+    once = rated.select(*CSV_COLUMNS).distinct()
+    (once.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

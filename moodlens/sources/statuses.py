@@ -6,7 +6,7 @@ some rows twice. Every job works from the first arrival of each post.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.dates import utc_date
@@ -21,22 +21,23 @@ def first_arrivals(statuses: DataFrame, columns: list[str] | None = None,
     """One row per ``status_id``: the row with the earliest ``received_at``.
 
     ``columns`` limits the carried columns (``status_id`` and ``received_at`` are
-    always read) so the scan prunes everything else. The aggregate runs partially
-    before the shuffle, so repeated deliveries are collapsed map-side; the result is
-    hash-partitioned by ``status_id``, which later per-post and per-sentence steps
-    reuse without another shuffle. ``with_copies`` adds ``copies_seen``.
+    always read) so the scan prunes everything else. The pick is a rank-1 filter
+    over a window on ``status_id`` ordered by arrival, which the optimizer runs
+    as a partial top-1 per key before the shuffle and a final one after it (a
+    hash aggregate cannot carry text in its buffer, so it would fall back to
+    sorting twice). The result is hash-partitioned by ``status_id``, which later
+    per-post and per-sentence steps reuse without another shuffle.
+    ``with_copies`` adds ``copies_seen``, the number of rows with the id.
     """
-    wanted = [c for c in (columns or STATUS_COLUMNS) if c not in ("status_id",)]
-    carried = [c for c in wanted if c != "received_at"]
-    payload = F.struct(F.col("received_at"), *[F.col(c) for c in carried])
-    aggs = [F.min_by(payload, F.col("received_at")).alias("first")]
+    wanted = [c for c in (columns or STATUS_COLUMNS) if c != "status_id"]
+    read = list(dict.fromkeys(["status_id", "received_at"] + wanted))
+    by_id = Window.partitionBy("status_id")
+    ranked = statuses.select(*read).withColumn(
+        "_rank", F.row_number().over(by_id.orderBy(F.col("received_at").asc())))
     if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies_seen"))
-    out = statuses.groupBy("status_id").agg(*aggs)
-    cols = [F.col("status_id")] + [F.col("first")[c].alias(c) for c in wanted]
-    if with_copies:
-        cols.append(F.col("copies_seen"))
-    return out.select(*cols)
+        ranked = ranked.withColumn("copies_seen", F.count(F.lit(1)).over(by_id))
+    first = ranked.where(F.col("_rank") == 1)
+    return first.select("status_id", *wanted, *(["copies_seen"] if with_copies else []))
 
 
 def dedupe_statuses(statuses: DataFrame) -> DataFrame:
