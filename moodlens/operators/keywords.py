@@ -107,15 +107,16 @@ def search_recent(posts: DataFrame, term: str, n: int = DEFAULT_SEARCH_SIZE,
     return newest.withColumn("rank", F.row_number().over(Window.orderBy(*recency_order())).cast("int"))
 
 
-def search_recent_per_term(posts: DataFrame, terms: DataFrame,
-                           salts: int = 64) -> DataFrame:
-    """(term_id, rank, status_id, created_at) for every tracked term's own search.
+def search_recent_per_term(posts: DataFrame, terms: DataFrame, salts: int = 64,
+                           keep: list[str] | None = None) -> DataFrame:
+    """(term_id, rank, status_id, created_at, keep...) for every tracked term's own search.
 
     Each term applies its own language (null = any), repost setting (null =
     exclude) and size (null = 1000). A popular term is ranked in salted slices
     first, so it is not sorted by a single task.
     """
-    matched = keyword_matches(posts, terms, keep=["created_at", "lang", "is_repost"])
+    keep = [c for c in (keep or []) if c not in ("status_id", "created_at", "lang", "is_repost")]
+    matched = keyword_matches(posts, terms, keep=["created_at", "lang", "is_repost"] + keep)
     settings = broadcast_if_small(terms.select(
         "term_id", F.col("lang").alias("want_lang"),
         F.coalesce(F.col("include_reposts"), F.lit(False)).alias("with_reposts"),
@@ -125,4 +126,4 @@ def search_recent_per_term(posts: DataFrame, terms: DataFrame,
             .where(F.col("with_reposts") | ~F.coalesce(F.col("is_repost"), F.lit(False))))
     ranked = top_n_per_group(kept, ["term_id"], recency_order(), F.col("size"),
                              salt_key="status_id", salts=salts)
-    return ranked.select("term_id", "rank", "status_id", "created_at")
+    return ranked.select("term_id", "rank", "status_id", "created_at", *keep)

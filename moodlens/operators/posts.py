@@ -45,6 +45,12 @@ def down_weighted(total: Column, nonzero: Column, zeros: Column) -> Column:
     return total.cast("double") / (nonzero + F.sqrt(F.log1p(zeros.cast("double"))))
 
 
+def down_weighted_score(arr: Column) -> Column:
+    """The post's down-weighted average score from its sentence array; null without sentences."""
+    return let(score_stats(arr), lambda st: F.when(st["n"] > 0, down_weighted(
+        st["total"], st["nonzero"], st["zeros"])))
+
+
 def sample_sd(arr: Column) -> Column:
     """Sample standard deviation of the array's scores; null for fewer than two."""
     def sd(scores: Column) -> Column:

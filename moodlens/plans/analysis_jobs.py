@@ -236,14 +236,18 @@ FROM scored s JOIN found f USING (status_id)"""
 
 
 def daily_post_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily English post counts per label and mean down-weighted post score, written by day."""
+    """Daily English post counts per label and mean down-weighted post score, written by day.
+
+    Each post's label (raw text) and average (text cut at the first 'http') are
+    projections over its row, so the only shuffles are the dedupe and the
+    per-day aggregate.
+    """
     lex = common.lexicon(spark, base_dir)
     posts = common.english_posts(spark, base_dir, ["created_at", "text"])
-    labelled = post_ops.longest_sentence_label(posts, lex).select("status_id", "label")
-    scored = with_scored_sentences(posts.withColumn("text", truncate_at_links(F.col("text"))), lex)
-    averages = post_ops.post_average_sentiment(scored).select("status_id", "ave_score")
-    per_post = (posts.select("status_id", utc_date(F.col("created_at")).alias("day"))
-                .join(labelled, "status_id").join(averages, "status_id", "left"))
+    labelled = post_ops.longest_sentence_label(posts, lex, keep=["created_at", "text"])
+    scored = with_scored_sentences(labelled.withColumn("cut", truncate_at_links(F.col("text"))), lex, "cut")
+    per_post = scored.select(utc_date(F.col("created_at")).alias("day"), "label",
+                             post_ops.down_weighted_score(F.col("sentence_rows")).alias("ave_score"))
     daily = per_post.groupBy("day").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("label") == "Negative").alias("negative"),
