@@ -124,8 +124,10 @@ def token_roles(tokens: Column, lex: Lexicon) -> Column:
             w = F.when(t.isin(*sorted(terms)), F.lit(str(value)).cast("decimal(6,3)")).otherwise(w)
         return w
 
-    return F.transform(tokens, lambda t: let(role(t), lambda c: F.struct(
-        c.alias("c"), F.when(c == "p", weight(t)).alias("w"))))
+    polar = sorted(by_kind.get("p", []))
+    return F.transform(tokens, lambda t: F.struct(
+        role(t).alias("c"),
+        (F.when(t.isin(*polar), weight(t)) if polar else F.lit(None).cast("decimal(6,3)")).alias("w")))
 
 
 def _role_counts(arr: Column) -> Column:
