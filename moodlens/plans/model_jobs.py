@@ -15,6 +15,7 @@ from moodlens.functions.text import WORD_PATTERN
 from moodlens.operators.inference import model_column
 from moodlens.operators.sentences import status_sentences
 from moodlens.plans import common
+from moodlens.session import ship_package
 from moodlens.sources.tables import read_table
 
 
@@ -64,6 +65,7 @@ def apply_model_to_sentences(spark: SparkSession, base_dir: str,
     ``factory`` builds the caller's model; by default the word-weight model over
     the lexicon in ``base_dir``.
     """
+    ship_package(spark)
     factory = factory or word_weight_factory(read_table(spark, base_dir, "lexicon"))
     sents = status_sentences(common.posts(spark, base_dir, ["text"]))
     return sents.select("status_id", "sentence_id", "sentence",

@@ -259,24 +259,32 @@ def export_predictions(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+MODEL_CLASSES = {"random_forest": "RandomForestClassificationModel",
+                 "naive_bayes": "NaiveBayesModel",
+                 "logistic_regression": "LogisticRegressionModel"}
+
+
 def train_sentiment_classifier(spark: SparkSession, base_dir: str, parallelism: int = 4,
                                out_dir: str | None = None) -> DataFrame:
     """Featurize, search 91 candidates by 5-fold accuracy, refit the winner, report test accuracy.
 
-    Saves the feature model and the best model with the run and appends one
-    report row (stages, best parameters, accuracies) to the run's reports.
+    The feature model and the best model are saved with the run, and one report
+    row (stages, best parameters, accuracies) is appended to the run's reports.
+    With no ``out_dir``, a complete stored run for the same input, grid and
+    seeds is reused (training is deterministic, so it would be identical).
     """
-    run = train_and_predict(spark, base_dir, parallelism, out_dir)
+    run = (train_and_predict(spark, base_dir, parallelism, out_dir) if out_dir
+           else stored_or_new_run(spark, base_dir, parallelism))
     win = run["winner"]
     cv_acc = run["cv"].where(F.col("candidate_id") == win.candidate_id).collect()[0].mean_accuracy
     acc = sel.weighted_metrics(run["predictions"]).collect()[0].accuracy
     summary = spark.createDataFrame(
         [(win.candidate_id, win.family, win.params_json(), float(cv_acc), float(acc or 0.0),
-          run["n_train"], run["n_test"])],
+          int(run["n_train"]), int(run["n_test"]))],
         "best_candidate_id int, best_family string, best_params string, cv_accuracy double, "
         "test_accuracy double, n_train bigint, n_test bigint")
-    stages = [s.__class__.__name__ for s in run["feature_model"].stages] + [
-        run["best_model"].__class__.__name__]
+    feature_model = run.get("feature_model") or PipelineModel.load(os.path.join(run["out_dir"], "feature_model"))
+    stages = [s.__class__.__name__ for s in feature_model.stages] + [MODEL_CLASSES[win.family]]
     report = (summary.withColumn("run_at", F.lit(datetime.now(timezone.utc).isoformat()))
               .withColumn("stages", F.lit(json.dumps(stages))))
     report.coalesce(1).write.mode("append").json(os.path.join(run["out_dir"], "reports"))

@@ -85,3 +85,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (pandas UDFs) need the package there. When
+    it is not installed on the workers, a zip of it is added with ``addPyFile``,
+    which Spark distributes to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    base = output_root(spark)
+    folder = base if "://" not in base else tempfile.mkdtemp(prefix="moodlens-code-")
+    os.makedirs(os.path.join(folder, "_code"), exist_ok=True)
+    target = os.path.join(folder, "_code", f"moodlens-{sc.applicationId}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("moodlens", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

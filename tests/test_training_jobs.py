@@ -129,3 +129,16 @@ def test_small_search_end_to_end(spark, small_dir, tmp_path):
     assert {r.id for r in preds.collect()} == test_ids
     feature_model = PipelineModel.load(os.path.join(run["out_dir"], "feature_model"))
     assert fx.label_values(feature_model) == fx.label_values(run["feature_model"])
+
+
+def test_stored_run_reloads_and_predicts_the_same(spark, small_dir, tmp_path):
+    from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel, RandomForestClassificationModel
+    grid = [c for c in sel.candidate_grid() if c.candidate_id in (1, 42, 80)]
+    run = jobs.train_and_predict(spark, small_dir, 3, str(tmp_path / "run2"), grid)
+    loader = {"random_forest": RandomForestClassificationModel, "naive_bayes": NaiveBayesModel,
+              "logistic_regression": LogisticRegressionModel}[run["winner"].family]
+    feature_model = PipelineModel.load(os.path.join(run["out_dir"], "feature_model"))
+    best = loader.load(os.path.join(run["out_dir"], "best_model"))
+    _, _, test = jobs._train_test(spark, small_dir)
+    again = jobs._predict(feature_model, best, test)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, run["predictions"].collect()))
