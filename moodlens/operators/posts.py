@@ -103,13 +103,14 @@ def post_sentiment_terms(posts_with_sentences: DataFrame, lex: Lexicon) -> DataF
 
 
 def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text",
-                           keep: list[str] | None = None) -> DataFrame:
+                           keep: list[str] | None = None, empty_class: int = 0) -> DataFrame:
     """(status_id, keep..., longest_sentence_id, sentiment_class, label) per post.
 
     The post takes the class of its longest sentence; length counts code points
     and the earliest sentence wins a tie. Only the winning sentence is scored.
-    No sentence (null, empty or blank text) gives class 0. A pure projection, so
-    it runs unchanged on a stream.
+    No sentence (null, empty or blank text) gives ``empty_class`` (0, Negative,
+    by default; 2 reads such posts as Neutral). A pure projection, so it runs
+    unchanged on a stream.
     """
     keep = [c for c in (keep or []) if c != "status_id"]
     best = F.array_max(F.transform(sentence_array(F.col(text_col)), lambda s: F.struct(
@@ -120,7 +121,7 @@ def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text
     return picked.select(
         "status_id", *keep,
         F.col("best.sentence_id").alias("longest_sentence_id"),
-        F.when(F.col("best").isNull(), F.lit(0)).otherwise(cls).cast("int").alias("sentiment_class"),
+        F.when(F.col("best").isNull(), F.lit(empty_class)).otherwise(cls).cast("int").alias("sentiment_class"),
     ).withColumn("label", class_label(F.col("sentiment_class")))
 
 

@@ -61,17 +61,25 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[Lexicon, list]:
 
 def publish_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
                    keyed: bool = False, max_files_per_trigger: int | None = None,
-                   available_now: bool = True):
-    """Label the post stream under ``source_dir`` into a record folder under ``out_dir``.
-
-    ``ref_dir`` holds the lexicon and tracked terms. The file sink commits each
-    batch once through the checkpoint, so a restart resumes without duplicates.
-    Returns (query, records_path).
+                   available_now: bool = True, kafka_servers: str | None = None,
+                   kafka_topic: str | None = None):
+    """Label the post stream under ``source_dir`` and publish one record per post.
+
+    ``ref_dir`` holds the lexicon and tracked terms. By default records go to a
+    JSON folder under ``out_dir``; the file sink commits each batch once through
+    the checkpoint, so a restart resumes without duplicates. With
+    ``kafka_servers`` and ``kafka_topic`` they are published to the topic
+    instead (at least once). Returns (query, records_path or topic).
     """
     lex, terms = _inputs(spark, ref_dir)
     labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
     records = keyed_label_records(labels) if keyed else label_records(labels)
     name = "keyed_labels" if keyed else "labels"
+    if kafka_servers and kafka_topic:
+        from moodlens.sources.kafka import label_topic_writer
+
+        writer = label_topic_writer(records, kafka_servers, kafka_topic, checkpoint_path(out_dir, name))
+        return run(writer, available_now), kafka_topic
     path = os.path.join(out_dir, name)
     writer = (records.writeStream.format("json").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint_path(out_dir, name)))

@@ -73,3 +73,18 @@ def test_profanity_phrases_count_once(spark):
     df = spark.createDataFrame([("junk scum bag lady bag",)], "s string")
     n = df.select(listed_word_count(words(F.col("s")), terms)).collect()[0][0]
     assert n == 4
+
+
+def test_empty_class_parameter(spark, lex):
+    posts = spark.createDataFrame([(1, None), (2, "")], "status_id long, text string")
+    got = {r.status_id: (r.sentiment_class, r.label)
+           for r in post_ops.longest_sentence_label(posts, lex, empty_class=2).collect()}
+    assert got == {1: (2, "Neutral"), 2: (2, "Neutral")}
+
+
+def test_kafka_helpers_explain_missing_connector(spark):
+    from moodlens.sources import kafka
+    try:
+        kafka.read_label_topics(spark, "localhost:1", "labels")
+    except RuntimeError as exc:
+        assert "connector" in str(exc)
