@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.terms import listed_word_count, load_term_list
@@ -160,3 +160,23 @@ hit AS (
 SELECT sw.status_id, sw.sentence_id, sw.word_count, CAST(coalesce(hit.c, 0) AS BIGINT) AS profanity_count,
   CASE WHEN sw.word_count = 0 THEN NULL ELSE coalesce(hit.c, 0) / sw.word_count END AS profanity
 FROM sw LEFT JOIN hit USING (status_id, sentence_id)"""
+
+
+def source_polarity_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of English posts per longest-sentence label within each posting client (source).
+
+    Compares clients such as web, mobile apps and schedulers; posts without a
+    source form their own group. One pass: labels are projections over the
+    deduplicated posts, then a small grouped count.
+    """
+    posts = common.english_posts(spark, base_dir, ["source", "text"])
+    labelled = post_ops.longest_sentence_label(posts, common.lexicon(spark, base_dir), keep=["source"])
+    counts = labelled.groupBy("source", "label").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("source"))
+    return counts.select("source", "label", "n", (F.col("n") / total).alias("share"))
+
+
+SOURCE_POLARITY_SHARES_SQL = with_ctes(FIRST_ARRIVALS_CTE, f"""
+labels AS ({POST_LABELS_SQL}),
+c AS (SELECT f.source, l.label, count(*) AS n FROM labels l JOIN first_arrivals f USING (status_id) GROUP BY ALL)""") + """
+SELECT source, label, n, n / sum(n) OVER (PARTITION BY source) AS share FROM c"""

@@ -23,6 +23,7 @@ CASES = [
     (jobs.post_labels, jobs.POST_LABELS_SQL),
     (jobs.account_average_sentiment, jobs.ACCOUNT_AVERAGE_SENTIMENT_SQL),
     (jobs.sentence_profanity, jobs.SENTENCE_PROFANITY_SQL),
+    (jobs.source_polarity_shares, jobs.SOURCE_POLARITY_SHARES_SQL),
 ]
 
 
