@@ -177,7 +177,7 @@ def analyze_posts(spark: SparkSession, sentence_rows: DataFrame, lex, out_dir: s
     word_count, score and polarity. Returns the written tables, read back.
     """
     sentences_path = os.path.join(out_dir, "sentences")
-    sentence_rows.select(*SENTENCE_COLUMNS).write.mode("overwrite").parquet(sentences_path)
+    sentence_rows.select(*SENTENCE_COLUMNS).write.parquet(sentences_path)
     rows = spark.read.parquet(sentences_path)
     in_range = filter_score_range(rows)
     vc_all = stats.value_counts(rows, "score").checkpoint(eager=True)
@@ -199,7 +199,7 @@ def analyze_posts(spark: SparkSession, sentence_rows: DataFrame, lex, out_dir: s
     out = {"sentences": rows}
     for name, df in side.items():
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         out[name] = spark.read.parquet(path)
     return out
 
@@ -255,7 +255,7 @@ def daily_post_sentiment(spark: SparkSession, base_dir: str, out_dir: str | None
         F.count_if(F.col("label") == "Positive").alias("positive"),
         F.avg("ave_score").alias("mean_ave_score"))
     path = os.path.join(out_dir or new_output_dir(spark, "daily_post_sentiment"), "daily")
-    daily.write.mode("overwrite").partitionBy("day").parquet(path)
+    daily.write.partitionBy("day").parquet(path)
     return spark.read.schema(
         "posts bigint, negative bigint, neutral bigint, positive bigint, mean_ave_score double, day date"
     ).parquet(path).select("day", "posts", "negative", "neutral", "positive", "mean_ave_score")

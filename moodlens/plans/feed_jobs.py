@@ -139,7 +139,7 @@ def ingest_statuses_to(spark: SparkSession, statuses: DataFrame, out_dir: str) -
     of the two tables.
     """
     tagged = feed.tag_for_loading(feed.first_arrivals(statuses, feed.STATUS_COLUMNS))
-    tagged.write.mode("overwrite").partitionBy("table", "day").parquet(out_dir)
+    tagged.write.partitionBy("table", "day").parquet(out_dir)
     return os.path.join(out_dir, "table=posts"), os.path.join(out_dir, "table=quarantine")
 
 

@@ -22,6 +22,7 @@ from moodlens.session import new_output_dir
 from moodlens.sources.tables import read_table
 from moodlens.streaming import label_feed as feed_streams
 from moodlens.streaming import posts as post_streams
+from moodlens.streaming.sinks import read_all_snapshots, read_latest_snapshot
 
 
 def stream_topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ SELECT CAST(status_id AS VARCHAR) AS key, status_id, label FROM matched"""
 def stream_label_echo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each label of the post stream as the echo sink showed and stored it."""
     _, path = post_streams.echo_labels(spark, base_dir, base_dir, new_output_dir(spark, "echo"))
-    return spark.read.schema("value string, batch bigint").parquet(path).select("value")
+    return read_all_snapshots(spark, path, "value string")
 
 
 STREAM_LABEL_ECHO_SQL = with_ctes(FIRST_ARRIVALS_CTE, _MATCHES_CTE, _STREAM_LABELS_CTE) + """
@@ -65,7 +66,7 @@ SELECT label AS value FROM matched"""
 def stream_post_label_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled English posts per UTC hour of posting and label, from the post stream."""
     _, path = post_streams.post_label_windows(spark, base_dir, base_dir, new_output_dir(spark, "post_windows"))
-    return spark.read.schema("window_start timestamp, label string, n bigint").parquet(path)
+    return read_latest_snapshot(spark, path, "window_start timestamp, label string, n bigint")
 
 
 STREAM_POST_LABEL_WINDOWS_SQL = with_ctes(FIRST_ARRIVALS_CTE, _MATCHES_CTE, _STREAM_LABELS_CTE) + """
@@ -107,7 +108,7 @@ def index_label_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean label records per topic, UTC hour of record time and label."""
     _, path = feed_streams.window_counts(spark, base_dir, new_output_dir(spark, "label_windows"))
-    return spark.read.schema("topic string, window_start timestamp, label string, n bigint").parquet(path)
+    return read_latest_snapshot(spark, path, "topic string, window_start timestamp, label string, n bigint")
 
 
 LABEL_WINDOW_COUNTS_SQL = """
@@ -139,6 +140,6 @@ def label_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | Non
     bad = records.select(*feed_streams.RECORD_KEYS, F.lower(F.hex("value")).alias("value_hex"),
                          reason.alias("reason")).where(F.col("reason").isNotNull())
     path = os.path.join(out_dir or new_output_dir(spark, "label_quarantine"), "quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.schema("topic string, partition int, offset bigint, value_hex string, reason string") \
         .parquet(path)

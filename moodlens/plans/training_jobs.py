@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -86,7 +87,7 @@ SELECT sentiment, n, CAST(row_number() OVER (ORDER BY n DESC, sentiment) - 1 AS
 def labelled_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature table of every labelled post; the fitted feature model is saved."""
     model, feats = _featurized(spark, base_dir)
-    model.write().overwrite().save(os.path.join(out_dir or new_output_dir(spark, "features"), "feature_model"))
+    model.write().save(os.path.join(out_dir or new_output_dir(spark, "features"), "feature_model"))
     return feats.select("id", "text", "sentiment", "words", "clean_words",
                         fx.feature_array(F.col("features")).alias("features"), "label")
 
@@ -160,7 +161,7 @@ def _cv_results(spark: SparkSession, train: DataFrame, parallelism: int, out_dir
                 candidates: list | None = None) -> DataFrame:
     res = sel.cross_validate(spark, train, candidates or sel.candidate_grid(), parallelism)
     path = os.path.join(out_dir, "cv_results")
-    res.write.mode("overwrite").parquet(path)
+    res.write.parquet(path)
     return spark.read.schema(sel.CV_SCHEMA).parquet(path)
 
 
@@ -198,42 +199,57 @@ def _input_fingerprint(spark: SparkSession, base_dir: str) -> str:
 RUN_MARKER = "_RUN_COMPLETE"
 
 
-def _run_dir(spark: SparkSession, base_dir: str) -> str:
+def _runs_dir(spark: SparkSession, base_dir: str) -> str:
+    """Folder holding every attempt of the training run for this input."""
     return os.path.join(output_root(spark), "training-runs", _input_fingerprint(spark, base_dir))
 
 
+def _complete_attempt(spark: SparkSession, runs_dir: str) -> str | None:
+    """The first attempt folder under ``runs_dir`` whose outputs are all written, if any."""
+    if not path_exists(spark, runs_dir):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(runs_dir)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), RUN_MARKER + "/_SUCCESS")
+        if status.isDirectory() and fs.exists(marker):
+            return status.getPath().toString()
+    return None
+
+
 def train_and_predict(spark: SparkSession, base_dir: str, parallelism: int = 4,
                       out_dir: str | None = None, candidates: list | None = None) -> dict:
     """Run the whole training job and store its outputs; returns tables, models and numbers.
 
-    Outputs go to ``out_dir`` (by default a run folder named by the input's
-    fingerprint), and a marker is written last, so a complete run can be reused
-    by the reports downstream of it.
+    Outputs go to ``out_dir`` (by default a new attempt folder under the run
+    folder named by the input's fingerprint), and a marker is written last, so a
+    complete run can be reused by the reports downstream of it.
     """
-    out_dir = out_dir or _run_dir(spark, base_dir)
+    out_dir = out_dir or os.path.join(_runs_dir(spark, base_dir), f"attempt-{uuid.uuid4().hex[:12]}")
     feature_model, train, test = _train_test(spark, base_dir)
     cv = _cv_results(spark, train, parallelism, out_dir, candidates)
     win = _winner(cv)
     best = _fit_family(train, win.family, win.params)
     predictions = _predict(feature_model, best, test)
     pred_path = os.path.join(out_dir, "holdout_predictions")
-    predictions.write.mode("overwrite").parquet(pred_path)
+    predictions.write.parquet(pred_path)
     predictions = spark.read.parquet(pred_path)
-    feature_model.write().overwrite().save(os.path.join(out_dir, "feature_model"))
-    best.write().overwrite().save(os.path.join(out_dir, "best_model"))
+    feature_model.write().save(os.path.join(out_dir, "feature_model"))
+    best.write().save(os.path.join(out_dir, "best_model"))
     n_train, n_test = train.count(), test.count()
     spark.createDataFrame([(win.candidate_id, n_train, n_test)],
                           "candidate_id int, n_train bigint, n_test bigint") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, RUN_MARKER))
+        .coalesce(1).write.json(os.path.join(out_dir, RUN_MARKER))
     return {"out_dir": out_dir, "feature_model": feature_model, "best_model": best, "winner": win,
             "cv": cv, "n_train": n_train, "n_test": n_test, "predictions": predictions}
 
 
 def stored_or_new_run(spark: SparkSession, base_dir: str, parallelism: int = 4) -> dict:
     """The complete stored run for this input, or a new run when there is none."""
-    out_dir = _run_dir(spark, base_dir)
-    if not path_exists(spark, os.path.join(out_dir, RUN_MARKER)):
-        return train_and_predict(spark, base_dir, parallelism, out_dir)
+    out_dir = _complete_attempt(spark, _runs_dir(spark, base_dir))
+    if out_dir is None:
+        return train_and_predict(spark, base_dir, parallelism)
     cv = spark.read.schema(sel.CV_SCHEMA).parquet(os.path.join(out_dir, "cv_results"))
     meta = spark.read.json(os.path.join(out_dir, RUN_MARKER)).collect()[0]
     return {"out_dir": out_dir, "winner": _winner(cv), "cv": cv, "n_train": meta.n_train,
@@ -254,8 +270,7 @@ def weighted_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the hold-out predictions (id, text, label, prediction) as a table and read it back."""
     path = os.path.join(out_dir or new_output_dir(spark, "predictions"), "predictions")
-    holdout_predictions(spark, base_dir).select("id", "text", "label", "prediction") \
-        .write.mode("overwrite").parquet(path)
+    holdout_predictions(spark, base_dir).select("id", "text", "label", "prediction").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -36,7 +36,7 @@ def write_labelled_csv(rated: DataFrame, path: str) -> None:
     quoted texts survive a strict read.
     """
     once = rated.select(*CSV_COLUMNS).distinct()
-    (once.write.mode("overwrite")
+    (once.write
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

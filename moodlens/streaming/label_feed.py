@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.dates import utc_date
 from moodlens.sources.tables import stream_table
-from moodlens.streaming.sinks import checkpoint_path, run
+from moodlens.streaming.sinks import checkpoint_path, run, write_snapshot
 
 LABELS = ("Negative", "Neutral", "Positive")
 RECORD_KEYS = ["topic", "partition", "offset"]
@@ -64,8 +64,9 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Final label counts per topic and UTC hour of record time (late records included).
 
-    Complete-mode state is one row per (topic, hour, label); each batch rewrites
-    the small result table. Returns (query, path).
+    Complete-mode state is one row per (topic, hour, label); each batch writes
+    the small result as a new snapshot, read with ``read_latest_snapshot``.
+    Returns (query, path).
     """
     records = once_per_record(stream_table(spark, source_dir, "label_feed", max_files_per_trigger))
     counts = (valid_labels(records).groupBy("topic", F.window("timestamp", WINDOW).alias("w"), "label")
@@ -73,10 +74,10 @@ def window_counts(spark: SparkSession, source_dir: str, out_dir: str,
               .select("topic", F.col("w.start").alias("window_start"), "label", "n"))
     path = os.path.join(out_dir, "label_window_counts")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch, path, batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", checkpoint_path(out_dir, "label_window_counts")))
     return run(writer, available_now), path
 

@@ -22,7 +22,7 @@ from moodlens.operators.posts import longest_sentence_label
 from moodlens.operators.sentences import score_sentences
 from moodlens.sources import statuses as feed
 from moodlens.sources.tables import read_table, stream_table
-from moodlens.streaming.sinks import checkpoint_path, earlier_batches, run, write_batch_partitions
+from moodlens.streaming.sinks import append_new_keys, checkpoint_path, run, write_snapshot
 
 WINDOW = "1 hour"
 
@@ -95,9 +95,10 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
                 available_now: bool = True):
     """Print a bounded preview of each batch's labels as they are produced, and keep them.
 
-    Every batch's records are also stored under ``out_dir``/echo (one partition
-    per batch, replaced on replay), so the full output can be inspected later
-    without collecting it anywhere. Returns (query, path).
+    Every batch's records are also stored under ``out_dir``/echo as one snapshot
+    folder per batch (read back with ``read_all_snapshots``, one attempt per
+    batch), so the full output can be inspected later without collecting it
+    anywhere. Returns (query, path).
     """
     lex, terms = _inputs(spark, ref_dir)
     labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
@@ -105,7 +106,7 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
 
     def show(batch: DataFrame, batch_id: int) -> None:
         batch.select("value").show(preview_rows, truncate=False)
-        write_batch_partitions(batch.select("value"), path, batch_id, [])
+        write_snapshot(batch.select("value"), path, batch_id)
 
     writer = (label_records(labels).writeStream.foreachBatch(show)
               .option("checkpointLocation", checkpoint_path(out_dir, "echo")))
@@ -117,8 +118,9 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
     """Hourly counts of labelled English posts by posting time, complete and final.
 
     The aggregate keeps one small state row per (hour, label), so late posts
-    are still counted in their own hour. Each batch rewrites the whole (small)
-    result table. Returns (query, path).
+    are still counted in their own hour. Each batch writes the whole (small)
+    result as a new snapshot; ``read_latest_snapshot`` gives the current one.
+    Returns (query, path).
     """
     lex, terms = _inputs(spark, ref_dir)
     labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
@@ -127,10 +129,10 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
               .select(F.col("w.start").alias("window_start"), "label", "n"))
     path = os.path.join(out_dir, "post_label_windows")
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def snapshot(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(batch, path, batch_id)
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", checkpoint_path(out_dir, "post_label_windows")))
     return run(writer, available_now), path
 
@@ -152,26 +154,23 @@ def stream_sentence_scores_to(spark: SparkSession, source_dir: str, ref_dir: str
 
 LOADED_SCHEMA = ("status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, "
                  "lang string, text string, is_repost boolean, repost_of_id bigint, source string, "
-                 "reason string, table string, day date, batch bigint")
+                 "reason string, table string, day date")
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Continuously load arriving posts into ``out_dir`` (table=posts / table=quarantine).
+    """Continuously load arriving posts into ``out_dir`` (table=posts / table=quarantine, by day).
 
-    Each batch keeps the earliest arrival per status_id within the batch, drops
-    ids that earlier batches already loaded or quarantined, and writes into
-    partitions (table, day, batch). A replayed batch replaces its own partitions
-    and ignores itself in the id check, so stops and restarts add nothing twice.
+    Each batch keeps the earliest arrival per status_id within the batch and
+    appends only ids not stored yet (by this or any earlier batch, including an
+    interrupted attempt of the same batch), so stops, restarts and replays never
+    load a post twice and no file is rewritten.
     """
     stream = stream_table(spark, source_dir, "statuses", max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        first = feed.first_arrivals(batch, feed.STATUS_COLUMNS)
-        seen = earlier_batches(spark, out_dir, batch_id, LOADED_SCHEMA)
-        if seen is not None:
-            first = first.join(seen.select("status_id"), "status_id", "left_anti")
-        write_batch_partitions(feed.tag_for_loading(first), out_dir, batch_id, ["table", "day"])
+        tagged = feed.tag_for_loading(feed.first_arrivals(batch, feed.STATUS_COLUMNS))
+        append_new_keys(spark, tagged, out_dir, "status_id", LOADED_SCHEMA, ["table", "day"])
 
     writer = (stream.writeStream.foreachBatch(load)
               .option("checkpointLocation", checkpoint_path(out_dir, "ingest")))

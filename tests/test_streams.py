@@ -14,6 +14,7 @@ from moodlens.plans import feed_jobs, sentence_jobs, stream_jobs
 from moodlens.sources.tables import read_table
 from moodlens.streaming import label_feed as feed_streams
 from moodlens.streaming import posts as post_streams
+from moodlens.streaming.sinks import append_new_keys, read_latest_snapshot
 
 
 def _split_files(spark, base, name, order_col, parts, dest):
@@ -82,10 +83,10 @@ def test_streams_across_restart(spark, odd_dir, arriving, tmp_path):
     posts = loaded.where("table = 'posts'").select(*[f.name for f in feed_jobs.POST_TABLE_SCHEMA.fields])
     assert_same_rows(rows_of(posts), con.sql(feed_jobs.INGEST_STATUSES_SQL).fetchall())
     assert loaded.select("status_id").distinct().count() == loaded.count()
-    assert_same_rows(rows_of(spark.read.parquet(windows)),
-                     con.sql(stream_jobs.STREAM_POST_LABEL_WINDOWS_SQL).fetchall())
-    assert_same_rows(rows_of(spark.read.parquet(counts).select("topic", "window_start", "label", "n")),
-                     con.sql(stream_jobs.LABEL_WINDOW_COUNTS_SQL).fetchall())
+    latest = read_latest_snapshot(spark, windows, "window_start timestamp, label string, n bigint")
+    assert_same_rows(rows_of(latest), con.sql(stream_jobs.STREAM_POST_LABEL_WINDOWS_SQL).fetchall())
+    latest = read_latest_snapshot(spark, counts, "topic string, window_start timestamp, label string, n bigint")
+    assert_same_rows(rows_of(latest), con.sql(stream_jobs.LABEL_WINDOW_COUNTS_SQL).fetchall())
     idx = spark.read.parquet(index)
     distinct = read_table(spark, odd_dir, "label_feed").select("topic", "partition", "offset").distinct().count()
     assert idx.count() == distinct == idx.select("topic", "partition", "offset").distinct().count()
@@ -116,3 +117,14 @@ def test_late_records_dropped_after_window_closes(spark, tmp_path):
         _, path = feed_streams.window_counts_late(spark, src, out)
     got = {(r.window_start.hour, r.n) for r in spark.read.parquet(path).collect()}
     assert got == {(0, 2), (2, 2)}
+
+
+def test_append_new_keys_replay_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    schema = "k bigint, v string, d string"
+    rows = spark.createDataFrame([(i, f"v{i}", "a" if i % 2 else "b") for i in range(20)], schema)
+    append_new_keys(spark, rows.where("k < 12"), path, "k", schema, ["d"])
+    append_new_keys(spark, rows, path, "k", schema, ["d"])
+    append_new_keys(spark, rows, path, "k", schema, ["d"])
+    got = spark.read.schema(schema).parquet(path)
+    assert got.count() == 20 and got.select("k").distinct().count() == 20
