@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.functions.scoring import MAX_LEXICON_TERMS, load_lexicon, polarity, sentiment_class
+from moodlens.functions.scoring import MAX_LEXICON_TERMS, load_lexicon, sentiment_class
 from moodlens.operators.sentences import score_sentences, score_sentences_by_join
 from moodlens.operators.sentences import status_sentences as split_sentences
 from moodlens.operators.shares import filter_polarity, filter_score_range, polarity_shares
@@ -53,7 +53,7 @@ SELECT status_id, sentence_id, sentence, CAST(length(sentence) AS INTEGER) AS le
 
 
 def sentence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lexicon score and polarity (reference thresholds) of every sentence of every post."""
+    """Lexicon score and polarity (default 0.2 thresholds) of every sentence of every post."""
     return scored_sentences(spark, base_dir).select(
         "status_id", "sentence_id", "sentence", "word_count", "score", "polarity")
 
@@ -124,4 +124,4 @@ FROM (""" + _shares_sql(
 
 __all__ = ["english_polarity_shares", "negative_sentences", "scored_sentences",
            "sentence_classes", "sentence_polarity_symmetric", "sentence_scores",
-           "status_sentences", "polarity", "polarity_shares"]
+           "status_sentences"]

@@ -32,7 +32,7 @@ def _split_files(spark, base, name, order_col, parts, dest):
 
 @pytest.fixture(scope="module")
 def arriving(spark, odd_dir, tmp_path_factory):
-    """Source folder whose files can be released in steps, plus the reference tables."""
+    """Source folder whose files can be released in steps, plus the lexicon and term tables."""
     root = str(tmp_path_factory.mktemp("arriving"))
     src = os.path.join(root, "src")
     os.makedirs(src)
