@@ -87,3 +87,15 @@ def test_approx_quantiles_rank_error(spark, small_dir):
     for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
         positions = [i + 1 for i, s in enumerate(scores) if s == q]
         assert positions and min(abs(i - p * n) for i in positions) <= 0.001 * n + 1
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_binned_density_within_one_percent(spark, request, which):
+    base = request.getfixturevalue(which)
+    exact = {r.grid_id: (r.x, r.y) for r in jobs.score_density(spark, base).collect()}
+    binned = {r.grid_id: (r.x, r.y) for r in jobs.binned_score_density(spark, base).collect()}
+    assert set(exact) == set(binned) == set(range(512))
+    peak = max(y for _, y in exact.values())
+    for g, (x, y) in exact.items():
+        assert binned[g][0] == x
+        assert abs(binned[g][1] - y) <= 0.01 * peak

@@ -51,3 +51,14 @@ def test_ingest_partitions_ids(spark, odd_dir, tmp_path):
     all_ids = {r[0] for r in jobs.read_table(spark, odd_dir, "statuses").select("status_id").distinct().collect()}
     assert loaded | q_ids == all_ids and not (loaded & q_ids)
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"empty_text"}
+
+
+def test_repeated_merge_inserts_nothing(spark, odd_dir, tmp_path):
+    table = str(tmp_path / "posts")
+    statuses = jobs.read_table(spark, odd_dir, "statuses")
+    first = jobs.merge_new_statuses(spark, statuses.where("received_at < '2026-03-15'"), table)
+    second = jobs.merge_new_statuses(spark, statuses, table)
+    again = jobs.merge_new_statuses(spark, statuses, table)
+    stored = spark.read.parquet(table)
+    assert again == 0 and first + second == stored.count()
+    assert stored.select("status_id").distinct().count() == stored.count()
