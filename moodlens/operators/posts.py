@@ -144,3 +144,24 @@ def account_average_sentiment(scored_posts: DataFrame) -> DataFrame:
         "user_id", "n_posts", "n_sentences",
         down_weighted(F.col("total"), F.col("nonzero"), F.col("zeros")).alias("ave_score"),
         (F.col("total").cast("double") / F.col("n_sentences")).alias("mean_score"))
+
+
+def average_sentiment(sentence_rows: DataFrame, by: list[str]) -> DataFrame:
+    """Down-weighted average, plain mean and spread of sentence scores per ``by`` group.
+
+    Works on exploded sentence rows with any grouping (a sentence, a post, an
+    account, a day). Every aggregate is algebraic, so it runs partially on each
+    task before the shuffle and a heavy group is merged from partial sums.
+    """
+    score = F.col("score")
+    agg = sentence_rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_sentences"),
+        F.sum("word_count").alias("word_count"),
+        F.sum(score.cast("decimal(20,9)")).alias("_total"),
+        F.count_if(score != 0).alias("_nonzero"),
+        F.count_if(score == 0).alias("_zeros"),
+        F.stddev_samp(score).alias("sd"))
+    return agg.select(
+        *by, "n_sentences", "word_count",
+        down_weighted(F.col("_total"), F.col("_nonzero"), F.col("_zeros")).alias("ave_score"),
+        (F.col("_total").cast("double") / F.col("n_sentences")).alias("mean_score"), "sd")

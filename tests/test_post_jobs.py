@@ -89,3 +89,12 @@ def test_kafka_helpers_explain_missing_connector(spark):
         kafka.read_label_topics(spark, "localhost:1", "labels")
     except RuntimeError as exc:
         assert "connector" in str(exc)
+
+
+def test_grouped_average_matches_post_rollup(spark, small_dir):
+    from moodlens.operators.sentences import explode_sentences
+    scored = jobs._scored_posts(spark, small_dir)
+    rows = explode_sentences(scored, ["status_id"])
+    grouped = post_ops.average_sentiment(rows, ["status_id"]).select(
+        "status_id", "n_sentences", "word_count", "ave_score", "mean_score", "sd")
+    assert_same_rows(rows_of(grouped), rows_of(jobs.post_average_sentiment(spark, small_dir)))
