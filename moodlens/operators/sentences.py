@@ -129,3 +129,20 @@ def score_sentences_by_join(posts: DataFrame, lexicon: DataFrame, keep: list[str
     return scored.select(*keep, "sentence_id", "sentence", "length", F.col("_s.word_count").alias("word_count"),
                          F.col("_s.score").alias("score")).withColumn(
         "polarity", polarity(F.col("score"), lo, hi))
+
+
+def with_scored_sentences_by_join(posts: DataFrame, lexicon: DataFrame, keep: list[str],
+                                  text_col: str = "text") -> DataFrame:
+    """``with_scored_sentences`` for a lexicon too large to embed: (keep..., sentence_rows).
+
+    Sentences are scored by ``score_sentences_by_join`` and regrouped into each
+    post's ordered array; a post's group is its own sentences, so groups stay
+    post-sized. Posts without sentences get an empty array.
+    """
+    keep = list(dict.fromkeys(["status_id"] + keep))
+    rows = score_sentences_by_join(posts, lexicon, keep=["status_id"], text_col=text_col)
+    arrays = rows.groupBy("status_id").agg(F.sort_array(F.collect_list(F.struct(
+        "sentence_id", "sentence", "length", "word_count", "score"))).alias(SENTENCE_ARRAY))
+    empty = F.array().cast(arrays.schema[SENTENCE_ARRAY].dataType)
+    return (posts.select(*keep).join(arrays, "status_id", "left")
+            .withColumn(SENTENCE_ARRAY, F.coalesce(F.col(SENTENCE_ARRAY), empty)))
