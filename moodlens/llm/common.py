@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodlens.session import ensure_checkpoint_dir, ship_package
 
@@ -31,6 +32,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with new texts; ``n_chars``, if there is one, follows."""
+    docs = docs.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return docs
+
+
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it may yield any number of batches."""

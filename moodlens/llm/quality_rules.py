@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks
+from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks, with_text
 from moodlens.llm.words import Fingerprints, repeated, sequences, word_spans
 
 MIN_WORDS = 50
@@ -134,5 +134,4 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rules = apply_quality_rules(docs).filter("kept").select(F.col("doc_id").alias("of_doc"), "removed_lines")
     left = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_lines", place))
     text = F.when(F.size("removed_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    return (docs.join(rules, F.col("doc_id").eqNullSafe(F.col("of_doc")))
-            .withColumn("text", text).select(*docs.columns))
+    return with_text(docs.join(rules, F.col("doc_id").eqNullSafe(F.col("of_doc"))), text).select(*docs.columns)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks
+from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks, with_text
 
 LENGTH = 100
 GRAM = 32
@@ -166,8 +166,8 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         gone = _cut(data, [(x.field("start").to_numpy(), x.field("strings").to_numpy()) for x in lists])
         kept = data[~gone].tobytes() if lists else data.tobytes()
         rows.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
-                     hashlib.sha256(kept).hexdigest(), kept))
-    arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
+                     hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+    arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
     yield pa.RecordBatch.from_arrays([batch.column(0), *arrays],
                                      ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
@@ -205,7 +205,7 @@ def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
     Earlier means a smaller doc_id, or an earlier start in the same text; overlaps count,
     strings are judged on the input and none crosses two texts. One row for each input
     row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256, with
-    ``texts`` also kept (bytes). A null text counts as empty, a null doc_id comes first, and
+    ``texts`` also kept (the text, without characters that a cut has split). A null text counts as empty, a null doc_id comes first, and
     rows that repeat a doc_id with its text don't count as earlier than each other.
     """
     texts_by_id = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
@@ -221,10 +221,21 @@ def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
         .join(refined.withColumnRenamed("repeats", "single"), F.col("doc_id") == F.col("of_doc"), "left")
         .select("doc_id", "text", "repeats", "single"), _remove,
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
         .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))).select(*columns))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings that stand earlier in the corpus."""
     return remove_repeats(read_table(spark, base_dir, "documents"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents without strings that stand earlier; those left without any text are dropped.
+
+    A document that was empty before stays. Repeated rows of one doc_id stay repeated.
+    """
+    left = remove_repeats(docs, texts=True).filter("n_removed < n_bytes or n_bytes = 0")
+    others = docs.withColumn("missing", F.col("text").isNull()).drop("text").dropDuplicates(["doc_id"])
+    joined = others.join(left.select(F.col("doc_id").alias("of_doc"), "kept"), F.col("doc_id").eqNullSafe(F.col("of_doc")))
+    return with_text(joined, F.when(~F.col("missing"), F.col("kept"))).select(*docs.columns)
