@@ -86,20 +86,19 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 def _emit(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.ndarray,
-          buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
+          buckets: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Rows for runs of strings, which hold each name once: for its first place in this batch.
 
-    Places of later ones are settled here. They become rows without a name, one for each
-    stretch, spread by their place. A bucket that fills a text, or is in every text, so
-    sends few rows to the task that compares it.
+    Places of later ones are settled here. They become rows with a negative number of
+    strings, one for each stretch, spread by their place. A bucket that fills a text, or is
+    in every text, so sends few rows to the task that compares it. Rows keep the order of
+    the texts, in which they compress best.
     """
     order = np.lexsort((starts, ids, names))
-    ids, starts, counts, names, buckets = (x[order] for x in (ids, starts, counts, names, buckets))
+    same = names[order][1:] == names[order][:-1]
+    own = same & (ids[order][1:] == ids[order][:-1]) & (starts[order][1:] == starts[order][:-1])
     later = np.zeros(len(ids), bool)
-    later[1:] = names[1:] == names[:-1]
-    same_place = np.zeros(len(ids), bool)
-    same_place[1:] = later[1:] & (ids[1:] == ids[:-1]) & (starts[1:] == starts[:-1])
-    later &= ~same_place  # a repeated row isn't an earlier text
+    later[order[1:]] = same & ~own  # a repeated row isn't an earlier text
 
     order = np.lexsort((starts[later], ids[later]))
     i, s, c = (x[later][order] for x in (ids, starts, counts))
@@ -108,16 +107,13 @@ def _emit(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.nda
     begins = np.flatnonzero(begins)
     c = np.add.reduceat(c, begins) if len(begins) else c
     i, s = i[begins], s[begins]
-    columns = [np.append(buckets[~later], mixed(i.view(np.uint64), s)).view(np.int64),
-               np.append(names[~later], np.zeros(len(i), np.uint64)).view(np.int64),
-               np.append(ids[~later], i), np.append(starts[~later], s), np.append(counts[~later], c)]
-    settled = np.arange(len(columns[0])) >= len(columns[0]) - len(i)
-    arrays = [pa.array(x) for x in columns]
-    arrays[1] = pa.array(columns[1], mask=settled)
-    yield pa.RecordBatch.from_arrays(arrays, ["bucket", "name", "doc_id", "start", "strings"])
-
-
-_RUNS = "bucket long, name long, doc_id long, start long, strings long"
+    spread = mixed(i.view(np.uint64), s)
+    keys = {"name": np.append(names[~later], spread).view(np.int64)}
+    if buckets is not None:
+        keys["bucket"] = np.append(buckets[~later], spread).view(np.int64)
+    yield pa.RecordBatch.from_pydict(keys | {
+        "doc_id": np.append(ids[~later], i), "start": np.append(starts[~later], s),
+        "strings": np.append(counts[~later], -c)})
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -145,7 +141,7 @@ def _strings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             at = np.concatenate([np.arange(s, s + c) for s, c in zip(starts[a:b], counts[a:b])])
             found.append((np.full(len(at), batch.column(0)[row].as_py()), at, string_buckets(buckets, at - starts[a])))
     ids, at, names = (np.concatenate(x) for x in zip(*found))
-    yield from _emit(ids, at, np.ones(len(at), np.int64), names, names)
+    yield from _emit(ids, at, np.ones(len(at), np.int64), names)
 
 
 def _cut(data: np.ndarray, spans: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -172,24 +168,24 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                                      ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def _repeats(runs: DataFrame, open_runs: bool) -> DataFrame:
-    """Per document the runs that also start earlier; with ``open_runs`` also those still to be refined.
+def _repeats(runs: DataFrame) -> DataFrame:
+    """Per document the runs that also start earlier, and those still to be refined, if there are buckets.
 
     Sorting a bucket by name puts equal runs together, the earliest first. The first of a
     name is refined if the bucket holds other names too; a bucket with one name is done.
     """
-    in_order = Window.partitionBy("bucket", "name").orderBy("doc_id", "start")
-    first = F.first(F.struct("doc_id", "start")).over(in_order)
-    repeat = F.col("name").isNull() | (first != F.struct("doc_id", "start"))
-    flagged = runs.withColumn("repeat", repeat)
-    if open_runs:
-        bucket = Window.partitionBy("bucket")
-        flagged = flagged.withColumn("open", ~F.col("repeat") & (F.min("name").over(bucket) != F.max("name").over(bucket)))
-    run = F.struct("start", "strings")
-    lists = {"repeats": F.col("repeat"), **({"open": F.col("open")} if open_runs else {})}
-    return (flagged.filter(F.col("repeat") | F.col("open") if open_runs else F.col("repeat"))
-            .groupBy(F.col("doc_id").alias("of_doc"))
-            .agg(*(F.collect_list(F.when(when, run)).alias(name) for name, when in lists.items())))
+    bucket = [c for c in runs.columns if c == "bucket"]
+    first = F.first(F.struct("doc_id", "start")).over(
+        Window.partitionBy(*bucket, "name").orderBy("doc_id", "start"))
+    settled = F.col("strings") < 0
+    lists = {"repeats": settled | (first != F.struct("doc_id", "start"))}
+    if bucket:
+        names = Window.partitionBy("bucket")
+        lists["open"] = ~lists["repeats"] & (F.min("name").over(names) != F.max("name").over(names))
+    run = F.struct("start", F.abs("strings").alias("strings"))
+    return (runs.select("doc_id", run.alias("run"), *(when.alias(name) for name, when in lists.items()))
+            .filter(" or ".join(lists)).groupBy(F.col("doc_id").alias("of_doc"))
+            .agg(*(F.collect_list(F.when(F.col(name), F.col("run"))).alias(name) for name in lists)))
 
 
 def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
@@ -211,11 +207,12 @@ def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
     texts_by_id = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
                               F.col("text").cast("binary").alias("text"))
     as_text = texts_by_id.withColumn("text", F.col("text").cast("string"))
-    found = saved(_repeats(map_arrow(as_text, _runs, _RUNS), True), "suffix-runs")
+    places = "doc_id long, start long, strings long"
+    found = saved(_repeats(map_arrow(as_text, _runs, "name long, bucket long, " + places)), "suffix-runs")
     dealt = texts_by_id.repartition("doc_id")
     refined = _repeats(map_arrow(
         dealt.join(found.filter(F.size("open") > 0), F.col("doc_id") == F.col("of_doc"))
-        .select("doc_id", "text", "open"), _strings, _RUNS), False)
+        .select("doc_id", "text", "open"), _strings, "name long, " + places))
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if texts else [])]
     return (map_arrow(
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
