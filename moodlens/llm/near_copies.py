@@ -97,7 +97,7 @@ def _sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for row, data, offsets in text_blocks(batch.column(1)):
         text, keys, counts = shingle_counts(data, offsets)
         texts = len(offsets) - 1
-        content = []
+        content = [pa.array(np.bincount(text, counts, minlength=texts).astype(np.int64))]
         for salt in (1, 2):  # sums don't depend on the order of shingles
             sums = np.zeros(texts, np.uint64)
             np.add.at(sums, text, mixed(mixed(keys, salt), counts))
@@ -110,22 +110,51 @@ def _sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).slice(row, texts), *content,
              pa.ListArray.from_arrays(bounds, pa.array(bands.ravel().view(np.int64)))],
-            ["doc_id", "content", "content_2", "bands"])
+            ["doc_id", "size", "content", "content_2", "bands"])
+
+
+def _shingles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    for row, data, offsets in text_blocks(batch.column(1)):
+        text, keys, counts = shingle_counts(data, offsets)
+        yield pa.RecordBatch.from_pydict({"id": ids[row + text], "shingle": keys.view(np.int64), "count": counts})
+
+
+def _alone(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Ids of texts that can't be similar to any other text in ``members``.
+
+    Similar texts share a part of their joint size. A text is out if what it shares with
+    any other text at all is less than that, even with the smallest text in its buckets.
+    """
+    shingles = map_arrow(texts.join(members.select("id").distinct(), "id"), _shingles, "id long, shingle long, count long")
+    only_here = (shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.max("id").alias("id"), F.max("count").alias("own"))
+                 .filter("texts = 1").groupBy("id").agg(F.sum("own").alias("own")))
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    sizes = members.join(smallest, "bucket").groupBy("id").agg(F.max("size").alias("size"), F.min("smallest").alias("smallest"))
+    needed = (F.col("size") + F.col("smallest")) * (similarity / (1 + similarity))
+    return sizes.join(only_here, "id").filter(F.col("size") - F.col("own") < needed - 1e-6).select("id")
 
 
 def _block(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return next(text_blocks(column, 1 << 60))[1:]
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one group."""
+    several = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    return members.join(several.select("bucket"), "bucket")
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group texts whose five-word shingles, with their counts, are alike.
 
     BagMinHash signatures of 24 bands of 5 registers put alike texts into a common bucket;
     a pair at a similarity of 0.8 is missed once in 14,000 times. In each bucket the text
     that shares most buckets leads, and all others are compared with it, shingle by
-    shingle. Buckets that still hold several groups are led again by 2, 4, 8 ... other
-    texts until every member has been compared with those it isn't grouped with, so a
-    bucket of thousands of copies costs one comparison each, and none is dropped. Texts
+    shingle. From buckets that still hold several groups, texts leave that have too many
+    shingles of their own to be similar to any other. The rest is led again by 2, 4, 8 ...
+    other texts until every member has been compared with those it isn't grouped with. So a
+    bucket of thousands of copies costs few comparisons each, and no link is dropped. Texts
     with the same shingles are represented by their smallest doc_id.
 
     One row per doc_id: class_id (the smallest doc_id of its group, linked over any number
@@ -135,14 +164,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     given = docs.select(F.col("doc_id").cast("long"), "text")
     signed = saved(map_arrow(given.filter("doc_id is not null"), _sign,
-                             "doc_id long, content long, content_2 long, bands array<long>"), "signatures")
+                             "doc_id long, size long, content long, content_2 long, bands array<long>"), "signatures")
     first = signed.groupBy("content", "content_2").agg(F.min("doc_id").alias("id"))
     copies = signed.select("doc_id", "content", "content_2").distinct().join(first, ["content", "content_2"])
     bands = (signed.join(first.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-             .select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")).distinct())
+             .select(F.col("doc_id").alias("id"), "size", F.explode("bands").alias("bucket")).distinct())
     shared = bands.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     shared = saved(bands.join(shared, "bucket"), "buckets")
-    members = shared.join(shared.groupBy("id").agg(F.sum("members").alias("rank")), "id").select("bucket", "id", "rank")
+    members = shared.join(shared.groupBy("id").agg(F.sum("members").alias("rank")), "id").select("bucket", "id", "size", "rank")
     groups = saved(shared.select("id", F.col("id").alias("group")).distinct(), "groups")
     texts = saved(given.join(groups, F.col("doc_id") == F.col("id")).select("id", "text").dropDuplicates(["id"]), "texts")
 
@@ -154,9 +183,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     leaders = 1
     while True:
-        grouped = members.join(groups, "id")
-        mixed_up = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-        grouped = saved(grouped.join(mixed_up.select("bucket"), "bucket"), "open-buckets")
+        grouped = saved(_open_buckets(members.join(groups, "id")), "open-buckets")
+        if leaders > 1:
+            grouped = saved(_open_buckets(grouped.join(_alone(grouped, texts, similarity), "id", "left_anti")), "open-buckets")
         if grouped.isEmpty():
             break
         part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
@@ -171,7 +200,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         groups = saved(groups.join(moved, "group", "left").select("id", F.coalesce("component", "group").alias("group")),
                        "groups")
         members = grouped.join(leading, (grouped["bucket"] == leading["bucket"]) & (F.col("id") == F.col("leader")),
-                               "left_anti").select("bucket", "id", "rank")
+                               "left_anti").select("bucket", "id", "size", "rank")
         leaders *= 2
     class_id = F.coalesce("group", "id")
     classes = copies.join(groups, "id", "left").select("doc_id", class_id.alias("class_id"))
