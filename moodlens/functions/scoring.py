@@ -13,10 +13,9 @@ Contributions are summed as exact decimals, so the result does not depend on
 evaluation order, then divided in double precision. A sentence with no words or no
 polar word scores 0.
 
-The lexicon is a small dimension table. It is shipped to tasks inside the plan as
-two literal maps, after its size has been checked against ``MAX_LEXICON_TERMS``;
-every per-token lookup is then a hash-map probe inside the JVM, with no join,
-shuffle or sort over tokens.
+The lexicon is a fixed word list. It is shipped to tasks inside the plan as lists of
+terms, which Spark turns into hash sets; every token is then looked up inside the
+JVM, with no join, shuffle or sort over tokens.
 """
 
 from __future__ import annotations
@@ -30,11 +29,6 @@ from pyspark.sql import functions as F
 from moodlens.functions.arrays import let
 from moodlens.functions.text import CLAUSE_MARKS, scoring_tokens
 
-# Upper bound on lexicon rows embedded in a plan. Sentiment lexicons are word
-# lists (thousands of rows); anything larger is rejected rather than silently
-# inflating every task.
-MAX_LEXICON_TERMS = 200_000
-
 # One-letter codes for token roles inside the scorer.
 KIND_CODES = {
     "polar": "p",
@@ -75,18 +69,15 @@ class Lexicon:
             F.array(*[F.lit(str(self.weights[t])).cast("decimal(6,3)") for t in terms]))
 
 
-def load_lexicon(lexicon: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> Lexicon:
+def load_lexicon(lexicon: DataFrame) -> Lexicon:
     """Collect and validate a lexicon table (term, weight, kind).
 
-    The row count is checked before anything is collected. Duplicate terms are
+    A lexicon is a fixed word list of some thousand rows at most. Duplicate terms are
     rejected because they would make a term's role ambiguous.
     """
-    bounded = lexicon.select("term", "weight", "kind").limit(max_terms + 1).collect()
-    if len(bounded) > max_terms:
-        raise ValueError(f"lexicon has more than {max_terms} terms")
     kinds: dict = {}
     weights: dict = {}
-    for row in bounded:
+    for row in lexicon.select("term", "weight", "kind").collect():
         if row.term is None:
             continue
         if row.term in kinds:

@@ -11,8 +11,6 @@ from moodlens.functions.arrays import let
 from moodlens.functions.scoring import Lexicon
 from moodlens.functions.text import WORD_PATTERN, html_escape
 
-MAX_LISTED_TERMS = 100_000
-
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
@@ -51,8 +49,8 @@ class TermList:
         return F.lit([list(m) for m in self.multi]).cast("array<array<string>>")
 
 
-def load_term_list(terms: DataFrame, max_terms: int = MAX_LISTED_TERMS) -> TermList:
-    """Lower-case, trim and de-duplicate a one-column term table, checking its size first.
+def load_term_list(terms: DataFrame) -> TermList:
+    """Lower-case, trim and de-duplicate a one-column term table, a fixed word list.
 
     Each entry's words are its letter/digit/apostrophe runs, found by Spark itself
     so that the word rule is the one used on the texts.
@@ -60,9 +58,7 @@ def load_term_list(terms: DataFrame, max_terms: int = MAX_LISTED_TERMS) -> TermL
     words = (terms.select(F.lower(F.trim(F.col(terms.columns[0]))).alias("t")).distinct()
              .select(F.coalesce(F.regexp_extract_all(F.col("t"), F.lit(WORD_PATTERN), F.lit(0)),
                                 _empty()).alias("w"))
-             .limit(max_terms + 1).collect())
-    if len(words) > max_terms:
-        raise ValueError(f"term list has more than {max_terms} entries")
+             .collect())
     single = sorted({r.w[0] for r in words if len(r.w) == 1})
     multi = sorted({tuple(r.w) for r in words if len(r.w) > 1})
     return TermList(single=tuple(single), multi=tuple(multi))

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodlens.models.features import NUM_FOLDS
+
 FOREST_SEED = 42
 
 # The search space: family -> ordered axes and their values.
@@ -88,36 +90,20 @@ def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candi
     fitting up to ``parallelism`` models at a time; every fit is itself a
     distributed Spark job. Returns (candidate_id, family, params, mean_accuracy).
     """
-    folds = train.select(fold_col).distinct().count()
     rows = []
     for family, group in itertools.groupby(candidates, key=lambda c: c.family):
         group = list(group)
         est = estimator(family)
         maps = [{est.getParam(k): v for k, v in c.params.items()} for c in group]
         cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=accuracy_evaluator(),
-                            numFolds=folds, foldCol=fold_col, parallelism=parallelism,
+                            numFolds=NUM_FOLDS, foldCol=fold_col, parallelism=parallelism,
                             collectSubModels=False)
-        model = _fit_with_retry(cv, train)
+        model = cv.fit(train)
         rows += [(c.candidate_id, c.family, c.params_json(), float(m))
                  for c, m in zip(group, model.avgMetrics)]
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
-def _fit_with_retry(cv: CrossValidator, train: DataFrame, attempts: int = 3):
-    """Fit a CrossValidator, retrying a failed search.
-
-    Concurrent fits share one driver; a failed task attempt aborts the whole
-    search, so the search is retried as a unit (results are deterministic).
-    """
-    for attempt in range(attempts):
-        try:
-            return cv.fit(train)
-        except Exception:
-            if attempt == attempts - 1:
-                raise
-    raise RuntimeError("unreachable")
-
-
 def best_candidate(cv_results: DataFrame) -> DataFrame:
     """The row with the highest mean accuracy; the smallest candidate id wins ties."""
     return cv_results.orderBy(F.col("mean_accuracy").desc(), F.col("candidate_id").asc()).limit(1)

@@ -8,6 +8,7 @@ start-up cost is paid once per worker rather than once per row or per batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -18,17 +19,17 @@ _MODELS: dict = {}
 
 
 def cached_model(key: str, factory: Callable[[], Callable]) -> Callable:
-    """The model built by ``factory``, built once per process under ``key``."""
-    model = _MODELS.get(key)
-    if model is None:
-        model = factory()
-        _MODELS[key] = model
-    return model
+    """The model built by ``factory``, built once per process under ``key``; only the last one stays."""
+    if key not in _MODELS:
+        _MODELS.clear()
+        _MODELS[key] = factory()
+    return _MODELS[key]
 
 
 def model_column(text: Column, factory: Callable[[], Callable[[pd.Series], pd.Series]],
-                 key: str, return_type: str = "int") -> Column:
+                 return_type: str = "int") -> Column:
     """``model(texts)`` for each Arrow batch of ``text``; the model maps a Series to a Series."""
+    key = uuid.uuid4().hex
 
     @pandas_udf(return_type)
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

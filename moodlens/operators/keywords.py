@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.text import WORD_PATTERN, words
-from moodlens.operators.ranking import broadcast_if_small, top_n_per_group
+from moodlens.operators.ranking import top_n_per_group
 
 DEFAULT_SEARCH_SIZE = 1000
 
@@ -34,7 +34,7 @@ def keyword_matches(posts: DataFrame, terms: DataFrame, keep: list[str] | None =
     per-(post, term) count needs no further shuffle.
     """
     keep = [c for c in (keep or []) if c not in ("status_id", "term_id")]
-    tw = broadcast_if_small(term_words(terms))
+    tw = term_words(terms)
     post_words = posts.select("status_id", *keep,
                               F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     hits = post_words.join(tw, "word")
@@ -60,19 +60,14 @@ def matches_term(text: Column, term: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-MAX_TRACKED_TERMS = 100_000
-
-
-def load_term_word_lists(terms: DataFrame, max_terms: int = MAX_TRACKED_TERMS) -> list[list[str]]:
+def load_term_word_lists(terms: DataFrame) -> list[list[str]]:
     """Each tracked term's distinct words (terms without words are left out).
 
-    The term table is small by nature; its size is checked before collecting.
+    The terms are a fixed list that people type in.
     Used where a per-row expression is needed instead of a join, as on streams.
     """
     rows = (term_words(terms).groupBy("term_id").agg(F.sort_array(F.collect_set("word")).alias("ws"))
-            .limit(max_terms + 1).collect())
-    if len(rows) > max_terms:
-        raise ValueError(f"more than {max_terms} tracked terms")
+            .collect())
     return sorted({tuple(r.ws) for r in rows})
 
 
@@ -117,10 +112,10 @@ def search_recent_per_term(posts: DataFrame, terms: DataFrame, salts: int = 64,
     """
     keep = [c for c in (keep or []) if c not in ("status_id", "created_at", "lang", "is_repost")]
     matched = keyword_matches(posts, terms, keep=["created_at", "lang", "is_repost"] + keep)
-    settings = broadcast_if_small(terms.select(
+    settings = terms.select(
         "term_id", F.col("lang").alias("want_lang"),
         F.coalesce(F.col("include_reposts"), F.lit(False)).alias("with_reposts"),
-        F.coalesce(F.col("max_posts"), F.lit(DEFAULT_SEARCH_SIZE)).alias("size")))
+        F.coalesce(F.col("max_posts"), F.lit(DEFAULT_SEARCH_SIZE)).alias("size"))
     kept = (matched.join(settings, "term_id")
             .where(F.col("want_lang").isNull() | (F.col("lang") == F.col("want_lang")))
             .where(F.col("with_reposts") | ~F.coalesce(F.col("is_repost"), F.lit(False))))

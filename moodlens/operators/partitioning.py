@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame
 ROWS_PER_PARTITION = 200_000
 
 
-def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
-    """``df`` with about ``rows_per_partition`` rows per partition, and its row count."""
-    rows = df.count()
-    wanted = max(1, math.ceil(rows / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if wanted < current:
-        return df.coalesce(wanted), rows
-    if wanted > current:
-        return df.repartition(wanted), rows
-    return df, rows
+def right_size(df: DataFrame, key: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` with about ``rows_per_partition`` rows per partition, dealt and sorted by ``key``.
+
+    The same rows so lie in the same places whatever files they come from, and learners
+    that draw at random by place give the same model.
+    """
+    partitions = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

@@ -16,19 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 64
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is bounded (``limit(max_rows + 1)``), so checking a large input
-    costs at most one partial scan. Beyond the bound the caller's join falls
-    back to a shuffle join chosen by the optimizer.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: Column | int,

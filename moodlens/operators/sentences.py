@@ -88,61 +88,3 @@ def score_sentences(posts: DataFrame, lex: Lexicon, keep: list[str] | None = Non
     scored = posts.select(*keep, scored_sentences_of(text_col, lex).alias(SENTENCE_ARRAY))
     rows = explode_sentences(scored, keep)
     return rows.withColumn("polarity", polarity(F.col("score"), lo, hi))
-
-
-def score_sentences_by_join(posts: DataFrame, lexicon: DataFrame, keep: list[str] | None = None,
-                            text_col: str = "text", lo: float = 0.2, hi: float = 0.2) -> DataFrame:
-    """``score_sentences`` for a lexicon too large to embed in the plan.
-
-    Tokens are exploded with their positions and joined to the lexicon table
-    (a shuffle join; adaptive execution splits partitions of very frequent
-    tokens), then regrouped per sentence in token order and scored with the
-    same fold as the in-plan path. Sentences without tokens keep their row.
-    """
-    from moodlens.functions.scoring import CLAUSE, KIND_CODES, OTHER_WORD, score_roles
-    from moodlens.functions.text import CLAUSE_MARKS, scoring_tokens
-
-    keep = keep or ["status_id"]
-    dupes = lexicon.groupBy("term").count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
-        raise ValueError("duplicate lexicon terms")
-    sents = explode_sentences(posts.select(*keep, sentence_array(F.col(text_col)).alias(SENTENCE_ARRAY)), keep)
-    toks = sents.select(*keep, "sentence_id", "sentence", "length",
-                        F.posexplode_outer(scoring_tokens(F.col("sentence"))).alias("pos", "tok"))
-    code = F.lit(OTHER_WORD)
-    for kind, c in KIND_CODES.items():
-        code = F.when(F.col("kind") == kind, F.lit(c)).otherwise(code)
-    roles = lexicon.where(F.col("term").isNotNull()).select(
-        F.col("term").alias("tok"), code.alias("_c"),
-        F.when(F.col("kind") == "polar", F.col("weight").cast("decimal(6,3)")).alias("_w"))
-    joined = toks.join(roles, "tok", "left")
-    role = F.struct(
-        F.col("pos"),
-        F.when(F.col("tok").isin(*CLAUSE_MARKS), F.lit(CLAUSE))
-         .otherwise(F.coalesce(F.col("_c"), F.lit(OTHER_WORD))).alias("c"),
-        F.col("_w").alias("w"))
-    grouped = joined.groupBy(*keep, "sentence_id", "sentence", "length").agg(
-        F.sort_array(F.collect_list(F.when(F.col("tok").isNotNull(), role))).alias("_roles"))
-    ordered = F.transform(F.col("_roles"), lambda r: F.struct(r["c"].alias("c"), r["w"].alias("w")))
-    scored = grouped.select(*keep, "sentence_id", "sentence", "length",
-                            F.transform(F.array(ordered), score_roles)[0].alias("_s"))
-    return scored.select(*keep, "sentence_id", "sentence", "length", F.col("_s.word_count").alias("word_count"),
-                         F.col("_s.score").alias("score")).withColumn(
-        "polarity", polarity(F.col("score"), lo, hi))
-
-
-def with_scored_sentences_by_join(posts: DataFrame, lexicon: DataFrame, keep: list[str],
-                                  text_col: str = "text") -> DataFrame:
-    """``with_scored_sentences`` for a lexicon too large to embed: (keep..., sentence_rows).
-
-    Sentences are scored by ``score_sentences_by_join`` and regrouped into each
-    post's ordered array; a post's group is its own sentences, so groups stay
-    post-sized. Posts without sentences get an empty array.
-    """
-    keep = list(dict.fromkeys(["status_id"] + keep))
-    rows = score_sentences_by_join(posts, lexicon, keep=["status_id"], text_col=text_col)
-    arrays = rows.groupBy("status_id").agg(F.sort_array(F.collect_list(F.struct(
-        "sentence_id", "sentence", "length", "word_count", "score"))).alias(SENTENCE_ARRAY))
-    empty = F.array().cast(arrays.schema[SENTENCE_ARRAY].dataType)
-    return (posts.select(*keep).join(arrays, "status_id", "left")
-            .withColumn(SENTENCE_ARRAY, F.coalesce(F.col(SENTENCE_ARRAY), empty)))

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.operators.ranking import broadcast_if_small
 
 GRID_POINTS = 512
 EXACT = "decimal(38,9)"
@@ -79,7 +78,7 @@ def exact_quantiles(spark: SparkSession, vc: DataFrame, value: str, probs: dict[
     key = by if by else None
     ranked_k = ranked if by else ranked.withColumn("_g", F.lit(0))
     need_k = need if by else need.withColumn("_g", F.lit(0))
-    picked = ranked_k.join(broadcast_if_small(need_k), key or ["_g"]).where(
+    picked = ranked_k.join(need_k, key or ["_g"]).where(
         (F.col("cum") - F.col("c") - F.col("_start") < F.col("r"))
         & (F.col("r") <= F.col("cum") - F.col("_start")))
     sides = picked.groupBy(*by, "n", "q", "frac").agg(
@@ -105,11 +104,12 @@ def moments(vc: DataFrame, value: str, by: list[str] | None = None) -> DataFrame
         F.sum(F.col(value).cast("decimal(20,9)") * F.col("c")).alias("_total"))
     first = first.withColumn("mean", F.col("_total").cast("double") / F.col("n")).drop("_total")
     dev = F.col(value) - F.col("mean")
-    ss = (keyed.join(broadcast_if_small(first.select(*keys, "mean")), keys)
+    ss = (keyed.join(first.select(*keys, "mean"), keys)
           .groupBy(*keys).agg(F.sum(F.col("c") * dev * dev).alias("_ss")))
     return first.join(ss, keys).select(
         *by, "n", "min", "max", "mean",
         F.when(F.col("n") < 2, F.lit(None).cast("double"))
+         .when(F.col("min") == F.col("max"), F.lit(0.0))
          .otherwise(F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"))
 
 
@@ -131,8 +131,8 @@ def silverman_bandwidth(n: int, sd: float, iqr: float, first_value: float) -> fl
 
 def density_inputs(spark: SparkSession, vc: DataFrame, value: str = "score") -> Bandwidth | None:
     """Count, range and bandwidth of the values, or None when there are fewer than two."""
-    m = moments(vc, value).collect()[0]
-    if m.n is None or m.n < 2:
+    m = moments(vc, value).first()
+    if m is None or m.n < 2:
         return None
     q = exact_quantiles(spark, vc, value, {"q1": 0.25, "q3": 0.75}).collect()[0]
     h = silverman_bandwidth(int(m.n), float(m.sd or 0.0), float(q.q3 - q.q1), float(m.min))
@@ -218,10 +218,10 @@ def density_regions(curve: DataFrame) -> DataFrame:
 
 
 def summary_from_counts(spark: SparkSession, vc: DataFrame, value: str = "score") -> DataFrame:
-    """One row: min, q1, median, mean, q3, max (type 7 quantiles)."""
+    """One row: min, q1, median, mean, q3, max (type 7 quantiles), all null without values."""
     m = moments(vc, value).select("n", "min", "max", "mean")
     q = exact_quantiles(spark, vc, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return m.join(q, "n").select(F.col("min").cast("double"), "q1", "median", "mean", "q3",
+    return spark.range(1).join(m.join(q, "n"), F.lit(True), "left").select(F.col("min").cast("double"), "q1", "median", "mean", "q3",
                                  F.col("max").cast("double"))
 
 
@@ -233,7 +233,7 @@ def box_stats(spark: SparkSession, vc: DataFrame, value: str, by: list[str]) ->
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
     v = F.col(value).cast("double")
     inside = (v >= F.col("_lf")) & (v <= F.col("_uf"))
-    agg = vc.join(broadcast_if_small(fences), by).groupBy(*by).agg(
+    agg = vc.join(fences, by).groupBy(*by).agg(
         F.min(F.when(inside, v)).alias("low"), F.max(F.when(inside, v)).alias("high"),
         F.sum(F.when(~inside, F.col("c")).otherwise(0)).cast("bigint").alias("outliers"))
     return fences.join(agg, by).select(*by, "low", "q1", "median", "q3", "high", "outliers")

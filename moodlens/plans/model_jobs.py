@@ -51,15 +51,14 @@ class WordWeightModel:
 
 
 def word_weight_factory(lexicon: DataFrame) -> Callable[[], WordWeightModel]:
-    """A factory for ``WordWeightModel`` from the polar rows of a (size-checked) lexicon."""
+    """A factory for ``WordWeightModel`` from the polar rows of a lexicon."""
     lex = load_lexicon(lexicon)
     weights = {t: float(w) for t, w in lex.weights.items()}
     return lambda: WordWeightModel(weights)
 
 
 def apply_model_to_sentences(spark: SparkSession, base_dir: str,
-                             factory: Callable[[], Callable] | None = None,
-                             key: str = "word-weight") -> DataFrame:
+                             factory: Callable[[], Callable] | None = None) -> DataFrame:
     """(status_id, sentence_id, sentence, model_class) for every sentence of every post.
 
     ``factory`` builds the caller's model; by default the word-weight model over
@@ -69,4 +68,4 @@ def apply_model_to_sentences(spark: SparkSession, base_dir: str,
     factory = factory or word_weight_factory(read_table(spark, base_dir, "lexicon"))
     sents = status_sentences(common.posts(spark, base_dir, ["text"]))
     return sents.select("status_id", "sentence_id", "sentence",
-                        model_column(F.col("sentence"), factory, key).alias("model_class"))
+                        model_column(F.col("sentence"), factory).alias("model_class"))

@@ -8,26 +8,18 @@ from pyspark.sql import functions as F
 from moodlens.functions.terms import listed_word_count, load_term_list
 from moodlens.functions.text import words
 from moodlens.operators import posts as post_ops
-from moodlens.functions.scoring import MAX_LEXICON_TERMS, load_lexicon
-from moodlens.operators.sentences import explode_sentences, with_scored_sentences, with_scored_sentences_by_join
+from moodlens.functions.scoring import load_lexicon
+from moodlens.operators.sentences import explode_sentences, with_scored_sentences
 from moodlens.plans import common
 from moodlens.plans.sentence_sql import (FIRST_ARRIVALS_CTE, SCORED_ALL, WORD_REGEX,
                                          score_ctes, sentence_ctes, with_ctes)
 from moodlens.sources.tables import read_table
 
 
-def _scored_posts(spark: SparkSession, base_dir: str, extra: list[str] | None = None,
-                  max_lexicon_terms: int = MAX_LEXICON_TERMS) -> DataFrame:
-    """Cleaned first arrivals with their scored-sentence arrays.
-
-    The lexicon is embedded in the plan when within ``max_lexicon_terms``;
-    beyond that, sentences are scored by a token join and regrouped per post.
-    """
+def _scored_posts(spark: SparkSession, base_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Cleaned first arrivals with their scored-sentence arrays."""
     posts = common.cleaned_posts(spark, base_dir, extra or [])
-    table = read_table(spark, base_dir, "lexicon")
-    if table.limit(max_lexicon_terms + 1).count() > max_lexicon_terms:
-        return with_scored_sentences_by_join(posts, table, keep=extra or [])
-    return with_scored_sentences(posts, load_lexicon(table, max_lexicon_terms))
+    return with_scored_sentences(posts, load_lexicon(read_table(spark, base_dir, "lexicon")))
 
 
 def post_average_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:

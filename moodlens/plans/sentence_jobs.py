@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.functions.scoring import MAX_LEXICON_TERMS, load_lexicon, sentiment_class
-from moodlens.operators.sentences import score_sentences, score_sentences_by_join
+from moodlens.functions.scoring import load_lexicon, sentiment_class
+from moodlens.operators.sentences import score_sentences
 from moodlens.operators.sentences import status_sentences as split_sentences
 from moodlens.operators.shares import filter_polarity, filter_score_range, polarity_shares
 from moodlens.plans import common
@@ -21,25 +21,11 @@ from moodlens.sources.tables import read_table
 
 
 def scored_sentences(spark: SparkSession, base_dir: str, keep: list[str] | None = None,
-                     lo: float = 0.2, hi: float = 0.2, max_lexicon_terms: int = MAX_LEXICON_TERMS) -> DataFrame:
-    """Scored sentences of all first arrivals (text cut at the first 'http').
-
-    A lexicon within ``max_lexicon_terms`` is embedded in the plan; a larger one
-    is joined to the tokens instead.
-    """
+                     lo: float = 0.2, hi: float = 0.2) -> DataFrame:
+    """Scored sentences of all first arrivals (text cut at the first 'http')."""
     keep = keep or ["status_id"]
     posts = common.cleaned_posts(spark, base_dir, [c for c in keep if c != "status_id"])
-    return score_any_lexicon(spark, base_dir, posts, keep, lo, hi, max_lexicon_terms)
-
-
-def score_any_lexicon(spark: SparkSession, base_dir: str, posts: DataFrame, keep: list[str] | None = None,
-                      lo: float = 0.2, hi: float = 0.2,
-                      max_lexicon_terms: int = MAX_LEXICON_TERMS) -> DataFrame:
-    """Score the posts' sentences, choosing the plan by the lexicon's checked size."""
-    table = read_table(spark, base_dir, "lexicon")
-    if table.limit(max_lexicon_terms + 1).count() > max_lexicon_terms:
-        return score_sentences_by_join(posts, table, keep=keep, lo=lo, hi=hi)
-    return score_sentences(posts, load_lexicon(table, max_lexicon_terms), keep=keep, lo=lo, hi=hi)
+    return score_sentences(posts, load_lexicon(read_table(spark, base_dir, "lexicon")), keep=keep, lo=lo, hi=hi)
 
 
 def status_sentences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -107,8 +107,7 @@ FROM l WHERE sentiment IS NOT NULL"""
 def _train_test(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
     model, feats = _featurized(spark, base_dir)
     feats = feats.withColumn("fold", fx.fold_of(F.col("id")))
-    train, _ = right_size(feats.where(F.col("side") == "train").persist())
-    train = train.persist()
+    train = right_size(feats.where(F.col("side") == "train"), "id").persist()
     test = feats.where(F.col("side") == "test")
     return model, train, test
 

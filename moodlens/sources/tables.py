@@ -87,13 +87,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` under ``base_dir`` as an unbounded stream.
+    """Read table ``name`` under ``base_dir`` as an unbounded stream.
 
-    Files arriving in ``base_dir`` whose name matches ``<name>.parquet`` or
+    Files and folders of Parquet files that arrive in ``base_dir`` under a name like ``<name>.parquet`` or
     ``<name>-*.parquet`` become new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(os.path.join(base_dir, f"{{{name}.parquet,{name}-*.parquet}}"))

@@ -23,7 +23,7 @@ def test_model_built_once_per_key():
 
 def test_stub_model_matches_direct_call(spark):
     df = spark.createDataFrame([(i, "x" * (i % 7)) for i in range(500)], "id long, t string").repartition(5)
-    out = df.select("id", model_column(F.col("t"), lambda: (lambda s: s.str.len()), "len-model").alias("n"))
+    out = df.select("id", model_column(F.col("t"), lambda: (lambda s: s.str.len())).alias("n"))
     assert all(r.n == r.id % 7 for r in out.collect())
 
 

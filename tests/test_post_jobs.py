@@ -98,12 +98,3 @@ def test_grouped_average_matches_post_rollup(spark, small_dir):
     grouped = post_ops.average_sentiment(rows, ["status_id"]).select(
         "status_id", "n_sentences", "word_count", "ave_score", "mean_score", "sd")
     assert_same_rows(rows_of(grouped), rows_of(jobs.post_average_sentiment(spark, small_dir)))
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_post_rollups_with_joined_lexicon(spark, request, which):
-    base = request.getfixturevalue(which)
-    embedded = jobs._scored_posts(spark, base, ["user_id"])
-    joined = jobs._scored_posts(spark, base, ["user_id"], max_lexicon_terms=10)
-    for op in (post_ops.post_average_sentiment, post_ops.post_highlights, post_ops.account_average_sentiment):
-        assert_same_rows(rows_of(op(joined)), rows_of(op(embedded)))

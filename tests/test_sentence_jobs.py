@@ -28,13 +28,3 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_shares_sum_to_one(spark, small_dir):
     rows = jobs.english_polarity_shares(spark, small_dir).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-12
-
-
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_join_path_for_large_lexicons_matches(spark, request, which):
-    base = request.getfixturevalue(which)
-    embedded = rows_of(jobs.scored_sentences(spark, base).select(
-        "status_id", "sentence_id", "sentence", "word_count", "score", "polarity"))
-    joined = rows_of(jobs.scored_sentences(spark, base, max_lexicon_terms=10).select(
-        "status_id", "sentence_id", "sentence", "word_count", "score", "polarity"))
-    assert_same_rows(joined, embedded)
