@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks
@@ -114,25 +114,36 @@ def _sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a text; the second of two equal ones differs from the first."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
     for row, data, offsets in text_blocks(batch.column(1)):
         text, keys, counts = shingle_counts(data, offsets)
-        yield pa.RecordBatch.from_pydict({"id": ids[row + text], "shingle": keys.view(np.int64), "count": counts})
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        yield pa.RecordBatch.from_pydict({
+            "id": ids[row + np.repeat(text, counts)], "shingle": mixed(np.repeat(keys, counts), number).view(np.int64)})
 
 
-def _alone(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Ids of texts that can't be similar to any other text in ``members``.
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (id, leader) of different groups that can still be similar.
 
-    Similar texts share a part of their joint size. A text is out if what it shares with
-    any other text at all is less than that, even with the smallest text in its buckets.
+    Two similar texts share a part of their joint size. If each lists its shingles from the
+    rarest on, they so have one in common among the first few: as many as a text may lack,
+    with the smallest text in its buckets, and one more. Common passages come last in such
+    a list, so texts that share only those don't meet.
     """
-    shingles = map_arrow(texts.join(members.select("id").distinct(), "id"), _shingles, "id long, shingle long, count long")
-    only_here = (shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.max("id").alias("id"), F.max("count").alias("own"))
-                 .filter("texts = 1").groupBy("id").agg(F.sum("own").alias("own")))
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    sizes = members.join(smallest, "bucket").groupBy("id").agg(F.max("size").alias("size"), F.min("smallest").alias("smallest"))
-    needed = (F.col("size") + F.col("smallest")) * (similarity / (1 + similarity))
-    return sizes.join(only_here, "id").filter(F.col("size") - F.col("own") < needed - 1e-6).select("id")
+    sizes = (members.join(smallest, "bucket").groupBy("id", "group", "size").agg(F.min("smallest").alias("smallest")))
+    needed = F.ceil((F.col("size") + F.col("smallest")) * (similarity / (1 + similarity)) - 1e-6)
+    shingles = saved(map_arrow(texts.join(sizes.select("id"), "id"), _shingles, "id long, shingle long"), "shingles")
+    holding = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rarest = Window.partitionBy("id").orderBy("texts", "shingle")
+    first = (shingles.join(holding, "shingle").withColumn("place", F.row_number().over(rarest))
+             .join(sizes.select("id", "group", (F.col("size") - needed + 1).alias("length")), "id")
+             .filter("place <= length and texts > 1").select("id", "group", "shingle"))
+    first = saved(first, "rare-shingles")
+    other = first.select(F.col("id").alias("leader"), F.col("group").alias("led"), "shingle")
+    return (first.join(other, "shingle").filter("id < leader and group != led")
+            .select(F.col("group").alias("a"), F.col("led").alias("b"), "id", "leader").distinct())
 
 
 def _block(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,9 +162,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     BagMinHash signatures of 24 bands of 5 registers put alike texts into a common bucket;
     a pair at a similarity of 0.8 is missed once in 14,000 times. In each bucket the text
     that shares most buckets leads, and all others are compared with it, shingle by
-    shingle. From buckets that still hold several groups, texts leave that have too many
-    shingles of their own to be similar to any other. The rest is led again by 2, 4, 8 ...
-    other texts until every member has been compared with those it isn't grouped with. So a
+    shingle. In buckets that still hold several groups, texts of different groups are
+    compared if they share one of their rarest shingles, which similar texts must. So a
     bucket of thousands of copies costs few comparisons each, and no link is dropped. Texts
     with the same shingles are represented by their smallest doc_id.
 
@@ -181,27 +191,21 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             alike = pa.array(similarities((data, offsets), other) >= similarity)
             yield pa.RecordBatch.from_arrays([c.slice(row, len(alike)).filter(alike) for c in batch.columns[:2]], ["a", "b"])
 
-    leaders = 1
-    while True:
-        grouped = saved(_open_buckets(members.join(groups, "id")), "open-buckets")
-        if leaders > 1:
-            grouped = saved(_open_buckets(grouped.join(_alone(grouped, texts, similarity), "id", "left_anti")), "open-buckets")
-        if grouped.isEmpty():
-            break
-        part = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(leaders))
-        leading = (grouped.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("rank", -F.col("id"), "group")).alias("l"))
-                   .select("bucket", (-F.col("l.col2")).alias("leader"), F.col("l.group").alias("led")))
-        pairs = (grouped.join(leading, "bucket").filter(F.col("group") != F.col("led"))
-                 .select(F.col("group").alias("a"), F.col("led").alias("b"), "id", "leader").distinct())
+    def joined(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The groups after comparing ``pairs``."""
         pairs = (pairs.join(texts, "id").withColumnRenamed("text", "text_a").drop("id")
                  .join(texts.withColumnRenamed("text", "text_b"), F.col("leader") == F.col("id")))
         links = map_arrow(pairs.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
         moved = connected_components(links).withColumnRenamed("id", "group")
-        groups = saved(groups.join(moved, "group", "left").select("id", F.coalesce("component", "group").alias("group")),
-                       "groups")
-        members = grouped.join(leading, (grouped["bucket"] == leading["bucket"]) & (F.col("id") == F.col("leader")),
-                               "left_anti").select("bucket", "id", "size", "rank")
-        leaders *= 2
+        return saved(groups.join(moved, "group", "left").select("id", F.coalesce("component", "group").alias("group")),
+                     "groups")
+
+    leading = (members.groupBy("bucket").agg(F.max(F.struct("rank", (-F.col("id")).alias("id"))).alias("first"))
+               .select("bucket", (-F.col("first.id")).alias("leader")))
+    groups = joined(groups, members.join(leading, "bucket").filter("id != leader")
+                    .select(F.col("id").alias("a"), F.col("leader").alias("b"), "id", "leader").distinct())
+    still_open = saved(_open_buckets(members.join(groups, "id")), "open-buckets")
+    groups = joined(groups, _sharing_rare_shingles(still_open, texts, similarity))
     class_id = F.coalesce("group", "id")
     classes = copies.join(groups, "id", "left").select("doc_id", class_id.alias("class_id"))
     unnamed = given.filter("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("class_id"))
