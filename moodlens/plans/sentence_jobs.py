@@ -88,7 +88,7 @@ def english_polarity_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of in-range sentences of English posts that are Negative, Neutral or Positive."""
     posts = common.english_posts(spark, base_dir, ["text"]).withColumn(
         "text", F.substring_index(F.col("text"), "http", 1))
-    kept = filter_score_range(score_any_lexicon(spark, base_dir, posts))
+    kept = filter_score_range(score_sentences(posts, load_lexicon(read_table(spark, base_dir, "lexicon"))))
     return polarity_shares(kept)
 
 
