@@ -16,6 +16,8 @@ from moodlens.llm.words import Fingerprints, word_spans
 SHINGLE = 5
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: So many of its rarest shingles does a text show to others before whole texts are compared.
+HEAD = 128
 
 
 def shingle_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,20 +132,34 @@ def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, similarity: flo
     rarest on, they so have one in common among the first few: as many as a text may lack,
     with the smallest text in its buckets, and one more. Common passages come last in such
     a list, so texts that share only those don't meet.
+
+    Texts that meet compare the heads of their lists. The head that ends earlier shows what
+    its text has and the other lacks; a pair that lacks too much is dropped. The others pass
+    once, at the first shingle that both have.
     """
+    part = similarity / (1 + similarity)
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    sizes = (members.join(smallest, "bucket").groupBy("id", "group", "size").agg(F.min("smallest").alias("smallest")))
-    needed = F.ceil((F.col("size") + F.col("smallest")) * (similarity / (1 + similarity)) - 1e-6)
+    sizes = (members.join(smallest, "bucket").groupBy("id", "group", "size").agg(F.min("smallest").alias("smallest"))
+             .withColumn("length", F.col("size") - F.ceil((F.col("size") + F.col("smallest")) * part - 1e-6) + 1))
     shingles = saved(map_arrow(texts.join(sizes.select("id"), "id"), _shingles, "id long, shingle long"), "shingles")
     holding = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
-    rarest = Window.partitionBy("id").orderBy("texts", "shingle")
-    first = (shingles.join(holding, "shingle").withColumn("place", F.row_number().over(rarest))
-             .join(sizes.select("id", "group", (F.col("size") - needed + 1).alias("length")), "id")
-             .filter("place <= length and texts > 1").select("id", "group", "shingle"))
+    listed = (shingles.join(holding, "shingle").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("rarest")).join(sizes, "id"))
+    head = F.slice("rarest", 1, HEAD)
+    first = (listed.select("id", "group", "size", F.element_at(head, -1).alias("end"), head["shingle"].alias("head"),
+                           F.explode(F.slice("rarest", F.lit(1), F.col("length").cast("int"))).alias("at"))
+             .filter("at.texts > 1").select("*", F.col("at.shingle").alias("shingle")).drop("at"))
     first = saved(first, "rare-shingles")
-    other = first.select(F.col("id").alias("leader"), F.col("group").alias("led"), "shingle")
-    return (first.join(other, "shingle").filter("id < leader and group != led")
-            .select(F.col("group").alias("a"), F.col("led").alias("b"), "id", "leader").distinct())
+    a, b = first.alias("a"), first.alias("b")
+    both = F.array_intersect("a.head", "b.head")
+    needed = F.ceil((F.col("a.size") + F.col("b.size")) * part - 1e-6)
+    lacking = [F.size(f"{x}.head") - F.size(both) <= F.col(f"{x}.size") - needed for x in "ab"]
+    alike = F.when(F.col("a.end") <= F.col("b.end"), lacking[0]).otherwise(lacking[1])
+    once = (F.size(both) == 0) | (F.get(both, F.lit(0)) == F.col("a.shingle"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                   & (F.col("a.group") != F.col("b.group")) & alike & once)
+            .select(F.col("a.group").alias("a"), F.col("b.group").alias("b"), F.col("a.id").alias("id"),
+                    F.col("b.id").alias("leader")).distinct())
 
 
 def _block(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
