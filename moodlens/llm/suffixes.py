@@ -112,8 +112,8 @@ def _emit(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.nda
     if buckets is not None:
         keys["bucket"] = np.append(buckets[~later], spread).view(np.int64)
     yield pa.RecordBatch.from_pydict(keys | {
-        "doc_id": np.append(ids[~later], i), "start": np.append(starts[~later], s),
-        "strings": np.append(counts[~later], -c)})
+        "start": np.append(starts[~later], s), "strings": np.append(counts[~later], -c),
+        "doc_id": np.append(ids[~later], i)})
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -207,7 +207,7 @@ def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
     texts_by_id = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
                               F.col("text").cast("binary").alias("text"))
     as_text = texts_by_id.withColumn("text", F.col("text").cast("string"))
-    places = "doc_id long, start long, strings long"
+    places = "start long, strings long, doc_id long"
     found = saved(_repeats(map_arrow(as_text, _runs, "name long, bucket long, " + places)), "suffix-runs")
     dealt = texts_by_id.repartition("doc_id")
     refined = _repeats(map_arrow(
