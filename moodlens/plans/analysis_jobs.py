@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.functions.dates import utc_date
+from moodlens.functions.terms import highlight
 from moodlens.functions.text import truncate_at_links
 from moodlens.operators import keywords as kw
 from moodlens.operators import posts as post_ops
@@ -183,11 +184,10 @@ def analyze_posts(spark: SparkSession, sentence_rows: DataFrame, lex, out_dir: s
     vc_all = stats.value_counts(rows, "score").checkpoint(eager=True)
     vc_in = stats.value_counts(in_range, "score").checkpoint(eager=True)
     positions = stats.value_counts(in_range, "element_id", ["polarity"]).checkpoint(eager=True)
-    scored_arr = rows.groupBy("status_id").agg(F.sort_array(F.collect_list(F.struct(
-        "sentence_id", "sentence", "word_count", "score"))).alias("sentence_rows"))
     side = {
         "terms": post_ops.sentence_sentiment_terms(rows, lex),
-        "highlights": post_ops.post_highlights(scored_arr),
+        "highlights": rows.select("status_id", "sentence_id", "score",
+                                  highlight(F.col("sentence"), F.col("score")).alias("markup")),
         "series": rows.select("element_id", "status_id", "sentence_id", "score", "polarity"),
         "summary": stats.summary_from_counts(spark, vc_all),
         "average_density": stats.average_density_from_counts(spark, vc_all),

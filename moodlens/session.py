@@ -93,6 +93,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _SHIPPED: set = set()
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` on whatever file system it names, unless it is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 

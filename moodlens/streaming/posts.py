@@ -1,11 +1,10 @@
 """Streaming jobs over arriving posts.
 
-Posts are read as files arrive, with the declared schema. Each ``status_id``
-is kept once per stream through a stateful dedupe (its state lives in the
-query's checkpoint; a RocksDB state store keeps it on disk at scale). Labels
-and scores are projections over each post's row, so no other state is needed,
-and every sink is exactly-once: file sinks commit through the checkpoint's
-log, and ``foreachBatch`` writers replace only their own batch's partitions.
+Posts are read as files arrive, with the declared schema. The ingest stream keeps
+the first arrival of each ``status_id`` in a table, and the label and score streams
+read that table, so they keep no state per post. Labels and scores are projections
+over each post's row, and every sink is exactly-once: file sinks commit through the
+checkpoint's log, and ``foreachBatch`` writers add one snapshot for each batch.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from moodlens.functions.text import truncate_at_links
 from moodlens.operators import keywords as kw
 from moodlens.operators.posts import longest_sentence_label
 from moodlens.operators.sentences import score_sentences
+from moodlens.session import make_dir
 from moodlens.sources import statuses as feed
 from moodlens.sources.tables import read_table, stream_table
 from moodlens.streaming.sinks import append_new_keys, checkpoint_path, run, write_snapshot
@@ -27,15 +27,23 @@ from moodlens.streaming.sinks import append_new_keys, checkpoint_path, run, writ
 WINDOW = "1 hour"
 
 
-def once_per_post(stream: DataFrame) -> DataFrame:
-    """Keep the first arrival of each status_id across the whole stream."""
-    return stream.dropDuplicates(["status_id"])
+def posts_once(spark: SparkSession, source_dir: str, out_dir: str,
+               max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """The first arrival of each post with text, as a stream.
+
+    Runs the ingest into ``out_dir``/ingested (continuously unless ``available_now``) and
+    follows the table that it writes. Posts without text have neither sentences nor terms.
+    """
+    path = os.path.join(out_dir, "ingested")
+    make_dir(spark, path)
+    ingest_stream(spark, source_dir, path, max_files_per_trigger, available_now)
+    loaded = spark.readStream.schema(LOADED_SCHEMA).parquet(path)
+    return loaded.where(F.col("reason").isNull())
 
 
-def topic_labels(stream: DataFrame, lex: Lexicon, term_lists: list) -> DataFrame:
+def topic_labels(posts: DataFrame, lex: Lexicon, term_lists: list) -> DataFrame:
     """(status_id, created_at, longest_sentence_id, sentiment_class, label) of English
     posts matching a tracked term, labelled on their raw text."""
-    posts = once_per_post(stream.select("status_id", "created_at", "lang", "text"))
     kept = posts.where((F.col("lang") == "en") & kw.matches_any_term(F.col("text"), term_lists))
     return longest_sentence_label(kept, lex, keep=["created_at"])
 
@@ -72,7 +80,7 @@ def publish_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir:
     instead (at least once). Returns (query, records_path or topic).
     """
     lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
     records = keyed_label_records(labels) if keyed else label_records(labels)
     name = "keyed_labels" if keyed else "labels"
     if kafka_servers and kafka_topic:
@@ -101,7 +109,7 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
     anywhere. Returns (query, path).
     """
     lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
     path = os.path.join(out_dir, "echo")
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +131,7 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
     Returns (query, path).
     """
     lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(stream_table(spark, source_dir, "statuses", max_files_per_trigger), lex, terms)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
     counts = (labels.groupBy(F.window("created_at", WINDOW).alias("w"), "label")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "label", "n"))
@@ -141,8 +149,7 @@ def stream_sentence_scores_to(spark: SparkSession, source_dir: str, ref_dir: str
                               max_files_per_trigger: int | None = None, available_now: bool = True):
     """Score every sentence of each post once, as it arrives, into a Parquet folder."""
     lex = load_lexicon(read_table(spark, ref_dir, "lexicon"))
-    posts = once_per_post(stream_table(spark, source_dir, "statuses", max_files_per_trigger)
-                          .select("status_id", "text"))
+    posts = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
     cleaned = posts.withColumn("text", truncate_at_links(F.col("text")))
     rows = score_sentences(cleaned, lex).select(
         "status_id", "sentence_id", "sentence", "word_count", "score", "polarity")

@@ -99,3 +99,11 @@ def test_binned_density_within_one_percent(spark, request, which):
     for g, (x, y) in exact.items():
         assert binned[g][0] == x
         assert abs(binned[g][1] - y) <= 0.01 * peak
+
+
+@pytest.mark.parametrize("term", ["aerovane", "nobodywritesthis"])
+def test_term_analysis_marks_every_sentence(spark, odd_dir, tmp_path, term):
+    sentences = jobs.analyze_term_posts(spark, odd_dir, term, out_dir=str(tmp_path / "out"))
+    marked = spark.read.parquet(str(tmp_path / "out" / "highlights"))
+    ids = ["status_id", "sentence_id"]
+    assert sorted(rows_of(marked.select(*ids))) == sorted(rows_of(sentences.select(*ids)))

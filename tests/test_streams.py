@@ -92,6 +92,13 @@ def test_streams_across_restart(spark, odd_dir, arriving, tmp_path):
     assert idx.count() == distinct == idx.select("topic", "partition", "offset").distinct().count()
 
 
+@pytest.mark.parametrize("name", ["stream_keyed_labels", "stream_label_echo", "stream_post_label_windows",
+                                  "stream_sentence_scores"])
+def test_first_arrival_counts_within_one_batch(spark, odd_dir, name):
+    expected = duck(odd_dir).sql(getattr(stream_jobs, f"{name.upper()}_SQL")).fetchall()
+    assert_same_rows(rows_of(getattr(stream_jobs, name)(spark, odd_dir)), expected)
+
+
 def test_late_records_dropped_after_window_closes(spark, tmp_path):
     # made-up label records for the test: one topic, one label, batches released in turn
     src = str(tmp_path / "src")
