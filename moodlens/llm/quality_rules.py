@@ -26,8 +26,8 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def measure_block(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
-    """Measures for each text, and for each of their lines with a word: text, line's place in it,
-    words, fingerprint of the normalised line and fingerprint of its neighbours."""
+    """Measures for each text with a fingerprint of all its words, and for each of their lines with
+    a word: text, line's place in it, words and fingerprint of the normalised line."""
     starts, ends = word_spans(data, offsets)
     by_text = np.searchsorted(starts, offsets)
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(by_text))
@@ -61,24 +61,21 @@ def measure_block(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.n
     later = repeated(mixed(prints.of(line_starts, line_ends), line_text))[1]
     out["n_dup_lines"] = np.bincount(line_text[later], minlength=len(offsets) - 1)
 
-    lines = sequences(Fingerprints(data, lower=True).of(starts, ends), first, last)
-    before, after = np.zeros_like(lines), np.zeros_like(lines)
-    same = line_text[1:] == line_text[:-1]
-    before[1:][same] = lines[:-1][same]
-    after[:-1][same] = lines[1:][same]
-    return out, [line_text, place, last - first, lines.view(np.int64), mixed(before, after).view(np.int64)]
+    lowered = Fingerprints(data, lower=True).of(starts, ends)
+    out["content"] = sequences(lowered, by_text[:-1], by_text[1:]).view(np.int64)
+    return out, [line_text, place, last - first, sequences(lowered, first, last).view(np.int64)]
 
 
 def _measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    line = [("place", pa.int32()), ("words", pa.int32()), ("line", pa.int64()), ("around", pa.int64())]
+    line = [("place", pa.int32()), ("words", pa.int32()), ("line", pa.int64())]
     for row, data, offsets in text_blocks(batch.column(2)):
         measures, (text, *lines) = measure_block(data, offsets)
         bounds = np.searchsorted(text, np.arange(len(offsets))).astype(np.int32)
         struct = pa.StructArray.from_arrays([pa.array(x, t) for x, (_, t) in zip(lines, line)], [n for n, _ in line])
         own = batch.slice(row, len(offsets) - 1)
         yield pa.RecordBatch.from_arrays(
-            [own.column(0), own.column(1), *(pa.array(measures[k], pa.int64()) for k in _MEASURES),
-             pa.ListArray.from_arrays(pa.array(bounds), struct)], ["doc_id", "host", *_MEASURES, "lines"])
+            [own.column(0), own.column(1), *(pa.array(measures[k], pa.int64()) for k in [*_MEASURES, "content"]),
+             pa.ListArray.from_arrays(pa.array(bounds), struct)], ["doc_id", "host", *_MEASURES, "content", "lines"])
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: int = 5, max_share: float = 0.1,
@@ -87,8 +84,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: in
 
     Lines are normalised (lower case, single spaces) and hashed. A line is boilerplate
     where more than ``max_share`` of a host's documents, and ``min_documents`` at least,
-    hold it. Documents in which the neighbouring lines are the same too count once, so
-    that copies of one text don't turn each other's lines into boilerplate. A document
+    hold it. Documents with the same words throughout count as one, so that copies of one
+    text don't turn each other's lines into boilerplate. A document
     fails the base rules with under 50 words, or with over half of its words in repeated
     three-word windows; it is depleted if less than ``min_left`` of its words are left
     without boilerplate lines.
@@ -100,11 +97,11 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: in
     measured = saved(map_arrow(
         docs.select(docs["doc_id"].cast("long"), docs[host].cast("string").alias("host"), docs["text"]), _measure,
         "doc_id long, host string, " + ", ".join(f"{k} long" for k in _MEASURES)
-        + ", lines array<struct<place:int,words:int,line:bigint,around:bigint>>"), "line-measures")
-    lines = measured.select("doc_id", "host", F.inline("lines"))
-    in_host = measured.groupBy("host").agg(F.count("*").alias("documents"))
+        + ", content long, lines array<struct<place:int,words:int,line:bigint>>"), "line-measures")
+    lines = measured.select("doc_id", "host", "content", F.inline("lines"))
+    in_host = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
-        lines.select("host", "line", "around").distinct()
+        lines.select("host", "line", "content").distinct()
         .groupBy("host", "line").agg(F.count("*").alias("holding")).filter(F.col("holding") >= min_documents)
         .join(in_host.withColumnRenamed("host", "in_host"), F.col("host").eqNullSafe(F.col("in_host")))
         .filter(F.col("holding") > max_share * F.col("documents"))

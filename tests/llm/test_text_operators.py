@@ -86,6 +86,16 @@ def test_copies_of_a_text_are_not_boilerplate(spark):
     assert quality_rules.apply_quality_rules(rows).filter("kept").count() == 40
 
 
+def test_a_block_of_lines_is_boilerplate_as_a_whole(spark):
+    block = [f"menu entry {i} of this site" for i in range(5)]
+    own = lambda i: " ".join(f"p{i}x{j}" for j in range(80))
+    # One text repeats a line among different neighbours; that is still one document.
+    often = "\n".join(f"a line of its own\n{own(100 + i)}" for i in range(20))
+    rows = [(i, "\n".join([*block, own(i)]), "s") for i in range(40)] + [(40, often, "s")]
+    got = by_id(quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i]["removed_lines"] == [0, 1, 2, 3, 4] for i in range(40)) and got[40]["removed_lines"] == []
+
+
 def test_license_notices(spark, docs, none):
     # Made up for the test: notices with typing errors.
     texts = ["Under The MIT  License. under the mit license", "é Relaesed under the MIT license", "apache license, version 20",
