@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; the ids are the training data."""
-    return pieces.encode_texts(docs, texts=True).drop("decoded")
+    """Encode the texts; the ids are the training data, and ``place`` is their order in training."""
+    return pieces.encode_texts(mixing.with_places(docs), texts=True, carry=("place",)).drop("decoded")
 
 
 STAGES = [("quality rules", quality), ("near duplicates", near_duplicates), ("repeated strings", repeated_strings),

@@ -94,8 +94,27 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_sequence(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents in training order, each as often as the mix takes it."""
+    """The documents in training order, each as often as the mix takes it.
+
+    Spark reads a table's files in any order; ``with_places`` finds the order again.
+    """
     mix = mix_documents(docs, carry=tuple(docs.columns))
     return (mix.select(F.explode("positions").alias("position"), *(f"carried_{c}" for c in docs.columns))
             .orderBy("position", "carried_doc_id")
             .select(*(F.col(f"carried_{c}").alias(c) for c in docs.columns)))
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs``, just read from files that Spark wrote in order, with each row's ``place`` in that order, from 0.
+
+    Files are ordered by the numbers in their names (task, then file of that task), and
+    rows by their index in the file. The table of files is small, so it is sorted as a whole.
+    """
+    number = lambda pattern: F.regexp_extract("file", pattern, 1).cast("long")
+    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    before = (Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    files = (placed.groupBy("file").agg(F.count("*").alias("rows"))
+             .select(F.col("file").alias("of_file"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")))
+    return (placed.join(F.broadcast(files), F.col("file") == F.col("of_file"))
+            .select(*docs.columns, (F.col("before") + F.col("row")).alias("place")))

@@ -80,21 +80,24 @@ def word_table(model: str) -> WordTable:
     return _TABLES[model]
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, texts: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str | None = None, texts: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text exactly as the SentencePiece library does, and decode it again.
 
     ``model`` is a model file on the driver (default: ``piece_bpe_32k.model`` in
     TOKENIZER_DIR); Spark sends it to all executors. Where no piece crosses a space,
     words are independent: each distinct word is segmented once for a task's table and
     its ids are put back at every position where it stands. One row for each input row:
-    doc_id, n_tokens, ids_sha256, decoded_sha256, and with ``texts`` also ids and decoded.
-    A null text counts as empty and gives no ids. Other columns are ignored.
+    doc_id, n_tokens, ids_sha256, decoded_sha256, with ``texts`` also ids and decoded, and
+    the columns named in ``carry``. A null text counts as empty and gives no ids. Other
+    columns are ignored.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs.sparkSession.sparkContext.addFile(model)
     name = os.path.basename(model)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", ids array<int>, decoded string" if texts else ""
+    names = [f.split()[0] for f in schema.split(", ")]
+    schema += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         table = word_table(SparkFiles.get(name))
@@ -107,9 +110,9 @@ def encode_texts(docs: DataFrame, model: str | None = None, texts: bool = False)
                 column.append(value)
         kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()][:5 if texts else 3]
         arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [f.split()[0] for f in schema.split(", ")])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, *batch.columns[2:]], [*names, *carry])
 
-    return map_arrow(docs.select(docs["doc_id"].cast("long"), docs["text"]), encode, schema)
+    return map_arrow(docs.select(docs["doc_id"].cast("long"), docs["text"], *carry), encode, schema)
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moodlens.llm import licenses, mixing, pieces, quality_model, quality_rules, suffixes
+from moodlens.llm.common import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, host string, size long"
 LINE = "All rights of this page are held by its owner"
@@ -119,6 +122,20 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert mixing.mix_documents(docs).count() == len(TEXTS) and mixing.mix_documents(none).count() == 0
 
 
+def test_training_order_survives_files(spark):
+    # Later files are larger, so Spark reads them first.
+    rows = [(i, "a " * (1 + i % 7), f"s{i % 3}", i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    sequence = mixing.training_sequence(spark, docs).collect()
+    ordered = spark.createDataFrame([(*r, at) for at, r in enumerate(sequence)], [*docs.columns, "at"])
+    sliced = ordered.repartitionByRange(6, F.floor(F.sqrt(F.col("at") / 100))).sortWithinPartitions("at")
+    table = saved(sliced.drop("at"), "sequence")
+    assert len(table.inputFiles()) > 3
+    got = corpus_pipeline.encode(spark, table, "").orderBy("place").collect()
+    assert [r["place"] for r in got] == list(range(len(sequence)))
+    assert [r["doc_id"] for r in got] == [r["doc_id"] for r in sequence]
+
+
 def test_quality_model_on_held_out_documents(spark, docs, none):
     r = np.random.default_rng(1)
     words = ["".join(r.choice(list("abcdef"), 5)) for _ in range(400)]
