@@ -14,18 +14,20 @@ from moodlens.llm.common import map_arrow, read_table
 #: Phrases whose words must stand consecutively, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Short notices as (label, words, words that may hold no error).
+_CC_TERMS = {"nc", "nd", "sa"}
+#: Short notices as (label, words, names one or two letters apart from others: a match must hold
+#: the same of them as the notice, without error).
 NOTICES = [
-    ("mit", "released under the mit license", "mit"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "free of charge"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache"),
-    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general"),
-    ("lgpl-3", "gnu lesser general public license version 3", "lesser"),
-    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification", "binary"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by", "creative commons attribution 4 0 international", "attribution 4"),
+    ("mit", "released under the mit license", {"mit"}),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", set()),
+    ("apache-2", "licensed under the apache license version 2 0", set()),
+    ("gpl-3", "licensed under the gnu general public license version 3", set()),
+    ("lgpl-3", "gnu lesser general public license version 3", set()),
+    ("mpl-2", "subject to the terms of the mozilla public license v 2 0", set()),
+    ("bsd", "redistribution and use in source and binary forms with or without modification", set()),
+    ("cc-by-nc", "licensed under cc by nc 4 0", _CC_TERMS),
+    ("cc-by-sa", "licensed under cc by sa 4 0", _CC_TERMS),
+    ("cc-by", "creative commons attribution 4 0 international", _CC_TERMS),
 ]
 #: One error for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
@@ -41,12 +43,12 @@ def _searches() -> list[tuple]:
     import regex
 
     found = []
-    for label, notice, exact in NOTICES:
+    for label, notice, names in NOTICES:
         errors = len(notice) // CHARACTERS_PER_ERROR
         cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
         seeds = [(notice[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
         pattern = regex.compile(rf"(?b)(?<!\S)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?!\S)")
-        found.append((label, notice, f" {exact} ", errors, seeds, pattern))
+        found.append((label, notice, names, errors, seeds, pattern))
     return found
 
 
@@ -68,7 +70,8 @@ def scan_text(raw: bytes) -> dict:
     base = [(text.count(b" ", 0, at), label, len(phrase.split())) for phrase, label in PHRASES.items()
             for at in _places(text, f" {phrase} ".encode())]
     spans = {}
-    for label, notice, exact, errors, seeds, pattern in _searches():
+    for label, notice, names, errors, seeds, pattern in _searches():
+        held = names.intersection(notice.split())
         windows = sorted({(max(0, at - offset - errors), at - offset + len(notice) + errors + 1)
                           for seed, offset in seeds for at in _places(text, seed)})
         joined: list[list[int]] = []
@@ -84,7 +87,7 @@ def scan_text(raw: bytes) -> dict:
                 b += 1
             part = text[a:b].decode()
             for m in pattern.finditer(part):
-                if exact in f" {m[0]} ":
+                if names.intersection(m[0].split()) == held:
                     start = m.start() + len(m[0]) - len(m[0].lstrip())
                     first = text.count(b" ", 0, a + len(part[:start].encode())) - 1
                     key = label, first, first + m[0].strip().count(" ")
@@ -112,7 +115,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     A notice of n characters may hold k = n // 12 errors. Cut into k + 1 parts, one part
     must then stand in the text unchanged: exact searches for the parts find the few
-    places worth a look, where bounded-error matching decides and counts the edits.
+    places worth a look, where bounded-error matching decides and counts the edits. Only
+    names that one or two errors turn into another license's, such as mit, nc and sa, must
+    be free of them.
     One row for each input row: doc_id, n_words, n_base, first_word, last_word,
     base_labels, labels, score (1 for an exact phrase, else the best notice's share of
     unchanged characters, 0 without any) and notices with their spans. A null text counts

@@ -112,6 +112,26 @@ def test_license_notices(spark, docs, none):
     assert licenses.scan_licenses(docs).count() == len(TEXTS) and licenses.scan_licenses(none).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    # Made up for the test: errors in the telling words, and names that differ in a letter or two.
+    ("licensed under the apche license version 2 0", "apache-2"),
+    ("permission is hereby granted free of chrge to any person obtaining a copy", "mit"),
+    ("redistribution and use in source and binray forms with or without modification", "bsd"),
+    ("licensed under the gnu genral public license version 3", "gpl-3"),
+    ("gnu leser general public license version 3", "lgpl-3"),
+    ("subject to the terms of the mozila public license v 2 0", "mpl-2"),
+    ("creative commons atribution 4 0 international", "cc-by"),
+    ("licensed under cc bi sa 4 0", "cc-by-sa"),
+    ("creative commons attribution nc 4 0 international", ""),
+    ("licensed under cc by nd 4 0", ""),
+    ("released under the mpl license", ""),
+    ("subject to the terms of the eclipse public license v 2 0", ""),
+    ("gnu affero general public license version 3", ""),
+])
+def test_license_notices_with_errors_anywhere(text, labels):
+    assert licenses.scan_text(text.encode())["labels"] == labels
+
+
 def test_mix_meets_its_targets(spark, docs, none):
     rows = [(i, "a " * (1 + i % 7), s) for i in range(3000) for s in [("x" if i % 3 else ("y" if i % 2 else None))]]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
