@@ -47,8 +47,9 @@ def _searches() -> list[tuple]:
         errors = len(notice) // CHARACTERS_PER_ERROR
         cuts = [len(notice) * i // (errors + 1) for i in range(errors + 2)]
         seeds = [(notice[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
-        pattern = regex.compile(rf"(?b)(?<!\S)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?!\S)")
-        found.append((label, notice, names, errors, seeds, pattern))
+        pattern = rf"(?<!\S)(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?!\S)"
+        # The next match, and the fewest edits that explain a match.
+        found.append((label, notice, names, errors, seeds, regex.compile("(?e)" + pattern), regex.compile("(?b)" + pattern)))
     return found
 
 
@@ -70,7 +71,7 @@ def scan_text(raw: bytes) -> dict:
     base = [(text.count(b" ", 0, at), label, len(phrase.split())) for phrase, label in PHRASES.items()
             for at in _places(text, f" {phrase} ".encode())]
     spans = {}
-    for label, notice, names, errors, seeds, pattern in _searches():
+    for label, notice, names, errors, seeds, following, closest in _searches():
         held = names.intersection(notice.split())
         windows = sorted({(max(0, at - offset - errors), at - offset + len(notice) + errors + 1)
                           for seed, offset in seeds for at in _places(text, seed)})
@@ -86,9 +87,10 @@ def scan_text(raw: bytes) -> dict:
             while b < len(text) and text[b] != 32:
                 b += 1
             part = text[a:b].decode()
-            for m in pattern.finditer(part):
+            for near in following.finditer(part):
+                m = closest.search(near[0])
                 if names.intersection(m[0].split()) == held:
-                    start = m.start() + len(m[0]) - len(m[0].lstrip())
+                    start = near.start() + m.start() + len(m[0]) - len(m[0].lstrip())
                     first = text.count(b" ", 0, a + len(part[:start].encode())) - 1
                     key = label, first, first + m[0].strip().count(" ")
                     score = 1 - sum(m.fuzzy_counts) / len(notice)

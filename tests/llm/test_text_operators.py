@@ -132,6 +132,13 @@ def test_license_notices_with_errors_anywhere(text, labels):
     assert licenses.scan_text(text.encode())["labels"] == labels
 
 
+def test_stacked_license_notices_are_all_found():
+    # Made up for the test: a misspelt notice right before a clean one.
+    text = "relased under the mit license released under the mit license egnu hlesser general public license version 3"
+    found = [(n["label"], n["first_word"], n["edits"]) for n in licenses.scan_text(text.encode())["notices"]]
+    assert found == [("lgpl-3", 10, 2), ("mit", 0, 1), ("mit", 5, 0)]
+
+
 def test_mix_meets_its_targets(spark, docs, none):
     rows = [(i, "a " * (1 + i % 7), s) for i in range(3000) for s in [("x" if i % 3 else ("y" if i % 2 else None))]]
     got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
