@@ -34,11 +34,11 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def parse_http(block: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers (names in lower case) and payload of an HTTP response."""
+def parse_http(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
+    """Headers in their order, repeated ones too (names in lower case), and payload of an HTTP response."""
     head, _, payload = block.partition(b"\r\n\r\n")
     fields = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, payload
+    return [(name.strip().lower(), value.strip()) for name, _, value in fields], payload
 
 
 def _record(kind: str, source: dict, content_type: str, block: bytes) -> dict:
@@ -58,11 +58,11 @@ def derive(source: dict) -> Iterator[dict]:
     """The records that one response gives: metadata, and its text if it is text."""
     block = source["block"] or b""
     headers, payload = parse_http(block)
-    kind = headers.get("content-type", "")
-    found = {"source-payload-digest": source["payload_digest"] or digest(payload), "source-length": str(len(payload)),
-             **{f"source-{name}": value for name, value in headers.items()}}
+    kind = dict(headers).get("content-type", "")
+    found = [("source-payload-digest", source["payload_digest"] or digest(payload)), ("source-length", str(len(payload))),
+             *((f"source-{name}", value) for name, value in headers)]
     yield _record("metadata", source, "application/warc-fields",
-                  "".join(f"{k}: {v}\r\n" for k, v in found.items()).encode())
+                  "".join(f"{k}: {v}\r\n" for k, v in found).encode())
     if kind.lower().startswith(("text/", "application/xhtml")):
         charset = _CHARSET.search(kind)
         try:

@@ -89,3 +89,11 @@ def test_derived_records_read_back(spark):
     assert body == b"source-payload-digest: sha1:X\r\nsource-length: 0\r\n"
     assert bytes(got[1]["record"]).endswith(b"\r\n\r\nOne & two\nthree\r\n\r\n")
     assert f"source-payload-digest: {warc.digest(page.encode())}".encode() in bytes(got[0]["record"])
+
+
+def test_repeated_headers_are_all_kept():
+    # Made up for the test: a response that sets two cookies.
+    block = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nContent-Type: image/png\r\nSet-Cookie: b=2\r\n\r\nx"
+    source = {"record_id": "<urn:x>", "target_uri": "http://a.example/", "date": None, "payload_digest": None, "block": block}
+    (made,) = warc.derive(source)
+    assert b"source-set-cookie: a=1\r\n" in made["record"] and b"source-set-cookie: b=2\r\n" in made["record"]
