@@ -1,4 +1,4 @@
-"""Removal of repeated byte strings by refining suffix buckets."""
+"""Removal of repeated byte strings by hashed buckets of the strings at every offset."""
 
 from __future__ import annotations
 
@@ -191,12 +191,12 @@ def _repeats(runs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier in the corpus.
 
-    Suffixes are put into buckets by their first bytes, and buckets are refined by the
-    bucket identifiers of later offsets: 8 bytes, then 16, 32 and 100. Identifiers are
-    64-bit fingerprints, so those of one text need no other text. Only strings whose
-    32-byte anchor stands in different surroundings are compared one by one; runs of
-    strings that agree as a whole are settled together, and a bucket with one member isn't
-    refined. Order within a final bucket matters by document and start only.
+    The string at each offset gets a bucket identifier, a 64-bit fingerprint made from those
+    of shorter strings: 8 bytes, then 16, 32 and 100. No suffixes are sorted, and those of one
+    text need no other text. Each 100-byte string has an anchor, its 32-byte string with the
+    smallest identifier; neighbours with the same anchor form a run. Runs are grouped by their
+    anchors: those that agree as a whole are settled together, and only strings whose anchor
+    stands in different surroundings are compared one by one.
 
     Earlier means a smaller doc_id, or an earlier start in the same text; overlaps count,
     strings are judged on the input and none crosses two texts. One row for each input
