@@ -32,6 +32,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Each document's doc_id or, without one, a fingerprint of its whole row, which is below -2**62.
+
+    Different rows without an id are different documents; equal ones are copies of one.
+    """
+    row = F.xxhash64(F.to_json(F.struct(*(docs[c] for c in docs.columns))))
+    return F.coalesce(docs["doc_id"].cast("long"), F.shiftright(row, 2) - F.lit(3 << 61))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with new texts; ``n_chars``, if there is one, follows."""
     docs = docs.withColumn("text", text)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks, with_text
+from moodlens.llm.common import map_arrow, mixed, read_table, row_key, saved, text_blocks, with_text
 from moodlens.llm.words import Fingerprints, repeated, sequences, word_spans
 
 MIN_WORDS = 50
@@ -74,12 +74,12 @@ def _measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         struct = pa.StructArray.from_arrays([pa.array(x, t) for x, (_, t) in zip(lines, line)], [n for n, _ in line])
         own = batch.slice(row, len(offsets) - 1)
         yield pa.RecordBatch.from_arrays(
-            [own.column(0), own.column(1), *(pa.array(measures[k], pa.int64()) for k in [*_MEASURES, "content"]),
-             pa.ListArray.from_arrays(pa.array(bounds), struct)], ["doc_id", "host", *_MEASURES, "content", "lines"])
+            [own.column(0), own.column(1), own.column(3), *(pa.array(measures[k], pa.int64()) for k in [*_MEASURES, "content"]),
+             pa.ListArray.from_arrays(pa.array(bounds), struct)], ["key", "host", "doc_id", *_MEASURES, "content", "lines"])
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: int = 5, max_share: float = 0.1,
-                        min_left: float = 0.5) -> DataFrame:
+                        min_left: float = 0.5, keys: bool = False) -> DataFrame:
     """Measure every whole text and reject documents that consist mostly of their host's boilerplate.
 
     Lines are normalised (lower case, single spaces) and hashed. A line is boilerplate
@@ -92,13 +92,15 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: in
 
     One row per doc_id (repeated rows of one id: the largest of each measure): the
     measures, n_removed_words, removed_lines (places in the text, from 0), base_failed
-    and kept. Null texts count as empty, null hosts as a host of their own.
+    and kept, with ``keys`` also key (the row's ``row_key``). Null texts count as empty, null
+    hosts as a host of their own, and rows without a doc_id as documents of their own.
     """
     measured = saved(map_arrow(
-        docs.select(docs["doc_id"].cast("long"), docs[host].cast("string").alias("host"), docs["text"]), _measure,
-        "doc_id long, host string, " + ", ".join(f"{k} long" for k in _MEASURES)
+        docs.select(row_key(docs).alias("key"), docs[host].cast("string").alias("host"), docs["text"],
+                    docs["doc_id"].cast("long")), _measure,
+        "key long, host string, doc_id long, " + ", ".join(f"{k} long" for k in _MEASURES)
         + ", content long, lines array<struct<place:int,words:int,line:bigint>>"), "line-measures")
-    lines = measured.select("doc_id", "host", "content", F.inline("lines"))
+    lines = measured.select("key", "host", "content", F.inline("lines"))
     in_host = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
         lines.select("host", "line", "content").distinct()
@@ -108,17 +110,18 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: in
         .select(F.col("host").alias("in_host"), F.col("line").alias("frequent")))
     removed = (
         lines.join(frequent, F.col("host").eqNullSafe(F.col("in_host")) & (F.col("line") == F.col("frequent")))
-        .groupBy(F.col("doc_id").alias("of_doc"))
+        .groupBy(F.col("key").alias("of_doc"))
         .agg(F.sum("words").alias("n_removed_words"), F.sort_array(F.collect_set("place")).alias("removed_lines")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (
-        measured.groupBy("doc_id").agg(*(F.max(k).alias(k) for k in _MEASURES))
-        .join(removed, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").drop("of_doc")
+    judged = (
+        measured.groupBy("key").agg(*(F.max(k).alias(k) for k in ["doc_id", *_MEASURES]))
+        .join(removed, F.col("key") == F.col("of_doc"), "left").drop("of_doc")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed")
                     & (F.col("n_words") - F.col("n_removed_words") >= min_left * F.col("n_words"))))
+    return judged if keys else judged.drop("key")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, without their hosts' boilerplate lines."""
-    rules = apply_quality_rules(docs).filter("kept").select(F.col("doc_id").alias("of_doc"), "removed_lines")
+    rules = apply_quality_rules(docs, keys=True).filter("kept").select(F.col("key").alias("of_doc"), "removed_lines")
     left = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_lines", place))
     text = F.when(F.size("removed_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    return with_text(docs.join(rules, F.col("doc_id").eqNullSafe(F.col("of_doc"))), text).select(*docs.columns)
+    return with_text(docs.join(rules, row_key(docs) == F.col("of_doc")), text).select(*docs.columns)

@@ -10,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks, with_text
+from moodlens.llm.common import map_arrow, mixed, read_table, row_key, saved, text_blocks, with_text
 
 LENGTH = 100
 GRAM = 32
 PIECE_BYTES = 1 << 22
 _POSITION = np.uint64((1 << 24) - 1)
-_NO_ID = -(1 << 63)
 
 
 def gram_buckets(data: np.ndarray) -> np.ndarray:
@@ -164,8 +163,8 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
                      hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
     arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-    yield pa.RecordBatch.from_arrays([batch.column(0), *arrays],
-                                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), *arrays],
+                                     ["key", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def _repeats(runs: DataFrame) -> DataFrame:
@@ -188,7 +187,7 @@ def _repeats(runs: DataFrame) -> DataFrame:
             .agg(*(F.collect_list(F.when(F.col(name), F.col("run"))).alias(name) for name in lists)))
 
 
-def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, texts: bool = False, keys: bool = False) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier in the corpus.
 
     The string at each offset gets a bucket identifier, a 64-bit fingerprint made from those
@@ -201,25 +200,27 @@ def remove_repeats(docs: DataFrame, texts: bool = False) -> DataFrame:
     Earlier means a smaller doc_id, or an earlier start in the same text; overlaps count,
     strings are judged on the input and none crosses two texts. One row for each input
     row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256, with
-    ``texts`` also kept (the text, without characters that a cut has split). A null text counts as empty, a null doc_id comes first, and
-    rows that repeat a doc_id with its text don't count as earlier than each other.
+    ``texts`` also kept (the text, without characters that a cut has split) and with ``keys``
+    also key (the row's ``row_key``). A null text counts as empty. Rows without a doc_id are
+    documents of their own, ordered by their keys, which come before usual ids. Rows that
+    repeat a doc_id with its text don't count as earlier than each other.
     """
-    texts_by_id = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
-                              F.col("text").cast("binary").alias("text"))
-    as_text = texts_by_id.withColumn("text", F.col("text").cast("string"))
+    texts_by_id = docs.select(row_key(docs).alias("doc_id"), F.col("text").cast("binary").alias("text"),
+                              F.col("doc_id").cast("long").alias("own_id"))
+    as_text = texts_by_id.select("doc_id", F.col("text").cast("string"))
     places = "start long, strings long, doc_id long"
     found = saved(_repeats(map_arrow(as_text, _runs, "name long, bucket long, " + places)), "suffix-runs")
     dealt = texts_by_id.repartition("doc_id")
     refined = _repeats(map_arrow(
         dealt.join(found.filter(F.size("open") > 0), F.col("doc_id") == F.col("of_doc"))
-        .select("doc_id", "text", "open"), _strings, "name long, " + places))
-    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if texts else [])]
+        .select("doc_id", "text", "open", "own_id"), _strings, "name long, " + places))  # the same columns: one shuffle of texts
+    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * texts, *["key"] * keys]
     return (map_arrow(
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
         .join(refined.withColumnRenamed("repeats", "single"), F.col("doc_id") == F.col("of_doc"), "left")
-        .select("doc_id", "text", "repeats", "single"), _remove,
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-        .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))).select(*columns))
+        .select("doc_id", "text", "repeats", "single", "own_id"), _remove,
+        "key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+        .select(*columns))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,7 +233,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     A document that was empty before stays. Repeated rows of one doc_id stay repeated.
     """
-    left = remove_repeats(docs, texts=True).filter("n_removed < n_bytes or n_bytes = 0")
-    others = docs.withColumn("missing", F.col("text").isNull()).drop("text").dropDuplicates(["doc_id"])
-    joined = others.join(left.select(F.col("doc_id").alias("of_doc"), "kept"), F.col("doc_id").eqNullSafe(F.col("of_doc")))
+    left = remove_repeats(docs, texts=True, keys=True).filter("n_removed < n_bytes or n_bytes = 0")
+    others = (docs.select("*", row_key(docs).alias("row_key"), F.col("text").isNull().alias("missing")).drop("text")
+              .dropDuplicates(["row_key"]))
+    joined = others.join(left.select(F.col("key").alias("of_row"), "kept"), F.col("row_key") == F.col("of_row"))
     return with_text(joined, F.when(~F.col("missing"), F.col("kept"))).select(*docs.columns)

@@ -99,6 +99,19 @@ def test_a_block_of_lines_is_boilerplate_as_a_whole(spark):
     assert all(got[i]["removed_lines"] == [0, 1, 2, 3, 4] for i in range(40)) and got[40]["removed_lines"] == []
 
 
+def test_rows_without_an_id_stay_apart(spark):
+    own = lambda i: " ".join(f"q{i}x{j}" for j in range(200))
+    texts = [own(1), "short", None, f"{own(2)}\n{own(3)}", own(2), f"{LINE}\n{own(4)}"]
+    others = [(i, f"{LINE}\n{own(i)}", "s") for i in range(10, 20)]
+    docs = spark.createDataFrame([(None, t, "s") for t in texts] + others, "doc_id long, text string, source string")
+    left = [r["text"] for r in suffixes.cut_repeats(spark, docs).collect() if r["doc_id"] is None]
+    assert {own(1), "short", None, f"{LINE}\n{own(4)}"} <= set(left)
+    # Of the text that stands in two rows, one copy is left.
+    assert sum((t or "").count(own(2)) for t in left) == 1 and sum((t or "").count(own(3)) for t in left) == 1
+    good = [r["text"] for r in quality_rules.keep_good_documents(spark, docs).collect() if r["doc_id"] is None]
+    assert sorted(good) == sorted([own(1), texts[3], own(2), own(4)])
+
+
 def test_license_notices(spark, docs, none):
     # Made up for the test: notices with typing errors.
     texts = ["Under The MIT  License. under the mit license", "é Relaesed under the MIT license", "apache license, version 20",
