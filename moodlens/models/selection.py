@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodlens.models.features import NUM_FOLDS
-
 FOREST_SEED = 42
 
 # The search space: family -> ordered axes and their values.
@@ -82,25 +83,72 @@ CV_SCHEMA = T.StructType([
 ])
 
 
+def naive_bayes_fold_accuracies(train: DataFrame, smoothings: list[float], fold_col: str = "fold") -> dict[float, float]:
+    """Mean fold accuracy of multinomial naive Bayes for each smoothing, from two passes over ``train``.
+
+    The model is made of sums, so one grouped count per fold and label gives every fold's
+    model: all counts less those of the fold itself. The second pass predicts each row with
+    the models that haven't seen it. Of labels with equal chances the smallest wins.
+    """
+    features = vector_to_array("features")
+    width = train.select(F.size(features)).first()[0]
+    rows = train.groupBy(fold_col, "label").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.sum(features[j]) for j in range(width)]).alias("t")).collect()
+    folds, labels = sorted({r[fold_col] for r in rows}), sorted({r.label for r in rows})
+    docs, words = np.zeros((len(folds), len(labels))), np.zeros((len(folds), len(labels), width))
+    for r in rows:
+        at = folds.index(r[fold_col]), labels.index(r.label)
+        docs[at], words[at] = r.n, r.t
+    models = []
+    for i, fold in enumerate(folds):
+        n, t = docs.sum(0) - docs[i], words.sum(0) - words[i]
+        seen = np.flatnonzero(n)
+        settings = []
+        for s in smoothings:
+            prior = np.log((n[seen] + s) / (n.sum() + len(seen) * s))
+            chance = np.log((t[seen] + s) / (t[seen].sum(1, keepdims=True) + width * s))
+            settings.append([(float(labels[c]), float(p), row.tolist()) for c, p, row in zip(seen, prior, chance)])
+        models.append((fold, settings))
+    table = train.sparkSession.createDataFrame(
+        models, T.StructType([train.schema[fold_col], T.StructField("models", T._parse_datatype_string(
+            "array<array<struct<label:double,prior:double,chances:array<double>>>>"))]))
+
+    def predicted(model):
+        return F.array_max(F.transform(model, lambda m: F.struct(
+            F.aggregate(F.zip_with("counts", m["chances"], lambda x, y: x * y), m["prior"], lambda a, x: a + x).alias("log"),
+            (-m["label"]).alias("label"))))["label"]
+
+    # One row per fold, so this side of the join is always small.
+    judged = train.select(fold_col, "label", features.alias("counts")).join(F.broadcast(table), fold_col).select(
+        fold_col, F.transform("models", lambda m: (predicted(m) == -F.col("label")).cast("double")).alias("right"))
+    means = judged.groupBy(fold_col).agg(*[F.avg(F.col("right")[i]).alias(f"m{i}") for i in range(len(smoothings))]).collect()
+    return {s: float(np.mean([r[f"m{i}"] for r in sorted(means, key=lambda r: r[fold_col])])) for i, s in enumerate(smoothings)}
+
+
 def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candidate],
-                   parallelism: int = 4, fold_col: str = "fold") -> DataFrame:
+                   parallelism: int = 8, fold_col: str = "fold") -> DataFrame:
     """Mean fold accuracy per candidate, from deterministic folds in ``fold_col``.
 
-    Each family is one CrossValidator run over its candidates' parameter maps,
-    fitting up to ``parallelism`` models at a time; every fit is itself a
-    distributed Spark job. Returns (candidate_id, family, params, mean_accuracy).
+    Naive Bayes candidates share one count of the data. Every other candidate is fitted once
+    per fold, up to ``parallelism`` fits at a time, each a distributed Spark job with its
+    own copy of the thread's job properties: fits that shared one would clear each other's.
+    Returns (candidate_id, family, params, mean_accuracy).
     """
-    rows = []
-    for family, group in itertools.groupby(candidates, key=lambda c: c.family):
-        group = list(group)
-        est = estimator(family)
-        maps = [{est.getParam(k): v for k, v in c.params.items()} for c in group]
-        cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=accuracy_evaluator(),
-                            numFolds=NUM_FOLDS, foldCol=fold_col, parallelism=parallelism,
-                            collectSubModels=False)
-        model = cv.fit(train)
-        rows += [(c.candidate_id, c.family, c.params_json(), float(m))
-                 for c, m in zip(group, model.avgMetrics)]
+    folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
+    smoothings = sorted({float(c.params.get("smoothing", 1.0)) for c in candidates if c.family == "naive_bayes"})
+    bayes = naive_bayes_fold_accuracies(train, smoothings, fold_col) if smoothings else {}
+
+    def fold_accuracy(c: Candidate, fold: int) -> float:
+        model = estimator(c.family, c.params).fit(train.where(F.col(fold_col) != fold))
+        return accuracy_evaluator().evaluate(model.transform(train.where(F.col(fold_col) == fold)))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        fits = {c.candidate_id: [pool.submit(inheritable_thread_target(spark)(fold_accuracy), c, fold) for fold in folds]
+                for c in candidates if c.family != "naive_bayes"}
+        means = {i: float(np.mean([f.result() for f in own])) for i, own in fits.items()}
+    rows = [(c.candidate_id, c.family, c.params_json(),
+             means[c.candidate_id] if c.candidate_id in means else bayes[float(c.params.get("smoothing", 1.0))])
+            for c in candidates]
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 

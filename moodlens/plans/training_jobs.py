@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel, RandomForestClassificationModel
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from moodlens.models import selection as sel
 from moodlens.operators.partitioning import right_size
 from moodlens.session import new_output_dir, output_root, path_exists
 from moodlens.sources.labelled import load_labelled_posts
+from moodlens.sources.statuses import first_arrivals
 from moodlens.sources.tables import read_table, table_path
 
 
@@ -164,7 +166,7 @@ def _cv_results(spark: SparkSession, train: DataFrame, parallelism: int, out_dir
     return spark.read.schema(sel.CV_SCHEMA).parquet(path)
 
 
-def cross_validation_results(spark: SparkSession, base_dir: str, parallelism: int = 4) -> DataFrame:
+def cross_validation_results(spark: SparkSession, base_dir: str, parallelism: int = 8) -> DataFrame:
     """Mean 5-fold accuracy of each of the 91 candidates on the training side, kept as a table."""
     return stored_or_new_run(spark, base_dir, parallelism)["cv"]
 
@@ -182,16 +184,19 @@ def _predict(feature_model: PipelineModel, model, test: DataFrame) -> DataFrame:
 
 
 def _input_fingerprint(spark: SparkSession, base_dir: str) -> str:
-    """Identity of a training run: the input file's path, size and modification time,
-    the search space and the seeds. A changed input or grid gives a new run."""
+    """Identity of a training run: the input file's path, size and modification time, every
+    setting of the feature steps and the learners, the search space, the split and the
+    folds. A change in any of them gives a new run."""
     path = table_path(base_dir, "rated_posts")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hpath)
     stamp = max(int(st.getModificationTime()) for st in fs.listStatus(hpath))
-    key = json.dumps([str(fs.makeQualified(hpath).toString()), int(summary.getLength()), stamp,
-                      sel.GRID_SPEC, sel.FOREST_SEED, fx.NUM_FEATURES, fx.SPLIT_SEED, fx.NUM_FOLDS])
+    steps = [*fx.feature_pipeline().getStages(), *(sel.estimator(family) for family, _ in sel.GRID_SPEC)]
+    settings = [sorted((p.name, str(v)) for p, v in step.extractParamMap().items()) for step in steps]
+    key = json.dumps([str(fs.makeQualified(hpath).toString()), int(summary.getLength()), stamp, settings,
+                      sel.GRID_SPEC, fx.TRAIN_SHARE, fx.SPLIT_SEED, fx.NUM_FOLDS])
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -217,13 +222,14 @@ def _complete_attempt(spark: SparkSession, runs_dir: str) -> str | None:
     return None
 
 
-def train_and_predict(spark: SparkSession, base_dir: str, parallelism: int = 4,
+def train_and_predict(spark: SparkSession, base_dir: str, parallelism: int = 8,
                       out_dir: str | None = None, candidates: list | None = None) -> dict:
     """Run the whole training job and store its outputs; returns tables, models and numbers.
 
     Outputs go to ``out_dir`` (by default a new attempt folder under the run
-    folder named by the input's fingerprint), and a marker is written last, so a
-    complete run can be reused by the reports downstream of it.
+    folder named by the input's fingerprint): the results of the search, the predictions,
+    the feature model, the best model and one report row (stages, best parameters,
+    accuracies). A marker is written last, so a complete run can be reused.
     """
     out_dir = out_dir or os.path.join(_runs_dir(spark, base_dir), f"attempt-{uuid.uuid4().hex[:12]}")
     feature_model, train, test = _train_test(spark, base_dir)
@@ -237,14 +243,19 @@ def train_and_predict(spark: SparkSession, base_dir: str, parallelism: int = 4,
     feature_model.write().save(os.path.join(out_dir, "feature_model"))
     best.write().save(os.path.join(out_dir, "best_model"))
     n_train, n_test = train.count(), test.count()
+    run = {"out_dir": out_dir, "feature_model": feature_model, "best_model": best, "winner": win,
+           "cv": cv, "n_train": n_train, "n_test": n_test, "predictions": predictions}
+    stages = [type(step).__name__ for step in (*feature_model.stages, best)]
+    report = (_summary(spark, run).withColumn("run_at", F.lit(datetime.now(timezone.utc).isoformat()))
+              .withColumn("stages", F.lit(json.dumps(stages))))
+    report.coalesce(1).write.mode("append").json(os.path.join(out_dir, "reports"))
     spark.createDataFrame([(win.candidate_id, n_train, n_test)],
                           "candidate_id int, n_train bigint, n_test bigint") \
         .coalesce(1).write.json(os.path.join(out_dir, RUN_MARKER))
-    return {"out_dir": out_dir, "feature_model": feature_model, "best_model": best, "winner": win,
-            "cv": cv, "n_train": n_train, "n_test": n_test, "predictions": predictions}
+    return run
 
 
-def stored_or_new_run(spark: SparkSession, base_dir: str, parallelism: int = 4) -> dict:
+def stored_or_new_run(spark: SparkSession, base_dir: str, parallelism: int = 8) -> dict:
     """The complete stored run for this input, or a new run when there is none."""
     out_dir = _complete_attempt(spark, _runs_dir(spark, base_dir))
     if out_dir is None:
@@ -273,33 +284,53 @@ def export_predictions(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-MODEL_CLASSES = {"random_forest": "RandomForestClassificationModel",
-                 "naive_bayes": "NaiveBayesModel",
-                 "logistic_regression": "LogisticRegressionModel"}
-
+MODEL_CLASSES = {"random_forest": RandomForestClassificationModel,
+                 "naive_bayes": NaiveBayesModel,
+                 "logistic_regression": LogisticRegressionModel}
 
-def train_sentiment_classifier(spark: SparkSession, base_dir: str, parallelism: int = 4,
-                               out_dir: str | None = None) -> DataFrame:
-    """Featurize, search 91 candidates by 5-fold accuracy, refit the winner, report test accuracy.
 
-    The feature model and the best model are saved with the run, and one report
-    row (stages, best parameters, accuracies) is appended to the run's reports.
-    With no ``out_dir``, a complete stored run for the same input, grid and
-    seeds is reused (training is deterministic, so it would be identical).
-    """
-    run = (train_and_predict(spark, base_dir, parallelism, out_dir) if out_dir
-           else stored_or_new_run(spark, base_dir, parallelism))
+def _summary(spark: SparkSession, run: dict) -> DataFrame:
+    """One row with the winner, its accuracies and the numbers of rows."""
     win = run["winner"]
     cv_acc = run["cv"].where(F.col("candidate_id") == win.candidate_id).collect()[0].mean_accuracy
     acc = sel.weighted_metrics(run["predictions"]).collect()[0].accuracy
-    summary = spark.createDataFrame(
+    return spark.createDataFrame(
         [(win.candidate_id, win.family, win.params_json(), float(cv_acc), float(acc or 0.0),
           int(run["n_train"]), int(run["n_test"]))],
         "best_candidate_id int, best_family string, best_params string, cv_accuracy double, "
         "test_accuracy double, n_train bigint, n_test bigint")
-    feature_model = run.get("feature_model") or PipelineModel.load(os.path.join(run["out_dir"], "feature_model"))
-    stages = [s.__class__.__name__ for s in feature_model.stages] + [MODEL_CLASSES[win.family]]
-    report = (summary.withColumn("run_at", F.lit(datetime.now(timezone.utc).isoformat()))
-              .withColumn("stages", F.lit(json.dumps(stages))))
-    report.coalesce(1).write.mode("append").json(os.path.join(run["out_dir"], "reports"))
-    return summary
+
+
+def train_sentiment_classifier(spark: SparkSession, base_dir: str, parallelism: int = 8,
+                               out_dir: str | None = None) -> DataFrame:
+    """Featurize, search 91 candidates by 5-fold accuracy, refit the winner, report test accuracy.
+
+    With no ``out_dir``, a complete stored run for the same input and settings is reused
+    (training is deterministic, so it would be identical).
+    """
+    return _summary(spark, train_and_predict(spark, base_dir, parallelism, out_dir) if out_dir
+                    else stored_or_new_run(spark, base_dir, parallelism))
+
+
+def classify_posts_with_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Label every English post of the feed with the classifier trained on the rated posts.
+
+    The stored feature steps and model are loaded and applied; nothing is fitted on the feed.
+    Each delivery is classified where it is read, so only ids, times and predictions are
+    shuffled to find a post's first arrival, not its text.
+    """
+    out_dir = stored_or_new_run(spark, base_dir)["out_dir"]
+    return apply_stored_model(spark, read_table(spark, base_dir, "statuses"), out_dir)
+
+
+def apply_stored_model(spark: SparkSession, statuses: DataFrame, run_dir: str, lang: str = "en") -> DataFrame:
+    """(status_id, prediction, predicted_sentiment) of each post in ``lang`` with a text, by the model in ``run_dir``."""
+    features = PipelineModel.load(os.path.join(run_dir, "feature_model"))
+    winner = _winner(spark.read.schema(sel.CV_SCHEMA).parquet(os.path.join(run_dir, "cv_results")))
+    model = MODEL_CLASSES[winner.family].load(os.path.join(run_dir, "best_model"))
+    # The last feature step numbers the labels of rated posts.
+    steps = PipelineModel(features.stages[:-1])
+    texts = statuses.select("status_id", "received_at", "lang", "text").where((F.col("lang") == lang) & F.col("text").isNotNull())
+    predicted = model.transform(steps.transform(texts).withColumnRenamed("features_vec", "features"))
+    first = first_arrivals(predicted.select("status_id", "received_at", "prediction"), ["prediction"])
+    return IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=fx.label_values(features)).transform(first)
