@@ -6,6 +6,8 @@ functions), so no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,29 @@ def sentences(text: Column) -> Column:
     return F.coalesce(extract_all(text, SENTENCE_PATTERN), F.array().cast("array<string>"))
 
 
+# Words whose dot belongs to them: titles, and the short forms of "saint" and "versus".
+ABBREVIATIONS = ("mr", "mrs", "ms", "dr", "prof", "st", "vs")
+# Stands for a protected dot while sentences are cut; a private-use character that texts don't hold.
+_DOT = "\uf8ff"
+
+
+def sentences_with_abbreviations(text: Column, abbreviations: tuple[str, ...] = ABBREVIATIONS) -> Column:
+    """The ordered sentences of ``text``, where dots in decimals and after abbreviations end none.
+
+    Such a dot stands between two digits, or behind a whole word of the list in any case. It
+    is masked, the text is cut as usual, and the dots are put back. Should a text hold the
+    masking character itself, that character is kept too.
+    """
+    inside = r"(?<=[0-9])\.(?=[0-9])"
+    if abbreviations:
+        either = lambda c: f"[{c}{c.upper()}]" if c.isalpha() and len(c.upper()) == 1 else re.escape(c)
+        listed = "|".join("".join(map(either, a.lower())) for a in abbreviations)
+        inside += rf"|(?<=(?<![\p{{L}}\p{{N}}'])(?:{listed}))\."
+    doubled = F.replace(text, F.lit(_DOT), F.lit(_DOT + "x"))
+    cut = sentences(F.regexp_replace(doubled, F.lit(inside), F.lit(_DOT + "d")))
+    return F.transform(cut, lambda s: F.replace(F.replace(s, F.lit(_DOT + "d"), F.lit(".")), F.lit(_DOT + "x"), F.lit(_DOT)))
+
+
 def scoring_tokens(text: Column) -> Column:
     """Lower-cased words and clause marks of ``text``."""
     return F.coalesce(extract_all(F.lower(text), SCORING_TOKEN_PATTERN),

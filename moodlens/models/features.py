@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from moodlens.functions.text import FEATURE_TOKEN_PATTERN
 
 NUM_FEATURES = 50
+MIN_TOKEN_LENGTH = 3
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.9
 NUM_FOLDS = 5
@@ -38,7 +39,7 @@ def feature_pipeline(num_features: int = NUM_FEATURES, handle_invalid: str = "er
     ``handle_invalid`` is passed to the label indexer ('error', 'skip' or 'keep').
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=FEATURE_TOKEN_PATTERN,
-                               gaps=False, minTokenLength=3, toLowercase=True)
+                               gaps=False, minTokenLength=MIN_TOKEN_LENGTH, toLowercase=True)
     remover = StopWordsRemover(inputCol="words", outputCol="clean_words")
     buckets = SQLTransformer(statement=bucket_sql(num_features))
     assembler = VectorAssembler(inputCols=[f"f_{j}" for j in range(num_features)],

@@ -9,10 +9,14 @@ side is broadcast only after a bounded size check.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlens.functions.arrays import let
 from moodlens.functions.text import WORD_PATTERN, words
 from moodlens.operators.ranking import top_n_per_group
 
@@ -60,26 +64,54 @@ def matches_term(text: Column, term: str) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def load_term_word_lists(terms: DataFrame) -> list[list[str]]:
-    """Each tracked term's distinct words (terms without words are left out).
+def load_terms(terms: DataFrame) -> list[tuple[int, tuple[str, ...]]]:
+    """Each tracked term's id and distinct words (terms without words are left out).
 
     The terms are a fixed list that people type in.
+    """
+    rows = term_words(terms).groupBy("term_id").agg(F.sort_array(F.collect_set("word")).alias("ws")).collect()
+    return sorted((r.term_id, tuple(r.ws)) for r in rows)
+
+
+def load_term_word_lists(terms: DataFrame) -> list[tuple[str, ...]]:
+    """The distinct word lists of the tracked terms.
+
     Used where a per-row expression is needed instead of a join, as on streams.
     """
-    rows = (term_words(terms).groupBy("term_id").agg(F.sort_array(F.collect_set("word")).alias("ws"))
-            .collect())
-    return sorted({tuple(r.ws) for r in rows})
+    return sorted({words for _, words in load_terms(terms)})
 
 
-def matches_any_term(text: Column, term_lists: list) -> Column:
-    """True when the text contains every word of at least one of the term word lists."""
+def matching_lists(text: Column, term_lists: list[tuple[str, ...]]) -> Column:
+    """array<int>: the places in ``term_lists`` of the lists whose words all stand in ``text``.
+
+    An inverted index holds each list under its rarest word: the one that fewest lists have,
+    of several the longest. A post looks up each of its distinct words by a hash and compares
+    only the lists it finds there, so unrelated terms cost nothing, however many there are.
+    """
     if not term_lists:
-        return F.lit(False)
-    lists = F.lit([list(t) for t in term_lists]).cast("array<array<string>>")
-    post_words = F.array_distinct(words(text))
-    hit = F.transform(F.array(post_words), lambda pw: F.exists(
-        lists, lambda t: F.forall(t, lambda w: F.array_contains(pw, w))))[0]
-    return F.coalesce(hit, F.lit(False))
+        return F.array().cast("array<int>")
+    sharing = Counter(w for words in term_lists for w in set(words))
+    keyed = [sorted(words, key=lambda w: (sharing[w], -len(w), w)) for words in term_lists]
+    size = 2 * len(keyed)
+    slots: list[list[int]] = [[0] for _ in range(size)]  # places count from 1 here, and 0 fills
+    for place, words_ in enumerate(keyed, 1):
+        slots[zlib.crc32(words_[0].encode()) % size].append(place)
+    lists, index = F.lit(keyed), F.lit(slots)
+
+    def found(post_words: Column) -> Column:
+        def under(word: Column) -> Column:
+            slot = (F.crc32(word.cast("binary")) % size).cast("int")
+            return F.filter(F.element_at(index, slot + 1), lambda place: F.when(place == 0, False).otherwise(
+                (F.element_at(lists, F.greatest(place, F.lit(1)))[0] == word)
+                & F.forall(F.element_at(lists, F.greatest(place, F.lit(1))), lambda w: F.array_contains(post_words, w))))
+        return F.transform(F.flatten(F.transform(post_words, under)), lambda place: place - 1)
+
+    return let(F.array_distinct(words(text)), found)
+
+
+def matches_any_term(text: Column, term_lists: list[tuple[str, ...]]) -> Column:
+    """True when the text contains every word of at least one of the term word lists."""
+    return F.size(matching_lists(text, term_lists)) > 0 if term_lists else F.lit(False)
 
 
 def recency_order() -> list[Column]:

@@ -9,13 +9,16 @@ landing in one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.arrays import let
 from moodlens.functions.scoring import Lexicon, class_label, score_text, sentiment_class
 from moodlens.functions.terms import highlight, sentiment_terms
-from moodlens.functions.text import words
+from moodlens.functions.text import sentences, words
+from moodlens.models.sentence_models import SentenceModel
 from moodlens.operators.sentences import SENTENCE_ARRAY, sentence_array
 
 EXACT_SUM = "decimal(28,9)"
@@ -102,21 +105,43 @@ def post_sentiment_terms(posts_with_sentences: DataFrame, lex: Lexicon) -> DataF
             .select("status_id", "t.negative", "t.positive", "t.neutral"))
 
 
+def longest_sentence(posts: DataFrame, keep: list[str], text_col: str = "text",
+                     split: Callable[[Column], Column] = sentences) -> DataFrame:
+    """(status_id, keep..., best) with each post's longest sentence: struct<length, neg_id, sentence_id, sentence>.
+
+    Length counts code points and the earliest sentence wins a tie; ``best`` is null for a
+    post without a sentence.
+    """
+    best = F.array_max(F.transform(sentence_array(F.col(text_col), split), lambda s: F.struct(
+        s["length"].alias("length"), (-s["sentence_id"]).alias("neg_id"),
+        s["sentence_id"].alias("sentence_id"), s["sentence"].alias("sentence"))))
+    return posts.select("status_id", *keep, best.alias("best"))
+
+
+def label_by_longest_sentence(posts: DataFrame, model: SentenceModel, keep: list[str] | None = None,
+                              without_sentence: str = "Negative") -> DataFrame:
+    """(status_id, keep..., label) per post: what ``model`` says of its longest sentence.
+
+    Any sentence model will do. It sees one sentence per post and no other text, and posts
+    without a sentence never reach it. A projection, so it runs unchanged on a stream.
+    """
+    keep = [c for c in (keep or []) if c != "status_id"]
+    sentence = F.col("best.sentence")
+    return longest_sentence(posts, keep).select(
+        "status_id", *keep, F.when(sentence.isNull(), without_sentence).otherwise(model(sentence)).alias("label"))
+
+
 def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text",
-                           keep: list[str] | None = None, empty_class: int = 0) -> DataFrame:
+                           keep: list[str] | None = None, empty_class: int = 0,
+                           split: Callable[[Column], Column] = sentences) -> DataFrame:
     """(status_id, keep..., longest_sentence_id, sentiment_class, label) per post.
 
-    The post takes the class of its longest sentence; length counts code points
-    and the earliest sentence wins a tie. Only the winning sentence is scored.
-    No sentence (null, empty or blank text) gives ``empty_class`` (0, Negative,
-    by default; 2 reads such posts as Neutral). A pure projection, so it runs
-    unchanged on a stream.
+    The post takes the lexicon class of its longest sentence; only that one is scored. No
+    sentence (null, empty or blank text) gives ``empty_class`` (0, Negative, by default; 2
+    reads such posts as Neutral). A pure projection, so it runs unchanged on a stream.
     """
     keep = [c for c in (keep or []) if c != "status_id"]
-    best = F.array_max(F.transform(sentence_array(F.col(text_col)), lambda s: F.struct(
-        s["length"].alias("length"), (-s["sentence_id"]).alias("neg_id"),
-        s["sentence_id"].alias("sentence_id"), s["sentence"].alias("sentence"))))
-    picked = posts.select("status_id", *keep, best.alias("best"))
+    picked = longest_sentence(posts, keep, text_col, split)
     cls = F.coalesce(sentiment_class(score_text(F.col("best.sentence"), lex)["score"]), F.lit(0))
     return picked.select(
         "status_id", *keep,

@@ -9,6 +9,8 @@ already partitioned by ``status_id`` after the first-arrival dedupe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from moodlens.functions.text import sentences
 SENTENCE_ARRAY = "sentence_rows"
 
 
-def sentence_array(text: Column) -> Column:
-    """array<struct<sentence_id int, sentence string, length int>> of a text."""
-    return F.transform(sentences(text), lambda s, i: F.struct(
+def sentence_array(text: Column, split: Callable[[Column], Column] = sentences) -> Column:
+    """array<struct<sentence_id int, sentence string, length int>> of a text, cut by ``split``."""
+    return F.transform(split(text), lambda s, i: F.struct(
         (i + 1).cast("int").alias("sentence_id"),
         s.alias("sentence"),
         F.length(s).cast("int").alias("length")))

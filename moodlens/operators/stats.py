@@ -13,7 +13,6 @@ count. The order statistics a quantile needs are then picked with a filter.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,116 +112,100 @@ def moments(vc: DataFrame, value: str, by: list[str] | None = None) -> DataFrame
          .otherwise(F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("sd"))
 
 
-@dataclass(frozen=True)
-class Bandwidth:
-    n: int
-    minimum: float
-    maximum: float
-    h: float
+def density_inputs(spark: SparkSession, vc: DataFrame, value: str = "score", by: list[str] | None = None) -> DataFrame:
+    """(by..., n, minimum, maximum, h) of each group with two values or more; without ``by`` one row at most.
 
+    The bandwidth h is 0.9 min(sd, IQR / 1.34) n^(-1/5). Where that minimum is 0, the
+    deviation, the smallest value's size or 1 takes its place.
+    """
+    by = by or []
+    keys = by or ["n"]
+    quartiles = exact_quantiles(spark, vc, value, {"q1": 0.25, "q3": 0.75}, by).select(*keys, "q1", "q3")
+    spread = F.least("sd", (F.col("q3") - F.col("q1")) / 1.34)
+    first = F.abs(F.col("min").cast("double"))
+    width = F.when(spread > 0, spread).when(F.col("sd") > 0, F.col("sd")).when(first > 0, first).otherwise(1.0)
+    return moments(vc, value, by).where("n >= 2").join(quartiles, keys).select(
+        *by, "n", F.col("min").cast("double").alias("minimum"), F.col("max").cast("double").alias("maximum"),
+        (0.9 * width * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
 
-def silverman_bandwidth(n: int, sd: float, iqr: float, first_value: float) -> float:
-    """0.9 * min(sd, IQR/1.34) * n^(-1/5), falling back to sd, |first value|, then 1."""
-    lo = min(sd, iqr / 1.34)
-    if not lo:
-        lo = sd or abs(first_value) or 1.0
-    return 0.9 * lo * n ** (-0.2)
 
+def _with_inputs(vc: DataFrame, inputs: DataFrame, by: list[str] | None) -> DataFrame:
+    """The rows of ``vc`` with their group's inputs. Without groups those are one row, which any task can hold."""
+    return vc.join(inputs, by) if by else vc.join(F.broadcast(inputs), F.lit(True))
 
-def density_inputs(spark: SparkSession, vc: DataFrame, value: str = "score") -> Bandwidth | None:
-    """Count, range and bandwidth of the values, or None when there are fewer than two."""
-    m = moments(vc, value).first()
-    if m is None or m.n < 2:
-        return None
-    q = exact_quantiles(spark, vc, value, {"q1": 0.25, "q3": 0.75}).collect()[0]
-    h = silverman_bandwidth(int(m.n), float(m.sd or 0.0), float(q.q3 - q.q1), float(m.min))
-    return Bandwidth(int(m.n), float(m.min), float(m.max), h)
 
+def kernel_density(weighted: DataFrame, cut: float, by: list[str] | None = None) -> DataFrame:
+    """(by..., grid_id, x, y): Gaussian kernel density per group, on 512 even points from min - cut h to max + cut h.
 
-def grid_column(start: float, stop: float) -> Column:
-    """array<struct<grid_id, x>> of 512 evenly spaced points from start to stop."""
-    step = (stop - start) / (GRID_POINTS - 1)
-    return F.transform(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1)), lambda j: F.struct(
-        j.alias("grid_id"), (F.lit(start) + j * F.lit(step)).alias("x")))
+    ``weighted`` has values v with weights w and their group's inputs. Each value adds its
+    kernel to every grid point; the sum per grid point is a grouped aggregate with only 512
+    keys a group, so map-side partial sums keep the shuffle to 512 rows per group and task.
+    """
+    by = by or []
+    start = F.col("minimum") - cut * F.col("h")
+    step = ((F.col("maximum") + cut * F.col("h")) - start) / (GRID_POINTS - 1)
+    points = weighted.select(*by, "v", "w", "n", "h", start.alias("start"), step.alias("step"),
+                             F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))).alias("grid_id"))
+    z = (F.col("start") + F.col("grid_id") * F.col("step") - F.col("v")) / F.col("h")
+    sums = points.groupBy(*by, "grid_id", "n", "h", "start", "step").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
+    return sums.select(*by, F.col("grid_id").cast("int").alias("grid_id"), (F.col("start") + F.col("grid_id") * F.col("step")).alias("x"),
+                       (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2.0 * math.pi))).alias("y"))
 
 
-def kernel_density(vc: DataFrame, bw: Bandwidth, start: float, stop: float,
-                   value: str = "score", weight: str = "c") -> DataFrame:
-    """(grid_id, x, y): Gaussian kernel density of weighted values on a 512-point grid.
+def _values(value: str) -> list[Column]:
+    return [F.col(value).cast("double").alias("v"), F.col("c").cast("double").alias("w")]
 
-    Each (value, weight) row adds its kernel to every grid point; the sum per
-    grid point is a grouped aggregate with only 512 keys, so map-side partial
-    sums keep the shuffle to 512 rows per task.
-    """
-    inv = 1.0 / (bw.n * bw.h * math.sqrt(2.0 * math.pi))
-    pts = vc.select(F.col(value).cast("double").alias("v"), F.col(weight).cast("double").alias("w"),
-                    F.explode(grid_column(start, stop)).alias("g"))
-    z = (F.col("g.x") - F.col("v")) / F.lit(bw.h)
-    contrib = pts.select(F.col("g.grid_id").alias("grid_id"), F.col("g.x").alias("x"),
-                         (F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
-    return (contrib.groupBy("grid_id", "x").agg((F.sum("k") * F.lit(inv)).alias("y"))
-            .select(F.col("grid_id").cast("int"), "x", "y"))
-
-
-def score_density_from_counts(spark: SparkSession, vc: DataFrame, cut: float = 3.0,
-                              value: str = "score") -> DataFrame:
-    """Exact kernel density; the grid runs from min - cut*h to max + cut*h. Empty for n < 2."""
-    bw = density_inputs(spark, vc, value)
-    if bw is None:
-        return _empty_curve(spark)
-    return kernel_density(vc, bw, bw.minimum - cut * bw.h, bw.maximum + cut * bw.h, value)
-
-
-def binned_density_from_counts(spark: SparkSession, vc: DataFrame, cut: float = 3.0,
-                               value: str = "score", min_bins: int = 4096) -> DataFrame:
+
+def score_density_from_counts(spark: SparkSession, vc: DataFrame, cut: float = 3.0, value: str = "score",
+                              by: list[str] | None = None) -> DataFrame:
+    """Exact kernel density; each group's grid runs from min - cut*h to max + cut*h. No rows for n < 2."""
+    rows = _with_inputs(vc, density_inputs(spark, vc, value, by), by)
+    return kernel_density(rows.select("*", *_values(value)), cut, by)
+
+
+def binned_density_from_counts(spark: SparkSession, vc: DataFrame, cut: float = 3.0, value: str = "score",
+                               min_bins: int = 4096, by: list[str] | None = None) -> DataFrame:
     """Kernel density on linearly binned counts: cost independent of the number of values.
 
     Bins are at most a tenth of the bandwidth wide, so the binning error stays far
     below a percent of the curve's peak.
     """
-    bw = density_inputs(spark, vc, value)
-    if bw is None:
-        return _empty_curve(spark)
-    span = bw.maximum - bw.minimum
-    bins = max(min_bins, int(math.ceil(span / (bw.h / 10.0))) + 1) if span > 0 else 1
-    delta = span / (bins - 1) if bins > 1 else 1.0
-    pos = (F.col(value).cast("double") - F.lit(bw.minimum)) / F.lit(delta)
-    k = F.least(F.floor(pos), F.lit(max(bins - 2, 0))).cast("bigint")
-    t = pos - k
-    split = vc.select(F.explode(F.array(
-        F.struct(k.alias("b"), (F.col("c") * (F.lit(1.0) - t)).alias("w")),
-        F.struct((k + 1).alias("b"), (F.col("c") * t).alias("w")))).alias("p")).select("p.*")
-    binned = (split.groupBy("b").agg(F.sum("w").alias("w"))
-              .select((F.lit(bw.minimum) + F.col("b") * F.lit(delta)).alias("v"), "w"))
-    return kernel_density(binned, bw, bw.minimum - cut * bw.h, bw.maximum + cut * bw.h, "v", "w")
-
-
-def average_density_from_counts(spark: SparkSession, vc: DataFrame, value: str = "score") -> DataFrame:
-    """Density whose grid spans exactly [min, max]. Empty for n < 2."""
-    bw = density_inputs(spark, vc, value)
-    if bw is None:
-        return _empty_curve(spark)
-    return kernel_density(vc, bw, bw.minimum, bw.maximum, value)
-
-
-def _empty_curve(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "grid_id int, x double, y double")
+    rows = _with_inputs(vc, density_inputs(spark, vc, value, by), by)
+    inputs = [*(by or []), "n", "minimum", "maximum", "h"]
+    span = F.col("maximum") - F.col("minimum")
+    bins = F.when(span > 0, F.greatest(F.lit(min_bins), F.ceil(span / (F.col("h") / 10.0)) + 1)).otherwise(1)
+    placed = (rows.withColumn("bins", bins)
+              .withColumn("delta", F.when(F.col("bins") > 1, span / (F.col("bins") - 1)).otherwise(1.0))
+              .withColumn("pos", (F.col(value).cast("double") - F.col("minimum")) / F.col("delta"))
+              .withColumn("k", F.least(F.floor("pos"), F.greatest(F.col("bins") - 2, F.lit(0))).cast("bigint"))
+              .withColumn("t", F.col("pos") - F.col("k")))
+    split = placed.select(*inputs, "delta", F.explode(F.array(
+        F.struct(F.col("k").alias("b"), (F.col("c") * (1.0 - F.col("t"))).alias("w")),
+        F.struct((F.col("k") + 1).alias("b"), (F.col("c") * F.col("t")).alias("w")))).alias("p"))
+    binned = split.groupBy(*inputs, "delta", F.col("p.b").alias("b")).agg(F.sum("p.w").alias("w"))
+    return kernel_density(binned.withColumn("v", F.col("minimum") + F.col("b") * F.col("delta")), cut, by)
+
+
+def average_density_from_counts(spark: SparkSession, vc: DataFrame, value: str = "score",
+                                by: list[str] | None = None) -> DataFrame:
+    """Density whose grid spans exactly [min, max] of each group. No rows for n < 2."""
+    return score_density_from_counts(spark, vc, 0.0, value, by)
 
 
 def density_regions(curve: DataFrame) -> DataFrame:
-    """Adds x_positive (x on [0, 1], else 0) and x_negative (x on [-1, 0], else 0)."""
+    """Adds x_positive (x on [0, 1], else 0) and x_negative (x on [-1, 0], else 0); other columns stay."""
     x = F.col("x")
-    return curve.select("grid_id", "x", "y",
+    return curve.select("*",
                         F.when(x.between(0, 1), x).otherwise(F.lit(0.0)).alias("x_positive"),
                         F.when(x.between(-1, 0), x).otherwise(F.lit(0.0)).alias("x_negative"))
 
 
-def summary_from_counts(spark: SparkSession, vc: DataFrame, value: str = "score") -> DataFrame:
-    """One row: min, q1, median, mean, q3, max (type 7 quantiles), all null without values."""
-    m = moments(vc, value).select("n", "min", "max", "mean")
-    q = exact_quantiles(spark, vc, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return spark.range(1).join(m.join(q, "n"), F.lit(True), "left").select(F.col("min").cast("double"), "q1", "median", "mean", "q3",
-                                 F.col("max").cast("double"))
+def summary_from_counts(spark: SparkSession, vc: DataFrame, value: str = "score", by: list[str] | None = None) -> DataFrame:
+    """(by..., min, q1, median, mean, q3, max) with type 7 quantiles. Without ``by`` one row, all null without values."""
+    m = moments(vc, value, by).select(*(by or []), "n", "min", "max", "mean")
+    q = exact_quantiles(spark, vc, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
+    both = m.join(q.drop("n"), by) if by else spark.range(1).join(m.join(q, "n"), F.lit(True), "left")
+    return both.select(*(by or []), F.col("min").cast("double"), "q1", "median", "mean", "q3", F.col("max").cast("double"))
 
 
 def box_stats(spark: SparkSession, vc: DataFrame, value: str, by: list[str]) -> DataFrame:

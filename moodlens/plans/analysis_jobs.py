@@ -26,7 +26,10 @@ from moodlens.operators.shares import filter_score_range, polarity_counts as cou
 from moodlens.plans import common
 from moodlens.plans.post_jobs import POST_AVERAGE_SENTIMENT_SQL, POST_LABELS_SQL
 from moodlens.plans.sentence_sql import FIRST_ARRIVALS_CTE, SCORED_ANALYSIS, WORD_REGEX, scoring_ctes, with_ctes
+from moodlens.plans.search_jobs import _MATCHES_CTE
 from moodlens.session import new_output_dir
+from moodlens.sources.statuses import first_arrivals
+from moodlens.sources.tables import read_table
 
 SENTENCE_COLUMNS = ["status_id", "sentence_id", "element_id", "sentence", "word_count", "score", "polarity"]
 
@@ -131,6 +134,56 @@ SELECT grid_id, x, y, CASE WHEN x BETWEEN 0 AND 1 THEN x ELSE 0.0 END AS x_posit
 FROM ({SCORE_DENSITY_SQL})"""
 
 
+def term_score_distributions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The density curve of in-range sentence scores for every tracked term, to compare the terms.
+
+    Each term has its own bandwidth and grid. Posts are matched and scored where they are
+    read, so only ids and scores are shuffled, and posts that match no term are never scored.
+    Terms with the same words share one curve. The six-number summary and the curve of
+    average scores per term, over all scores, are written beside the result under ``out_dir``.
+    """
+    terms = kw.load_terms(read_table(spark, base_dir, "tracked_terms"))
+    lists = sorted({words for _, words in terms})
+    of_list = spark.createDataFrame([(i, lists.index(words)) for i, words in terms], "term_id bigint, list int")
+    wanted = (F.col("lang") == "en") & ~F.coalesce(F.col("is_repost"), F.lit(False))
+    found = (read_table(spark, base_dir, "statuses").select("status_id", "received_at", F.when(wanted, F.col("text")).alias("text"))
+             .withColumn("lists", kw.matching_lists(F.col("text"), lists)))
+    cut = found.withColumn("text", F.when(F.size("lists") > 0, truncate_at_links(F.col("text"))))
+    scored = with_scored_sentences(cut, common.lexicon(spark, base_dir)).select(
+        "status_id", "received_at", "lists", F.col("sentence_rows.score").alias("scores"))
+    scores = (first_arrivals(scored, ["lists", "scores"]).select("scores", F.explode("lists").alias("list"))
+              .select("list", F.explode("scores").alias("score")))
+    counts = stats.value_counts(scores, "score", ["list"]).checkpoint(eager=True)
+    out_dir = out_dir or new_output_dir(spark, "term_distributions")
+    tables = {"summary": stats.summary_from_counts(spark, counts, by=["list"]),
+              "average_density": stats.average_density_from_counts(spark, counts, by=["list"]),
+              "density": stats.density_regions(stats.score_density_from_counts(spark, filter_score_range(counts), by=["list"]))}
+    for name, table in tables.items():
+        of_list.join(table, "list").drop("list").write.parquet(os.path.join(out_dir, name))
+    return spark.read.parquet(os.path.join(out_dir, "density"))
+
+
+TERM_SCORE_DISTRIBUTIONS_SQL = SCORED_ANALYSIS + f""",
+{_MATCHES_CTE},
+vals AS (SELECT m.term_id, s.score AS v FROM matches m JOIN series s USING (status_id) WHERE s.score BETWEEN -1 AND 1),
+st AS (SELECT term_id, count(*) AS n, min(v) AS mn, max(v) AS mx, stddev_samp(v) AS sd,
+              quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM vals GROUP BY term_id),
+bw AS (
+  SELECT term_id, n, mn, mx, 0.9 * (CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34)
+                                        WHEN sd > 0 THEN sd WHEN abs(mn) > 0 THEN abs(mn) ELSE 1 END)
+                            * pow(n, -0.2) AS h
+  FROM st WHERE n >= 2
+),
+grid AS (
+  SELECT term_id, CAST(j AS INTEGER) AS grid_id, (mn - 3 * h) + j * ((mx + 3 * h) - (mn - 3 * h)) / 511 AS x, h, n
+  FROM bw, range(512) t(j)
+)
+SELECT term_id, grid_id, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS y,
+  CASE WHEN x BETWEEN 0 AND 1 THEN x ELSE 0.0 END AS x_positive,
+  CASE WHEN x BETWEEN -1 AND 0 THEN x ELSE 0.0 END AS x_negative
+FROM grid JOIN vals USING (term_id) GROUP BY term_id, grid_id, x, h, n"""
+
+
 def polarity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-range analysis sentences per polarity."""
     return count_polarity(filter_score_range(analysis_sentences(spark, base_dir)))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.terms import listed_word_count, load_term_list
-from moodlens.functions.text import words
+from moodlens.functions.text import ABBREVIATIONS, sentences, sentences_with_abbreviations, words
 from moodlens.operators import posts as post_ops
 from moodlens.functions.scoring import load_lexicon
 from moodlens.operators.sentences import explode_sentences, with_scored_sentences
 from moodlens.plans import common
-from moodlens.plans.sentence_sql import (FIRST_ARRIVALS_CTE, SCORED_ALL, WORD_REGEX,
+from moodlens.plans.sentence_sql import (FIRST_ARRIVALS_CTE, SCORED_ALL, SENTENCE_REGEX, WORD_REGEX,
                                          score_ctes, sentence_ctes, with_ctes)
+from moodlens.sources.statuses import first_arrivals
 from moodlens.sources.tables import read_table
 
 
@@ -118,6 +119,48 @@ SELECT e.status_id, cls.sentence_id AS longest_sentence_id, CAST(coalesce(cls.c,
 FROM en e LEFT JOIN cls USING (status_id)"""
 
 
+def sentence_split_changes(spark: SparkSession, base_dir: str,
+                           abbreviations: tuple[str, ...] = ABBREVIATIONS) -> DataFrame:
+    """English posts that get other sentences, and perhaps another label, once dots in decimals
+    and after ``abbreviations`` end no sentence: the numbers of sentences and the labels, before and after.
+
+    Posts are split and labelled where they are read, so no text is shuffled.
+    """
+    lex = common.lexicon(spark, base_dir)
+    split = lambda text: sentences_with_abbreviations(text, abbreviations)
+    rows = read_table(spark, base_dir, "statuses").select(
+        "status_id", "received_at", F.when(F.col("lang") == "en", F.col("text")).alias("text"))
+    both = rows.withColumn("before", sentences(F.col("text"))).withColumn("after", split(F.col("text")))
+    changed = F.col("before") != F.col("after")
+    counted = both.select("status_id", "received_at", F.size("before").alias("sentences_before"), F.size("after").alias("sentences_after"),
+                          changed.alias("changed"), F.when(changed, F.col("text")).alias("text"))
+    keep = ["received_at", "sentences_before", "sentences_after", "changed"]
+    labelled = post_ops.longest_sentence_label(counted, lex, keep=[*keep, "text"]).withColumnRenamed("label", "label_before")
+    labelled = post_ops.longest_sentence_label(
+        labelled, lex, keep=[*keep, "label_before"], split=split)
+    first = first_arrivals(labelled.withColumnRenamed("label", "label_after"),
+                           ["sentences_before", "sentences_after", "label_before", "label_after", "changed"])
+    return first.where("changed").drop("changed")
+
+
+# The text with each protected dot replaced by a character that ends no sentence; digits twice, as matches can touch.
+_MASKED = r"""regexp_replace(regexp_replace(regexp_replace(text,
+    '([0-9])[.]([0-9])', '\1~\2', 'g'), '([0-9])[.]([0-9])', '\1~\2', 'g'),
+    '(^|[^\p{L}\p{N}''])([mM][rR]|[mM][rR][sS]|[mM][sS]|[dD][rR]|[pP][rR][oO][fF]|[sS][tT]|[vV][sS])[.]', '\1\2~', 'g')
+""".replace("~", "\uf8ff")
+
+SENTENCE_SPLIT_CHANGES_SQL = f"""
+WITH old AS ({POST_LABELS_SQL}),
+new AS ({POST_LABELS_SQL.replace("SELECT status_id, text FROM", f"SELECT status_id, {_MASKED} AS text FROM")}),
+{FIRST_ARRIVALS_CTE},
+n AS (SELECT status_id, regexp_extract_all(text, '{SENTENCE_REGEX}') AS a,
+             regexp_extract_all({_MASKED}, '{SENTENCE_REGEX}') AS b FROM first_arrivals WHERE lang = 'en')
+SELECT n.status_id, CAST(len(a) AS INTEGER) AS sentences_before, CAST(len(b) AS INTEGER) AS sentences_after,
+  old.label AS label_before, new.label AS label_after
+FROM n JOIN old USING (status_id) JOIN new USING (status_id)
+WHERE a <> list_transform(b, lambda s: replace(s, '\uf8ff', '.'))"""
+
+
 def account_average_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average sentiment per author account over all sentences of its posts."""
     return post_ops.account_average_sentiment(_scored_posts(spark, base_dir, ["user_id"]))

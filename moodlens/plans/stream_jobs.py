@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.models.features import NUM_FEATURES, feature_array, label_values
+from moodlens.models.selection import naive_bayes_table
+from moodlens.models.sentence_models import SentenceModel, naive_bayes_sentence_model
 from moodlens.plans.feed_jobs import INGEST_STATUSES_SQL, POST_TABLE_SCHEMA
 from moodlens.plans.post_jobs import POST_LABELS_SQL
 from moodlens.plans.search_jobs import _MATCHES_CTE
 from moodlens.plans.sentence_jobs import SENTENCE_SCORES_SQL
 from moodlens.plans.sentence_sql import FIRST_ARRIVALS_CTE, with_ctes
+from moodlens.plans.training_jobs import training_rows
 from moodlens.session import new_output_dir
 from moodlens.sources.tables import read_table
 from moodlens.streaming import label_feed as feed_streams
@@ -85,6 +89,20 @@ def stream_sentence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 STREAM_SENTENCE_SCORES_SQL = SENTENCE_SCORES_SQL
 
 
+def trained_sentence_model(spark: SparkSession, base_dir: str, smoothing: float = 15.0) -> SentenceModel:
+    """Naive Bayes over hashed words, learned from the rated posts; labels start with an upper-case letter."""
+    feature_model, train = training_rows(spark, base_dir)
+    table = naive_bayes_table(train.withColumn("features_arr", feature_array(F.col("features"))), smoothing, NUM_FEATURES)
+    return naive_bayes_sentence_model(table, [label.capitalize() for label in label_values(feature_model)])
+
+
+def stream_labels_by_sentence_model(spark: SparkSession, base_dir: str, model: SentenceModel | None = None) -> DataFrame:
+    """Every English post labelled as it arrives, by a trained sentence model or any other that is given."""
+    model = model or trained_sentence_model(spark, base_dir)
+    _, path = post_streams.label_all_posts(spark, base_dir, model, new_output_dir(spark, "model_labels"))
+    return spark.read.schema("status_id bigint, label string").parquet(path)
+
+
 def stream_ingest_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean post table loaded by the continuous ingest."""
     out_dir = new_output_dir(spark, "stream_ingest")

@@ -114,6 +114,12 @@ def _train_test(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, Data
     return model, train, test
 
 
+def training_rows(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The fitted feature steps and the featurized training side of the rated posts."""
+    model, feats = _featurized(spark, base_dir)
+    return model, feats.where(F.col("side") == "train")
+
+
 def naive_bayes_model(spark: SparkSession, base_dir: str, smoothing: float = 15.0) -> DataFrame:
     """Priors and likelihoods of multinomial naive Bayes on the training side."""
     _, train, _ = _train_test(spark, base_dir)
@@ -330,7 +336,8 @@ def apply_stored_model(spark: SparkSession, statuses: DataFrame, run_dir: str, l
     model = MODEL_CLASSES[winner.family].load(os.path.join(run_dir, "best_model"))
     # The last feature step numbers the labels of rated posts.
     steps = PipelineModel(features.stages[:-1])
-    texts = statuses.select("status_id", "received_at", "lang", "text").where((F.col("lang") == lang) & F.col("text").isNotNull())
+    wanted = F.coalesce(F.col("lang") == lang, F.lit(False)) & F.col("text").isNotNull()
+    texts = statuses.select("status_id", "received_at", wanted.alias("wanted"), F.when(wanted, F.col("text")).otherwise("").alias("text"))
     predicted = model.transform(steps.transform(texts).withColumnRenamed("features_vec", "features"))
-    first = first_arrivals(predicted.select("status_id", "received_at", "prediction"), ["prediction"])
+    first = first_arrivals(predicted, ["wanted", "prediction"]).where("wanted").drop("wanted")
     return IndexToString(inputCol="prediction", outputCol="predicted_sentiment", labels=fx.label_values(features)).transform(first)

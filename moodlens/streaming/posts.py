@@ -14,10 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.functions.scoring import Lexicon, load_lexicon
+from moodlens.functions.scoring import load_lexicon
 from moodlens.functions.text import truncate_at_links
+from moodlens.models.sentence_models import SentenceModel, lexicon_model
 from moodlens.operators import keywords as kw
-from moodlens.operators.posts import longest_sentence_label
+from moodlens.operators.posts import label_by_longest_sentence
 from moodlens.operators.sentences import score_sentences
 from moodlens.session import make_dir
 from moodlens.sources import statuses as feed
@@ -28,24 +29,24 @@ WINDOW = "1 hour"
 
 
 def posts_once(spark: SparkSession, source_dir: str, out_dir: str,
-               max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """The first arrival of each post with text, as a stream.
+               max_files_per_trigger: int | None = None, available_now: bool = True,
+               with_text: bool = True) -> DataFrame:
+    """The first arrival of each post, as a stream; ``with_text`` leaves out those without text.
 
     Runs the ingest into ``out_dir``/ingested (continuously unless ``available_now``) and
-    follows the table that it writes. Posts without text have neither sentences nor terms.
+    follows the table that it writes.
     """
     path = os.path.join(out_dir, "ingested")
     make_dir(spark, path)
     ingest_stream(spark, source_dir, path, max_files_per_trigger, available_now)
     loaded = spark.readStream.schema(LOADED_SCHEMA).parquet(path)
-    return loaded.where(F.col("reason").isNull())
+    return loaded.where(F.col("reason").isNull()) if with_text else loaded
 
 
-def topic_labels(posts: DataFrame, lex: Lexicon, term_lists: list) -> DataFrame:
-    """(status_id, created_at, longest_sentence_id, sentiment_class, label) of English
-    posts matching a tracked term, labelled on their raw text."""
+def topic_labels(posts: DataFrame, model: SentenceModel, term_lists: list) -> DataFrame:
+    """(status_id, created_at, label) of English posts matching a tracked term, labelled on their raw text."""
     kept = posts.where((F.col("lang") == "en") & kw.matches_any_term(F.col("text"), term_lists))
-    return longest_sentence_label(kept, lex, keep=["created_at"])
+    return label_by_longest_sentence(kept, model, keep=["created_at"])
 
 
 def label_records(labels: DataFrame) -> DataFrame:
@@ -61,26 +62,27 @@ def keyed_label_records(labels: DataFrame) -> DataFrame:
                          value.alias("value"))
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> tuple[Lexicon, list]:
-    lex = load_lexicon(read_table(spark, base_dir, "lexicon"))
-    terms = kw.load_term_word_lists(read_table(spark, base_dir, "tracked_terms"))
-    return lex, terms
+def _inputs(spark: SparkSession, base_dir: str, model: SentenceModel | None) -> tuple[SentenceModel, list]:
+    """The sentence model, by default that of the lexicon in ``base_dir``, and the tracked terms."""
+    model = model or lexicon_model(load_lexicon(read_table(spark, base_dir, "lexicon")))
+    return model, kw.load_term_word_lists(read_table(spark, base_dir, "tracked_terms"))
 
 
 def publish_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
                    keyed: bool = False, max_files_per_trigger: int | None = None,
                    available_now: bool = True, kafka_servers: str | None = None,
-                   kafka_topic: str | None = None):
+                   kafka_topic: str | None = None, model: SentenceModel | None = None):
     """Label the post stream under ``source_dir`` and publish one record per post.
 
-    ``ref_dir`` holds the lexicon and tracked terms. By default records go to a
+    ``ref_dir`` holds the tracked terms, and the lexicon that labels unless there is another
+    sentence ``model``. By default records go to a
     JSON folder under ``out_dir``; the file sink commits each batch once through
     the checkpoint, so a restart resumes without duplicates. With
     ``kafka_servers`` and ``kafka_topic`` they are published to the topic
     instead (at least once). Returns (query, records_path or topic).
     """
-    lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
+    model, terms = _inputs(spark, ref_dir, model)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
     records = keyed_label_records(labels) if keyed else label_records(labels)
     name = "keyed_labels" if keyed else "labels"
     if kafka_servers and kafka_topic:
@@ -94,13 +96,28 @@ def publish_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir:
     return run(writer, available_now), path
 
 
+def label_all_posts(spark: SparkSession, source_dir: str, model: SentenceModel, out_dir: str, lang: str = "en",
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Label every post in ``lang`` as it arrives, by what ``model`` says of its longest sentence.
+
+    Posts without a sentence are Negative. (status_id, label) rows go to a Parquet folder
+    under ``out_dir``, once per post also after a restart. Returns (query, path).
+    """
+    posts = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now, with_text=False)
+    rows = label_by_longest_sentence(posts.where(F.col("lang") == lang), model)
+    path = os.path.join(out_dir, "post_labels")
+    writer = (rows.writeStream.format("parquet").outputMode("append").option("path", path)
+              .option("checkpointLocation", checkpoint_path(out_dir, "post_labels")))
+    return run(writer, available_now), path
+
+
 LABEL_RECORD_SCHEMA = "key string, value string"
 KEYED_RECORD_SCHEMA = "key string, status_id bigint, label string, value string"
 
 
 def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
                 preview_rows: int = 20, max_files_per_trigger: int | None = None,
-                available_now: bool = True):
+                available_now: bool = True, model: SentenceModel | None = None):
     """Print a bounded preview of each batch's labels as they are produced, and keep them.
 
     Every batch's records are also stored under ``out_dir``/echo as one snapshot
@@ -108,8 +125,8 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
     batch), so the full output can be inspected later without collecting it
     anywhere. Returns (query, path).
     """
-    lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
+    model, terms = _inputs(spark, ref_dir, model)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
     path = os.path.join(out_dir, "echo")
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -122,7 +139,8 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
 
 
 def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       model: SentenceModel | None = None):
     """Hourly counts of labelled English posts by posting time, complete and final.
 
     The aggregate keeps one small state row per (hour, label), so late posts
@@ -130,8 +148,8 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
     result as a new snapshot; ``read_latest_snapshot`` gives the current one.
     Returns (query, path).
     """
-    lex, terms = _inputs(spark, ref_dir)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), lex, terms)
+    model, terms = _inputs(spark, ref_dir, model)
+    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
     counts = (labels.groupBy(F.window("created_at", WINDOW).alias("w"), "label")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "label", "n"))

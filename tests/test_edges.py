@@ -24,7 +24,7 @@ def test_density_needs_two_values(spark, values):
 
 
 def test_equal_values_take_their_size_as_spread(spark):
-    assert stats.density_inputs(spark, counts(spark, [0.1] * 3)).h == pytest.approx(0.9 * 0.1 * 3 ** -0.2)
+    assert stats.density_inputs(spark, counts(spark, [0.1] * 3)).first().h == pytest.approx(0.9 * 0.1 * 3 ** -0.2)
 
 
 def test_summary_has_one_row_without_values(spark):
