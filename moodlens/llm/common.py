@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -41,27 +42,46 @@ def row_key(docs: DataFrame) -> Column:
     return F.coalesce(docs["doc_id"].cast("long"), F.shiftright(row, 2) - F.lit(3 << 61))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with new texts; ``n_chars``, if there is one, follows."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        docs = docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return docs
+def packed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` beside each whole row of ``docs`` as the struct ``doc``, whose names can't clash with any others."""
+    return docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), *(c.alias(name) for name, c in columns.items()))
+
+
+def with_text(docs: DataFrame) -> DataFrame:
+    """``docs`` after a change of their texts: ``n_chars``, if there is one, follows."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
-    """Apply ``function`` to each Arrow batch of ``df``; it may yield any number of batches."""
+              schema: str, at_end: Callable[[], None] = lambda: None) -> DataFrame:
+    """Apply ``function`` to each Arrow batch of ``df``; it may yield any number of batches.
+
+    Spark keeps Python workers for later tasks, so each task calls ``at_end`` to drop what it
+    keeps between batches, and gives back what it has freed.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield from function(batch)
+            del batch
+        at_end()
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Return memory that Arrow and the C library hold for reuse to the operating system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``limit`` bytes.
 

@@ -34,6 +34,7 @@ CHARACTERS_PER_ERROR = 12
 
 _NOT_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
                    else 32 for b in range(256))
+_NUMBER = re.compile(r"[0-9]+")
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -89,7 +90,7 @@ def scan_text(raw: bytes) -> dict:
             part = text[a:b].decode()
             for near in following.finditer(part):
                 m = closest.search(near[0])
-                if names.intersection(m[0].split()) == held:
+                if names.intersection(m[0].split()) == held and _NUMBER.findall(m[0]) == _NUMBER.findall(notice):
                     start = near.start() + m.start() + len(m[0]) - len(m[0].lstrip())
                     first = text.count(b" ", 0, a + len(part[:start].encode())) - 1
                     key = label, first, first + m[0].strip().count(" ")
@@ -118,8 +119,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A notice of n characters may hold k = n // 12 errors. Cut into k + 1 parts, one part
     must then stand in the text unchanged: exact searches for the parts find the few
     places worth a look, where bounded-error matching decides and counts the edits. Only
-    names that one or two errors turn into another license's, such as mit, nc and sa, must
-    be free of them.
+    names that one or two errors turn into another license's, such as mit, nc and sa, and the
+    numbers of versions must be free of them.
     One row for each input row: doc_id, n_words, n_base, first_word, last_word,
     base_labels, labels, score (1 for an exact phrase, else the best notice's share of
     unchanged characters, 0 without any) and notices with their spans. A null text counts

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import read_table
+from moodlens.llm.common import packed, read_table, saved
 
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 PARTS = 1024
+#: So many documents fill the gap between a source's queue and its target.
+FILLS = 2
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -41,55 +43,86 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         ((F.col("weight") - 2) / 2).alias("drift"))
 
 
-def mix_documents(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with their size in words and their part of the source's queue."""
+    order = F.xxhash64(docs["doc_id"])
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORDS)), F.lit(0)).cast("long")
+    return packed(docs, id=docs["doc_id"].cast("long"), source=docs["source"].cast("string"), order=order, size=size,
+                  part=F.pmod(order, F.lit(PARTS)).cast("int"))
+
+
+def _queued(sized: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add the columns of ``parts`` and each row's end in its source's queue, in words."""
+    within = (Window.partitionBy("source", "part").orderBy("order", "id", "size")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (sized.withColumn("upto", F.sum("size").over(within))
+            .join(parts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
+            .withColumn("end", F.col("before") + F.col("upto")))
+
+
+def _ends() -> Column:
+    """Where a document ends in each round of the queue that leaves it within its source's target."""
+    ends = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda k: F.col("end") + k * F.col("source_size"))
+    return F.when(F.col("size") > 0, F.filter(ends, lambda end: end <= F.col("target"))).otherwise(F.array().cast("array<bigint>"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
     """Give every document its places in a training run that mixes all sources to their targets.
 
     A source's documents queue in a fixed random order, again from the start when the
-    queue ends, until its target is met. Its weight changes linearly over training; the
-    integral of that schedule says how many of its words are due by any time, and the
-    inverse gives each document's time, from 0 to 1. The queue's running totals come from
-    the totals of 1,024 parts of each source, so no source passes through one task.
+    queue ends, as long as they fit its target. The document that doesn't is passed over, and
+    of all that are left the two that best fill the gap, one after the other, come last. A source's weight changes
+    linearly over training; the integral of that schedule says how many of its words are due
+    by any time, and the inverse gives each document's time, from 0 to 1. The queue's running
+    totals come from the totals of 1,024 parts of each source, so no source passes through
+    one task.
 
     One row for each input row: doc_id, source, size (words), source_size, target, taken
     (words the mix takes, repeats counted, three times its size at most), positions (times
-    in training, one per repeat) and the columns named in ``carry``. A null text has size 0;
-    a document of size 0 isn't taken. Equal doc_ids are ordered by size.
+    in training, one per repeat) and doc (the whole row). A null text has size 0; a document
+    of size 0 isn't taken. Equal doc_ids are ordered by size.
     """
-    place = F.xxhash64("doc_id")
-    sized = docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"),
-        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
-        *(F.col(c).alias(f"carried_{c}") for c in carry),
-    ).withColumn("part", F.pmod(place, F.lit(PARTS)).cast("int"))
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    narrow = saved(_sized(docs).drop("doc"), "document-sizes")
+    parts = narrow.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    queue = (
+    parts = saved(
         parts.withColumn("before", F.coalesce(F.sum("part_size").over(before), F.lit(0)))
         .join(targets.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))
-        .select("of_source", F.col("part").alias("of_part"), "before", "source_size", "target", "drift"))
-    within = (Window.partitionBy("source", "part").orderBy(place, "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = F.col("before") + F.col("upto") - F.col("size") / 2
-    due = F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda k: start + k * F.col("source_size"))
-    share = lambda words: words / F.col("target")
+        .select("of_source", F.col("part").alias("of_part"), "before", "source_size", "target", "drift"), "queue-parts")
+
+    queue = saved(_queued(narrow, parts).select("source", "order", "size", "end", "source_size", "target"), "queue")
+    # The words that each source still lacks, and the documents that fill the gap, known by their ends.
+    gaps = queue.groupBy(F.col("source").alias("in_source"), "source_size", "target").agg(
+        F.coalesce(F.max(F.array_max(_ends())), F.lit(0)).alias("full")).select(
+        "in_source", F.expr("floor(full / source_size) * source_size").alias("whole_rounds"), "full",
+        (F.col("target") - F.col("full")).alias("gap"), F.array().cast("array<bigint>").alias("fills"))
+    for _ in range(FILLS):
+        miss = F.abs(F.col("gap") - F.col("size"))
+        # A document that this round of the queue has taken would come twice in a row.
+        fits = ((F.col("end") + F.col("whole_rounds") > F.col("full")) & (F.size(_ends()) < MAX_REPEATS) & (F.col("size") > 0)
+                & (miss < F.abs("gap")) & ~F.array_contains("fills", F.col("end")))
+        best = (queue.join(gaps, F.col("source").eqNullSafe(F.col("in_source"))).filter(fits).groupBy(F.col("in_source").alias("best_in"))
+                .agg(F.min(F.struct(miss.alias("miss"), "order", "end", "size")).alias("best")))
+        gaps = gaps.join(best, F.col("in_source").eqNullSafe(F.col("best_in")), "left").select(
+            "in_source", "whole_rounds", "full", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+            F.when(F.col("best").isNull(), F.col("fills")).otherwise(F.array_append("fills", F.col("best.end"))).alias("fills"))
+    parts = parts.join(gaps.select("in_source", "fills"), F.col("of_source").eqNullSafe(F.col("in_source"))).drop("in_source")
+
+    share = lambda end: F.least((end - F.col("size") / 2) / F.col("target"), F.lit(1.0))
     # With weight 1 + d (2t - 1) at time t, the share due by then is t (1 - d) + d t^2.
     time = lambda x: F.when(F.col("drift") == 0, x).otherwise(
         (F.col("drift") - 1 + F.sqrt((1 - F.col("drift")) ** 2 + 4 * F.col("drift") * x)) / (2 * F.col("drift")))
-    return (
-        sized.withColumn("upto", F.sum("size").over(within))
-        .join(queue, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part")))
-        .withColumn("due", F.when(F.col("size") > 0, F.filter(due, lambda x: x < F.col("target")))
-                    .otherwise(F.array().cast("array<double>")))
-        .select("doc_id", "source", "size", "source_size", "target",
-                (F.size("due") * F.col("size")).alias("taken"),
-                F.transform("due", lambda x: time(share(x))).alias("positions"),
-                *(f"carried_{c}" for c in carry)))
+    fills = F.when(F.array_contains("fills", F.col("end")) & (F.col("size") > 0), F.array(F.col("target") + F.col("size") / 2))
+    due = F.concat(_ends().cast("array<double>"), F.coalesce(fills, F.array().cast("array<double>")))
+    return _queued(_sized(docs), parts).withColumn("due", due).select(
+        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.size("due") * F.col("size")).alias("taken"),
+        F.transform("due", lambda end: time(share(end))).alias("positions"), "doc")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's part in the mix, in order of its first place in training."""
-    return mix_documents(read_table(spark, base_dir, "documents")).orderBy(
+    return mix_documents(read_table(spark, base_dir, "documents")).drop("doc").orderBy(
         F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
@@ -98,23 +131,23 @@ def training_sequence(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Spark reads a table's files in any order; ``with_places`` finds the order again.
     """
-    mix = mix_documents(docs, carry=tuple(docs.columns))
-    return (mix.select(F.explode("positions").alias("position"), *(f"carried_{c}" for c in docs.columns))
-            .orderBy("position", "carried_doc_id")
-            .select(*(F.col(f"carried_{c}").alias(c) for c in docs.columns)))
+    placed = mix_documents(docs).select(F.explode("positions").alias("position"), "doc_id", "doc")
+    return placed.orderBy("position", "doc_id").select("doc.*")
 
 
 def with_places(docs: DataFrame) -> DataFrame:
     """``docs``, just read from files that Spark wrote in order, with each row's ``place`` in that order, from 0.
 
+    It replaces a column of that name.
+
     Files are ordered by the numbers in their names (task, then file of that task), and
     rows by their index in the file. The table of files is small, so it is sorted as a whole.
     """
     number = lambda pattern: F.regexp_extract("file", pattern, 1).cast("long")
-    placed = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = packed(docs.drop("place"), file=F.col("_metadata.file_name"), row=F.col("_metadata.row_index"))
     before = (Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."))
               .rowsBetween(Window.unboundedPreceding, -1))
     files = (placed.groupBy("file").agg(F.count("*").alias("rows"))
              .select(F.col("file").alias("of_file"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")))
     return (placed.join(F.broadcast(files), F.col("file") == F.col("of_file"))
-            .select(*docs.columns, (F.col("before") + F.col("row")).alias("place")))
+            .select("doc.*", (F.col("before") + F.col("row")).alias("place")))

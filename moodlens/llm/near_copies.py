@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks
+from moodlens.llm.common import map_arrow, mixed, packed, read_table, saved, text_blocks
 from moodlens.llm.graphs import connected_components
 from moodlens.llm.words import Fingerprints, word_spans
 
@@ -236,4 +236,5 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each group of near copies."""
     kept = near_copies(docs).filter("kept and doc_id is not null").select(F.col("doc_id").alias("of_doc"))
-    return docs.join(kept, F.col("doc_id") == F.col("of_doc"), "left_semi").union(docs.filter("doc_id is null"))
+    named = packed(docs, key=docs["doc_id"].cast("long")).join(kept, F.col("key") == F.col("of_doc"), "left_semi")
+    return named.select("doc.*").union(docs.filter("doc_id is null"))

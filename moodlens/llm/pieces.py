@@ -74,12 +74,16 @@ _TABLES: dict[str, WordTable] = {}
 
 
 def word_table(model: str) -> WordTable:
-    """The worker's table for ``model``, loaded once."""
+    """The task's table for ``model``, loaded with its first batch; ``free_tables`` drops it with the last."""
     if model not in _TABLES:
         _TABLES[model] = WordTable(model)
     return _TABLES[model]
 
 
+def free_tables() -> None:
+    _TABLES.clear()
+
+
 def encode_texts(docs: DataFrame, model: str | None = None, texts: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text exactly as the SentencePiece library does, and decode it again.
 
@@ -112,7 +116,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, texts: bool = False,
         arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
         yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, *batch.columns[2:]], [*names, *carry])
 
-    return map_arrow(docs.select(docs["doc_id"].cast("long"), docs["text"], *carry), encode, schema)
+    return map_arrow(docs.select(docs["doc_id"].cast("long"), docs["text"], *carry), encode, schema, free_tables)
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

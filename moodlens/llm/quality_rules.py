@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, row_key, saved, text_blocks, with_text
+from moodlens.llm.common import map_arrow, mixed, packed, read_table, row_key, saved, text_blocks, with_text
 from moodlens.llm.words import Fingerprints, repeated, sequences, word_spans
 
 MIN_WORDS = 50
@@ -132,6 +132,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, without their hosts' boilerplate lines."""
     rules = apply_quality_rules(docs, keys=True).filter("kept").select(F.col("key").alias("of_doc"), "removed_lines")
-    left = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed_lines", place))
-    text = F.when(F.size("removed_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
-    return with_text(docs.join(rules, row_key(docs) == F.col("of_doc")), text).select(*docs.columns)
+    left = F.filter(F.split("doc.text", "\n"), lambda line, place: ~F.array_contains("removed_lines", place))
+    text = F.when(F.size("removed_lines") > 0, F.array_join(left, "\n")).otherwise(F.col("doc.text"))
+    judged = packed(docs, key=row_key(docs)).join(rules, F.col("key") == F.col("of_doc"))
+    return with_text(judged.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, row_key, saved, text_blocks, with_text
+from moodlens.llm.common import map_arrow, mixed, packed, read_table, row_key, saved, text_blocks, with_text
 
 LENGTH = 100
 GRAM = 32
@@ -234,7 +234,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     A document that was empty before stays. Repeated rows of one doc_id stay repeated.
     """
     left = remove_repeats(docs, texts=True, keys=True).filter("n_removed < n_bytes or n_bytes = 0")
-    others = (docs.select("*", row_key(docs).alias("row_key"), F.col("text").isNull().alias("missing")).drop("text")
-              .dropDuplicates(["row_key"]))
+    others = packed(docs, row_key=row_key(docs), present=docs["text"].isNotNull())
+    others = others.withColumn("doc", F.col("doc").withField("text", F.lit(None).cast("string"))).dropDuplicates(["row_key"])
     joined = others.join(left.select(F.col("key").alias("of_row"), "kept"), F.col("row_key") == F.col("of_row"))
-    return with_text(joined, F.when(~F.col("missing"), F.col("kept"))).select(*docs.columns)
+    text = F.when(F.col("present"), F.col("kept"))
+    return with_text(joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))

@@ -140,6 +140,11 @@ def test_license_notices(spark, docs, none):
     ("released under the mpl license", ""),
     ("subject to the terms of the eclipse public license v 2 0", ""),
     ("gnu affero general public license version 3", ""),
+    ("licensed under the gnu general public license version 2", ""),
+    ("licensed under the gnu generl public licence version 3", "gpl-3"),
+    ("gnu lesser general public license version 2 1", ""),
+    ("licensed under the apache license version 1 1", ""),
+    ("subject to the terms of the mozilla public license v 1 1", ""),
 ])
 def test_license_notices_with_errors_anywhere(text, labels):
     assert licenses.scan_text(text.encode())["labels"] == labels
@@ -153,15 +158,51 @@ def test_stacked_license_notices_are_all_found():
 
 
 def test_mix_meets_its_targets(spark, docs, none):
-    rows = [(i, "a " * (1 + i % 7), s) for i in range(3000) for s in [("x" if i % 3 else ("y" if i % 2 else None))]]
-    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
-    sums = got.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
-    assert np.allclose(sums["target"].sum(), sums["size"].sum()) and (sums["target"] <= 3 * sums["size"] + 1e-6).all()
-    assert (abs(sums["taken"] - sums["target"]) <= 7).all() and (got["taken"] <= 3 * got["size"]).all()
-    assert all(0 <= p <= 1 for row in got["positions"] for p in row)
+    # Made up for the test: sources from 6 to 6,000 words, one with a document of half its words.
+    sizes = {None: [7, 3, 5], "a": [1 + i % 7 for i in range(1500)], "b": [4], "c": [300, *(20 + i % 9 for i in range(15))],
+             "d": [50 + i % 90 for i in range(40)], "é": [2, 2, 2]}
+    rows = [(100 * i + j, "w " * n, s) for i, s in enumerate(sizes) for j, n in enumerate(sizes[s])]
+    rows = [(i if i < 100 else i + 10_000, t, s) for i, t, s in rows]
+    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, total = {s: 1 + i % 3 for i, s in enumerate(order)}, {s: sum(n) for s, n in sizes.items()}
+    left, free, target = sum(total.values()), set(sizes), {}
+    while over := [s for s in free if left * weight[s] / sum(weight[x] for x in free) > 3 * total[s]]:
+        for s in over:
+            target[s] = 3 * total[s]
+        free -= set(over)
+        left = sum(total.values()) - sum(target.values())
+    target |= {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+    taken = {s: sum(r["taken"] for r in got if r["source"] == s) for s in sizes}
+    for r in got:
+        assert r["target"] == pytest.approx(target[r["source"]]) and r["source_size"] == total[r["source"]]
+        assert r["taken"] == len(r["positions"]) * r["size"] <= 3 * r["size"] and all(0 <= p <= 1 for p in r["positions"])
+    assert len(got) == len(rows)
+    for s in sizes:  # no document that is left would bring the source nearer to its target
+        assert abs(taken[s] - target[s]) <= max(min(sizes[s]), 0.05 * target[s])
     assert mixing.mix_documents(docs).count() == len(TEXTS) and mixing.mix_documents(none).count() == 0
 
 
+def test_stages_keep_columns_with_clashing_names(spark):
+    own = lambda i: " ".join(f"z{i}x{j}" for j in range(70))
+    names = ["kept", "missing", "row_key", "removed_lines", "of_doc", "of_row", "key", "file", "row", "before", "place", "present",
+             "doc", "size", "part", "end", "due", "order", "position", "target"]
+    docs = spark.createDataFrame([(i, own(i), "s", 7, *names) for i in range(12)],
+                                 "doc_id long, text string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, saved(stage(spark, docs, ""), name.replace(" ", "-"))
+        if name != "sentence pieces":
+            assert docs.columns == before.columns and docs.select(*names).distinct().collect() == [tuple(names)]
+            assert docs.select("doc_id").distinct().count() == 12
+    assert sorted(r["place"] for r in docs.collect()) == list(range(docs.count()))
+
+
+def test_pipeline_on_an_empty_table(spark, tmp_path):
+    rows = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_training_order_survives_files(spark):
     # Later files are larger, so Spark reads them first.
     rows = [(i, "a " * (1 + i % 7), f"s{i % 3}", i) for i in range(3000)]
