@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodlens.session import ensure_checkpoint_dir, ship_package
 
@@ -55,7 +56,7 @@ def with_text(docs: DataFrame) -> DataFrame:
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-              schema: str, at_end: Callable[[], None] = lambda: None) -> DataFrame:
+              schema: str | T.StructType, at_end: Callable[[], None] = lambda: None) -> DataFrame:
     """Apply ``function`` to each Arrow batch of ``df``; it may yield any number of batches.
 
     Spark keeps Python workers for later tasks, so each task calls ``at_end`` to drop what it

@@ -91,7 +91,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         .join(targets.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))
         .select("of_source", F.col("part").alias("of_part"), "before", "source_size", "target", "drift"), "queue-parts")
 
-    queue = saved(_queued(narrow, parts).select("source", "order", "size", "end", "source_size", "target"), "queue")
+    queue = saved(_queued(narrow, parts).select("source", "part", "order", "size", "end", "source_size", "target"), "queue")
     # The words that each source still lacks, and the documents that fill the gap, known by their ends.
     gaps = queue.groupBy(F.col("source").alias("in_source"), "source_size", "target").agg(
         F.coalesce(F.max(F.array_max(_ends())), F.lit(0)).alias("full")).select(
@@ -102,7 +102,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         # A document that this round of the queue has taken would come twice in a row.
         fits = ((F.col("end") + F.col("whole_rounds") > F.col("full")) & (F.size(_ends()) < MAX_REPEATS) & (F.col("size") > 0)
                 & (miss < F.abs("gap")) & ~F.array_contains("fills", F.col("end")))
-        best = (queue.join(gaps, F.col("source").eqNullSafe(F.col("in_source"))).filter(fits).groupBy(F.col("in_source").alias("best_in"))
+        # By source and part, so that a large source is dealt to many tasks.
+        by_part = parts.select("of_source", "of_part").join(gaps, F.col("of_source").eqNullSafe(F.col("in_source")))
+        here = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("part") == F.col("of_part"))
+        best = (queue.join(by_part, here).filter(fits).groupBy(F.col("in_source").alias("best_in"))
                 .agg(F.min(F.struct(miss.alias("miss"), "order", "end", "size")).alias("best")))
         gaps = gaps.join(best, F.col("in_source").eqNullSafe(F.col("best_in")), "left").select(
             "in_source", "whole_rounds", "full", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moodlens.llm.common import map_arrow, mixed, packed, read_table, row_key, saved, text_blocks, with_text
+from moodlens.llm.common import map_arrow, mixed, read_table, row_key, saved, text_blocks, with_text
 
 LENGTH = 100
 GRAM = 32
@@ -161,10 +162,9 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         gone = _cut(data, [(x.field("start").to_numpy(), x.field("strings").to_numpy()) for x in lists])
         kept = data[~gone].tobytes() if lists else data.tobytes()
         rows.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
-                     hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+                     hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if text.is_valid else None))
     arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-    yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), *arrays],
-                                     ["key", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    yield pa.RecordBatch.from_arrays([batch.column(4), *arrays], ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def _repeats(runs: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def _repeats(runs: DataFrame) -> DataFrame:
             .agg(*(F.collect_list(F.when(F.col(name), F.col("run"))).alias(name) for name in lists)))
 
 
-def remove_repeats(docs: DataFrame, texts: bool = False, keys: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
     """Remove every byte covered by a 100-byte string that also starts earlier in the corpus.
 
     The string at each offset gets a bucket identifier, a 64-bit fingerprint made from those
@@ -199,33 +199,33 @@ def remove_repeats(docs: DataFrame, texts: bool = False, keys: bool = False) ->
 
     Earlier means a smaller doc_id, or an earlier start in the same text; overlaps count,
     strings are judged on the input and none crosses two texts. One row for each input
-    row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256, with
-    ``texts`` also kept (the text, without characters that a cut has split) and with ``keys``
-    also key (the row's ``row_key``). A null text counts as empty. Rows without a doc_id are
+    row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the
+    text, without characters that a cut has split). With ``whole``, doc has all columns but the
+    text in place of doc_id. A null text counts as empty and stays null. Rows without a doc_id are
     documents of their own, ordered by their keys, which come before usual ids. Rows that
     repeat a doc_id with its text don't count as earlier than each other.
     """
-    texts_by_id = docs.select(row_key(docs).alias("doc_id"), F.col("text").cast("binary").alias("text"),
-                              F.col("doc_id").cast("long").alias("own_id"))
+    doc = F.struct(*(docs[c] for c in docs.columns if c != "text")) if whole else F.struct(docs["doc_id"].cast("long").alias("doc_id"))
+    texts_by_id = docs.select(row_key(docs).alias("doc_id"), docs["text"].cast("binary").alias("text"), doc.alias("doc"))
     as_text = texts_by_id.select("doc_id", F.col("text").cast("string"))
     places = "start long, strings long, doc_id long"
     found = saved(_repeats(map_arrow(as_text, _runs, "name long, bucket long, " + places)), "suffix-runs")
     dealt = texts_by_id.repartition("doc_id")
     refined = _repeats(map_arrow(
         dealt.join(found.filter(F.size("open") > 0), F.col("doc_id") == F.col("of_doc"))
-        .select("doc_id", "text", "open", "own_id"), _strings, "name long, " + places))  # the same columns: one shuffle of texts
-    columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * texts, *["key"] * keys]
-    return (map_arrow(
+        .select("doc_id", "text", "open", "doc"), _strings, "name long, " + places))  # the same columns: one shuffle of texts
+    measures = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    left = map_arrow(
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
         .join(refined.withColumnRenamed("repeats", "single"), F.col("doc_id") == F.col("of_doc"), "left")
-        .select("doc_id", "text", "repeats", "single", "own_id"), _remove,
-        "key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-        .select(*columns))
+        .select("doc_id", "text", "repeats", "single", "doc"), _remove,
+        T.StructType([texts_by_id.schema["doc"], *T._parse_datatype_string(measures)]))
+    return left if whole else left.select("doc.doc_id", *left.columns[1:])
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings that stand earlier in the corpus."""
-    return remove_repeats(read_table(spark, base_dir, "documents"))
+    return remove_repeats(read_table(spark, base_dir, "documents")).drop("kept")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -233,9 +233,5 @@ def cut_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     A document that was empty before stays. Repeated rows of one doc_id stay repeated.
     """
-    left = remove_repeats(docs, texts=True, keys=True).filter("n_removed < n_bytes or n_bytes = 0")
-    others = packed(docs, row_key=row_key(docs), present=docs["text"].isNotNull())
-    others = others.withColumn("doc", F.col("doc").withField("text", F.lit(None).cast("string"))).dropDuplicates(["row_key"])
-    joined = others.join(left.select(F.col("key").alias("of_row"), "kept"), F.col("row_key") == F.col("of_row"))
-    text = F.when(F.col("present"), F.col("kept"))
-    return with_text(joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
+    left = remove_repeats(docs, whole=True).filter("n_removed < n_bytes or n_bytes = 0")
+    return with_text(left.select(*((F.col("kept") if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns)))

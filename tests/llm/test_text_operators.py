@@ -54,7 +54,7 @@ def test_pieces_equal_the_library(docs, none):
 
 
 def test_repeats_equal_a_search_for_every_string(docs, none):
-    got, seen = by_id(suffixes.remove_repeats(docs.union(docs.filter("doc_id = 1")), texts=True)), set()
+    got, seen = by_id(suffixes.remove_repeats(docs.union(docs.filter("doc_id = 1")))), set()
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
         gone = bytearray(len(data))
