@@ -126,7 +126,7 @@ def index_label_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean label records per topic, UTC hour of record time and label."""
     _, path = feed_streams.window_counts(spark, base_dir, new_output_dir(spark, "label_windows"))
-    return read_latest_snapshot(spark, path, "topic string, window_start timestamp, label string, n bigint")
+    return feed_streams.read_window_counts(spark, path)
 
 
 LABEL_WINDOW_COUNTS_SQL = """

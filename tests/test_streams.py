@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of
 from moodlens.plans import feed_jobs, sentence_jobs, stream_jobs
-from moodlens.sources.tables import read_table
+from moodlens.sources.tables import SCHEMAS, read_table
 from moodlens.streaming import label_feed as feed_streams
 from moodlens.streaming import posts as post_streams
-from moodlens.streaming.sinks import append_new_keys, read_latest_snapshot
+from moodlens.streaming.sinks import append_new_keys, read_all_snapshots, read_latest_snapshot
 
 
 def _split_files(spark, base, name, order_col, parts, dest):
@@ -85,7 +86,7 @@ def test_streams_across_restart(spark, odd_dir, arriving, tmp_path):
     assert loaded.select("status_id").distinct().count() == loaded.count()
     latest = read_latest_snapshot(spark, windows, "window_start timestamp, label string, n bigint")
     assert_same_rows(rows_of(latest), con.sql(stream_jobs.STREAM_POST_LABEL_WINDOWS_SQL).fetchall())
-    latest = read_latest_snapshot(spark, counts, "topic string, window_start timestamp, label string, n bigint")
+    latest = feed_streams.read_window_counts(spark, counts)
     assert_same_rows(rows_of(latest), con.sql(stream_jobs.LABEL_WINDOW_COUNTS_SQL).fetchall())
     idx = spark.read.parquet(index)
     distinct = read_table(spark, odd_dir, "label_feed").select("topic", "partition", "offset").distinct().count()
@@ -135,3 +136,21 @@ def test_append_new_keys_replay_adds_nothing(spark, tmp_path):
     append_new_keys(spark, rows, path, "k", schema, ["d"])
     got = spark.read.schema(schema).parquet(path)
     assert got.count() == 20 and got.select("k").distinct().count() == 20
+
+
+def test_window_output_follows_the_batch_not_the_history(spark, tmp_path):
+    # Made up for the test: one hour of labels per file; the last file replays the first and adds a late record.
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    hour = lambda h: [(None, b"Neutral", "air", 0, 10 * h + i, datetime(2026, 3, 1, h, i), 0) for i in range(5)]
+    files = [hour(h) for h in range(6)] + [hour(0) + [(None, b"Positive", "air", 0, 99, datetime(2026, 3, 1, 0, 30), 0)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMAS["label_feed"]).coalesce(1).write.parquet(os.path.join(src, f"label_feed-{i}.parquet"))
+        _, path = feed_streams.window_counts(spark, src, out)
+        _, index = feed_streams.index_feed(spark, src, out)
+    sizes = read_all_snapshots(spark, path, feed_streams.WINDOW_SCHEMA).groupBy("batch").count().collect()
+    assert sorted((r.batch, r["count"]) for r in sizes) == [*((i, 1) for i in range(6)), (6, 2)]
+    got = {(r.window_start.hour, r.label): r.n for r in feed_streams.read_window_counts(spark, path).collect()}
+    assert got == {**{(h, "Neutral"): 5 for h in range(6)}, (0, "Positive"): 1}
+    assert spark.read.parquet(index).count() == 31
+    assert not os.path.exists(os.path.join(out, "_checkpoints", "label_index", "state"))
