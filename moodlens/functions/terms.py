@@ -22,12 +22,13 @@ def sentiment_terms(word_list: Column, lex: Lexicon) -> Column:
     A word is negative or positive by the sign of its polar lexicon weight;
     every other word (shifters, unknown words) is neutral. Repeats are kept.
     """
-    wmap = lex.weight_map()
+    signs = {sign: sorted(t for t, w in lex.weights.items() if (w > 0) - (w < 0) == sign) for sign in (-1, 1)}
 
     def lists(wl: Column) -> Column:
-        neg = F.filter(wl, lambda w: F.coalesce(wmap[w] < 0, F.lit(False)))
-        pos = F.filter(wl, lambda w: F.coalesce(wmap[w] > 0, F.lit(False)))
-        neu = F.filter(wl, lambda w: ~F.coalesce(wmap[w] != 0, F.lit(False)))
+        # IN lists become hash sets, so a word costs the same however long the lexicon is.
+        neg = F.filter(wl, lambda w: w.isin(*signs[-1]))
+        pos = F.filter(wl, lambda w: w.isin(*signs[1]))
+        neu = F.filter(wl, lambda w: ~w.isin(*signs[-1], *signs[1]))
         return F.struct(F.array_sort(neg).alias("negative"), F.array_sort(pos).alias("positive"),
                         F.array_sort(neu).alias("neutral"))
     return let(word_list, lists)
@@ -40,9 +41,6 @@ class TermList:
     single: tuple
     multi: tuple
 
-    def single_col(self) -> Column:
-        return F.lit(list(self.single)).cast("array<string>") if self.single else _empty()
-
     def multi_col(self) -> Column:
         if not self.multi:
             return F.array().cast("array<array<string>>")
@@ -69,7 +67,6 @@ def listed_word_count(word_list: Column, terms: TermList) -> Column:
 
     Each word counts at most once.
     """
-    single = terms.single_col()
     multi = terms.multi_col()
 
     def count(wl: Column) -> Column:
@@ -77,7 +74,7 @@ def listed_word_count(word_list: Column, terms: TermList) -> Column:
             in_phrase = F.exists(multi, lambda m: F.exists(
                 F.sequence(F.lit(0), F.size(m) - 1),
                 lambda k: (i - k >= 0) & (F.slice(wl, F.greatest(i - k + 1, F.lit(1)), F.size(m)) == m)))
-            return F.array_contains(single, w) | in_phrase
+            return w.isin(*terms.single) | in_phrase if terms.multi else w.isin(*terms.single)
         return F.size(F.filter(wl, lambda w, i: covered(w, i)))
     return let(word_list, count).cast("bigint")
 

@@ -9,7 +9,7 @@ from moodlens.functions.terms import listed_word_count, load_term_list
 from moodlens.functions.text import ABBREVIATIONS, sentences, sentences_with_abbreviations, words
 from moodlens.operators import posts as post_ops
 from moodlens.functions.scoring import load_lexicon
-from moodlens.operators.sentences import explode_sentences, with_scored_sentences
+from moodlens.operators.sentences import explode_sentences, status_sentences, with_scored_sentences
 from moodlens.plans import common
 from moodlens.plans.sentence_sql import (FIRST_ARRIVALS_CTE, SCORED_ALL, SENTENCE_REGEX, WORD_REGEX,
                                          score_ctes, sentence_ctes, with_ctes)
@@ -91,9 +91,16 @@ SELECT status_id, {_TERM_LISTS} FROM sw GROUP BY status_id"""
 
 
 def post_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label of each English post by the class of its longest sentence (raw text)."""
-    posts = common.english_posts(spark, base_dir, ["text"])
-    return post_ops.longest_sentence_label(posts, common.lexicon(spark, base_dir))
+    """Label of each English post by the class of its longest sentence (raw text).
+
+    Each delivery is labelled where it is read, so no text is shuffled to find first arrivals.
+    """
+    english = F.col("lang") == "en"
+    rows = read_table(spark, base_dir, "statuses").select(
+        "status_id", "received_at", F.coalesce(english, F.lit(False)).alias("english"), F.when(english, F.col("text")).alias("text"))
+    labelled = post_ops.longest_sentence_label(rows, common.lexicon(spark, base_dir), keep=["received_at", "english"])
+    first = first_arrivals(labelled, ["english", "longest_sentence_id", "sentiment_class", "label"])
+    return first.where("english").drop("english")
 
 
 _LONGEST = with_ctes(
@@ -177,9 +184,9 @@ GROUP BY f.user_id"""
 def sentence_profanity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each sentence's words that are listed profane terms or phrases."""
     terms = load_term_list(read_table(spark, base_dir, "profanity_terms"))
-    rows = explode_sentences(_scored_posts(spark, base_dir), ["status_id"])
-    counted = rows.select("status_id", "sentence_id", "word_count",
-                          listed_word_count(words(F.col("sentence")), terms).alias("profanity_count"))
+    rows = status_sentences(common.cleaned_posts(spark, base_dir)).withColumn("words", words(F.col("sentence")))
+    counted = rows.select("status_id", "sentence_id", F.size("words").cast("bigint").alias("word_count"),
+                          listed_word_count(F.col("words"), terms).alias("profanity_count"))
     return counted.withColumn(
         "profanity",
         F.when(F.col("word_count") == 0, F.lit(None).cast("double"))
