@@ -164,7 +164,8 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows.append((len(data), len(data) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
                      hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if text.is_valid else None))
     arrays = [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))]
-    yield pa.RecordBatch.from_arrays([batch.column(4), *arrays], ["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(4), *arrays],
+                                     ["key", "doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def _repeats(runs: DataFrame) -> DataFrame:
@@ -205,7 +206,8 @@ def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
     documents of their own, ordered by their keys, which come before usual ids. Rows that
     repeat a doc_id with its text don't count as earlier than each other.
     """
-    doc = F.struct(*(docs[c] for c in docs.columns if c != "text")) if whole else F.struct(docs["doc_id"].cast("long").alias("doc_id"))
+    # Without the other columns, all that the key doesn't tell is whether the row has a doc_id.
+    doc = F.struct(*(docs[c] for c in docs.columns if c != "text")) if whole else docs["doc_id"].isNotNull()
     texts_by_id = docs.select(row_key(docs).alias("doc_id"), docs["text"].cast("binary").alias("text"), doc.alias("doc"))
     as_text = texts_by_id.select("doc_id", F.col("text").cast("string"))
     places = "start long, strings long, doc_id long"
@@ -219,8 +221,8 @@ def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
         .join(refined.withColumnRenamed("repeats", "single"), F.col("doc_id") == F.col("of_doc"), "left")
         .select("doc_id", "text", "repeats", "single", "doc"), _remove,
-        T.StructType([texts_by_id.schema["doc"], *T._parse_datatype_string(measures)]))
-    return left if whole else left.select("doc.doc_id", *left.columns[1:])
+        T.StructType([T.StructField("key", T.LongType()), texts_by_id.schema["doc"], *T._parse_datatype_string(measures)]))
+    return left.drop("key") if whole else left.select(F.when(F.col("doc"), F.col("key")).alias("doc_id"), *left.columns[2:])
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
