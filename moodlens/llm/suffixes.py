@@ -175,6 +175,7 @@ def _repeats(runs: DataFrame) -> DataFrame:
     name is refined if the bucket holds other names too; a bucket with one name is done.
     """
     bucket = [c for c in runs.columns if c == "bucket"]
+    runs = runs.repartition(*(bucket or ["name"]))  # first, so that the structs below aren't shuffled
     first = F.first(F.struct("doc_id", "start")).over(
         Window.partitionBy(*bucket, "name").orderBy("doc_id", "start"))
     settled = F.col("strings") < 0
