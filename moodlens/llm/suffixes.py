@@ -43,6 +43,23 @@ def string_buckets(buckets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mixed(mixed(buckets[at], buckets[at + GRAM]), mixed(buckets[at + 2 * GRAM], buckets[at + LENGTH - GRAM]))
 
 
+def string_checks(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Second fingerprints (32 bits) of the ``LENGTH``-byte strings that start ``at``.
+
+    They are polynomials of the bytes modulo 2**64, read off running sums, and so don't
+    depend on the bucket identifiers.
+    """
+    base = 0x9E3779B97F4A7C15
+    powers, inverse = (np.full(len(data) + 1, x, np.uint64) for x in (base, pow(base, -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    np.cumprod(powers, out=powers)
+    np.cumprod(inverse, out=inverse)
+    inverse[1:] *= data
+    inverse[0] = 0
+    np.cumsum(inverse, out=inverse)
+    return (mixed((inverse[at + LENGTH] - inverse[at]) * powers[at]) >> np.uint64(32)).astype(np.uint32)
+
+
 def find_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut all ``LENGTH``-byte strings of the texts into runs of neighbours that share an anchor.
 
@@ -86,16 +103,19 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 
 def _emit(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.ndarray,
-          buckets: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+          **second: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows for runs of strings, which hold each name once: for its first place in this batch.
 
+    Strings are equal if their names and their ``second`` keys (bucket or check) are.
+
     Places of later ones are settled here. They become rows with a negative number of
     strings, one for each stretch, spread by their place. A bucket that fills a text, or is
     in every text, so sends few rows to the task that compares it. Rows keep the order of
     the texts, in which they compress best.
     """
+    (label, keys), = second.items()
     order = np.lexsort((starts, ids, names))
-    same = names[order][1:] == names[order][:-1]
+    same = (names[order][1:] == names[order][:-1]) & (keys[order][1:] == keys[order][:-1])
     own = same & (ids[order][1:] == ids[order][:-1]) & (starts[order][1:] == starts[order][:-1])
     later = np.zeros(len(ids), bool)
     later[order[1:]] = same & ~own  # a repeated row isn't an earlier text
@@ -108,10 +128,9 @@ def _emit(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, names: np.nda
     c = np.add.reduceat(c, begins) if len(begins) else c
     i, s = i[begins], s[begins]
     spread = mixed(i.view(np.uint64), s)
-    keys = {"name": np.append(names[~later], spread).view(np.int64)}
-    if buckets is not None:
-        keys["bucket"] = np.append(buckets[~later], spread).view(np.int64)
-    yield pa.RecordBatch.from_pydict(keys | {
+    yield pa.RecordBatch.from_pydict({
+        "name": np.append(names[~later], spread).view(np.int64),
+        label: np.append(keys[~later], spread.astype(keys.dtype)).view(f"i{keys.itemsize}"),
         "start": np.append(starts[~later], s), "strings": np.append(counts[~later], -c),
         "doc_id": np.append(ids[~later], i)})
 
@@ -122,7 +141,8 @@ def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for row, begin, data, offsets in _pieces(batch.column(1)):
         text, starts, counts, buckets, names = find_runs(data, offsets)
         found.append((ids[row + text], starts + begin, counts, names, buckets))
-    yield from _emit(*(np.concatenate(x) for x in zip(*found)))
+    *runs, buckets = (np.concatenate(x) for x in zip(*found))
+    yield from _emit(*runs, bucket=buckets)
 
 
 def _strings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -137,11 +157,12 @@ def _strings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ends = starts + counts + LENGTH - 1
         cut = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))  # runs that touch are read together
         for a, b in zip(cut, np.append(cut[1:], len(starts))):
-            buckets = gram_buckets(data[starts[a]:ends[b - 1]])
+            part = data[starts[a]:ends[b - 1]]
             at = np.concatenate([np.arange(s, s + c) for s, c in zip(starts[a:b], counts[a:b])])
-            found.append((np.full(len(at), batch.column(0)[row].as_py()), at, string_buckets(buckets, at - starts[a])))
-    ids, at, names = (np.concatenate(x) for x in zip(*found))
-    yield from _emit(ids, at, np.ones(len(at), np.int64), names)
+            found.append((np.full(len(at), batch.column(0)[row].as_py()), at,
+                          string_buckets(gram_buckets(part), at - starts[a]), string_checks(part, at - starts[a])))
+    ids, at, names, checks = (np.concatenate(x) for x in zip(*found))
+    yield from _emit(ids, at, np.ones(len(at), np.int64), names, check=checks)
 
 
 def _cut(data: np.ndarray, spans: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -173,11 +194,12 @@ def _repeats(runs: DataFrame) -> DataFrame:
 
     Sorting a bucket by name puts equal runs together, the earliest first. The first of a
     name is refined if the bucket holds other names too; a bucket with one name is done.
+    Single strings have a second fingerprint, check, instead of a bucket.
     """
-    bucket = [c for c in runs.columns if c == "bucket"]
-    runs = runs.repartition(*(bucket or ["name"]))  # first, so that the structs below aren't shuffled
+    bucket = "bucket" in runs.columns
+    runs = runs.repartition("bucket" if bucket else "name")  # first, so that the structs below aren't shuffled
     first = F.first(F.struct("doc_id", "start")).over(
-        Window.partitionBy(*bucket, "name").orderBy("doc_id", "start"))
+        Window.partitionBy("bucket" if bucket else "check", "name").orderBy("doc_id", "start"))
     settled = F.col("strings") < 0
     lists = {"repeats": settled | (first != F.struct("doc_id", "start"))}
     if bucket:
@@ -197,7 +219,8 @@ def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
     text need no other text. Each 100-byte string has an anchor, its 32-byte string with the
     smallest identifier; neighbours with the same anchor form a run. Runs are grouped by their
     anchors: those that agree as a whole are settled together, and only strings whose anchor
-    stands in different surroundings are compared one by one.
+    stands in different surroundings are compared one by one, by two fingerprints of 96 bits
+    in all.
 
     Earlier means a smaller doc_id, or an earlier start in the same text; overlaps count,
     strings are judged on the input and none crosses two texts. One row for each input
@@ -216,7 +239,7 @@ def remove_repeats(docs: DataFrame, whole: bool = False) -> DataFrame:
     dealt = texts_by_id.repartition("doc_id")
     refined = _repeats(map_arrow(
         dealt.join(found.filter(F.size("open") > 0), F.col("doc_id") == F.col("of_doc"))
-        .select("doc_id", "text", "open", "doc"), _strings, "name long, " + places))  # the same columns: one shuffle of texts
+        .select("doc_id", "text", "open", "doc"), _strings, "name long, check int, " + places))  # the same columns: one shuffle of texts
     measures = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     left = map_arrow(
         dealt.join(found, F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -53,6 +54,14 @@ def test_pieces_equal_the_library(docs, none):
     assert pieces.encode_texts(none).count() == 0
 
 
+def test_second_fingerprints_follow_the_bytes_alone():
+    data = np.frombuffer(random.Random(4).randbytes(300) * 2 + bytes(300), np.uint8)
+    checks = suffixes.string_checks(data, np.arange(len(data) - 99))
+    strings = [data[i:i + 100].tobytes() for i in range(len(data) - 99)]
+    assert len(set(zip(strings, checks.tolist()))) == len(set(strings)) == len(set(checks.tolist()))
+    assert (suffixes.string_checks(data[37:], np.arange(50)) == checks[37:87]).all()
+
+
 def test_repeats_equal_a_search_for_every_string(docs, none):
     got, seen = by_id(suffixes.remove_repeats(docs.union(docs.filter("doc_id = 1")))), set()
     for i, text in enumerate(TEXTS):
