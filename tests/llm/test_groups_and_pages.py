@@ -1,7 +1,10 @@
 """Near duplicates against comparisons of all pairs, and operators on pages."""
 
 import datetime
+import gzip
 import random
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -97,3 +100,36 @@ def test_repeated_headers_are_all_kept():
     source = {"record_id": "<urn:x>", "target_uri": "http://a.example/", "date": None, "payload_digest": None, "block": block}
     (made,) = warc.derive(source)
     assert b"source-set-cookie: a=1\r\n" in made["record"] and b"source-set-cookie: b=2\r\n" in made["record"]
+
+
+def test_encoded_bodies_give_their_text():
+    # Made up for the test: one page as servers send it, whole or broken.
+    page = b"<p>one</p><p>two " + b"x" * 100_000 + b"</p>"
+    chunks = lambda body: b"".join(b"%x;a=b\r\n%s\r\n" % (len(body[i:i + 999]), body[i:i + 999]) for i in range(0, len(body), 999))
+    members = gzip.compress(page[:50]) + gzip.compress(page[50:])
+    raw = zlib.compress(page)[2:-4]
+    for fields, body in [
+            ("Transfer-Encoding: chunked", chunks(page) + b"0\r\n\r\n"), ("Transfer-Encoding: chunked", page),
+            ("Content-Encoding: gzip", members), ("Content-Encoding: gzip", page), ("Content-Encoding: deflate", zlib.compress(page)),
+            ("Content-Encoding: deflate", raw),
+            ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks(members) + b"0\r\n\r\n")]:
+        headers, payload = warc.parse_http(b"HTTP/1.1 200 OK\r\n" + fields.encode() + b"\r\n\r\n" + body)
+        assert warc.content(dict(headers), payload) == page
+    assert warc.content({"content-encoding": "br"}, page) is None
+    for first in range(32, 127):  # plain text, though its header says otherwise
+        assert warc.inflated(text := bytes([first]) + b" plain words, and some more of them") == text
+    assert page.startswith(warc.inflated(gzip.compress(page)[:-60])) and warc.inflated(b"") == b""
+
+
+def test_time_follows_the_length_of_broken_pages():
+    # Made up for the test: pages of a megabyte whose parts have no end.
+    for part in ("<script ", "<!-- ", "<p", "<x", "<script><!--", "<style>a</style"):
+        begin = time.process_time()
+        warc.page_text("<b>seen</b>" + part * (1_000_000 // len(part)))
+        assert time.process_time() - begin < 2
+    assert warc.page_text("a<SCRIPT>x</script >b<!-- <script> -->c<style>d") == "abcd"
+
+
+def test_derived_records_of_no_responses(spark):
+    none = spark.createDataFrame([], "record_id string, target_uri string, date string, payload_digest string, block binary")
+    assert warc.derive_records(none).count() == 0
