@@ -96,15 +96,15 @@ SELECT lang, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM first
 def late_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily feed quality: rows, posts, redeliveries, late first arrivals, delays, empty texts.
 
-    Rows are first reduced per post (one shuffle on ``status_id`` with map-side
-    partial aggregation), then per day, which is a tiny second aggregate.
+    Rows are first reduced per post (one shuffle on ``status_id``, of times and a flag for
+    blank text), then per day, which is a tiny second aggregate.
     """
-    statuses = read_table(spark, base_dir, "statuses")
-    per_post = feed.first_arrivals(statuses, ["created_at", "received_at", "text"], with_copies=True)
+    statuses = read_table(spark, base_dir, "statuses").withColumn("blank", is_blank(F.col("text")))
+    per_post = feed.first_arrivals(statuses, ["created_at", "received_at", "blank"], with_copies=True)
     delay = F.unix_micros("received_at") - F.unix_micros("created_at")
     per_day = per_post.select(
         utc_date(F.col("created_at")).alias("day"), "copies_seen",
-        delay.alias("delay"), is_blank(F.col("text")).alias("blank"))
+        delay.alias("delay"), "blank")
     return per_day.groupBy("day").agg(
         F.sum("copies_seen").alias("rows"),
         F.count(F.lit(1)).alias("posts"),
