@@ -63,6 +63,24 @@ def test_near_vectors(spark, monkeypatch):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_repeated_vector_ids(spark):
+    rows = [(7, [1.0, 0.0]), (7, [2.0, 0.0]), (7, [0.0, 1.0]), (8, [3.0, 0.0]), (9, [0.0, 5.0]), (None, [1.0, 0.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((v["vec_id"] or 0, v["n_links"], v["component_id"], v["kept"]) for v in got) == [
+        (0, 0, None, True), *[(7, 2, 7, True)] * 3, (8, 1, 7, False), (9, 1, 7, False)]
+
+
+def test_pairs_that_codes_leave_open():
+    r = np.random.default_rng(4)
+    x = r.standard_normal((60, 32)) * .4 + r.standard_normal(32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    unsure = np.zeros((60, 60), bool)
+    found = {p for i, j in vectors.linked_by_codes(vectors.quantised(x), vectors.quantised(x), .9, unsure) for p in zip(i, j)}
+    near = set(zip(*np.nonzero(x @ x.T >= .9)))
+    assert unsure.any() and found < near and near - found <= set(zip(*np.nonzero(unsure)))
+    assert near == found | {p for i, j in vectors.linked_exactly(x, x, unsure, .9) for p in zip(i, j)}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda n: datetime.date(2026, 1, n)
     entries = spark.createDataFrame(
