@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodlens.functions.scoring import load_lexicon
 from moodlens.functions.text import truncate_at_links
@@ -30,17 +31,22 @@ WINDOW = "1 hour"
 
 def posts_once(spark: SparkSession, source_dir: str, out_dir: str,
                max_files_per_trigger: int | None = None, available_now: bool = True,
-               with_text: bool = True) -> DataFrame:
-    """The first arrival of each post, as a stream; ``with_text`` leaves out those without text.
+               with_text: bool = True) -> tuple[DataFrame, StreamingQuery]:
+    """The first arrival of each post, as a stream, and the ingest that it follows.
 
     Runs the ingest into ``out_dir``/ingested (continuously unless ``available_now``) and
-    follows the table that it writes.
+    reads the table that it writes. Continuous streams with the same ``out_dir`` share one
+    ingest, which goes on when one of them is stopped. ``with_text`` leaves out posts without text.
     """
     path = os.path.join(out_dir, "ingested")
     make_dir(spark, path)
-    ingest_stream(spark, source_dir, path, max_files_per_trigger, available_now)
+    ingest = next((q for q in spark.streams.active if q.name == _ingest_name(path)), None)
+    if ingest is None:
+        ingest, _ = ingest_stream(spark, source_dir, path, max_files_per_trigger, available_now)
+    elif available_now:
+        ingest.processAllAvailable()
     loaded = spark.readStream.schema(LOADED_SCHEMA).parquet(path)
-    return loaded.where(F.col("reason").isNull()) if with_text else loaded
+    return (loaded.where(F.col("reason").isNull()) if with_text else loaded), ingest
 
 
 def topic_labels(posts: DataFrame, model: SentenceModel, term_lists: list) -> DataFrame:
@@ -82,18 +88,19 @@ def publish_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir:
     instead (at least once). Returns (query, records_path or topic).
     """
     model, terms = _inputs(spark, ref_dir, model)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
+    posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
+    labels = topic_labels(posts, model, terms)
     records = keyed_label_records(labels) if keyed else label_records(labels)
     name = "keyed_labels" if keyed else "labels"
     if kafka_servers and kafka_topic:
         from moodlens.sources.kafka import label_topic_writer
 
         writer = label_topic_writer(records, kafka_servers, kafka_topic, checkpoint_path(out_dir, name))
-        return run(writer, available_now), kafka_topic
+        return run(writer, available_now, follows=ingest), kafka_topic
     path = os.path.join(out_dir, name)
     writer = (records.writeStream.format("json").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint_path(out_dir, name)))
-    return run(writer, available_now), path
+    return run(writer, available_now, follows=ingest), path
 
 
 def label_all_posts(spark: SparkSession, source_dir: str, model: SentenceModel, out_dir: str, lang: str = "en",
@@ -103,12 +110,12 @@ def label_all_posts(spark: SparkSession, source_dir: str, model: SentenceModel,
     Posts without a sentence are Negative. (status_id, label) rows go to a Parquet folder
     under ``out_dir``, once per post also after a restart. Returns (query, path).
     """
-    posts = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now, with_text=False)
+    posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now, with_text=False)
     rows = label_by_longest_sentence(posts.where(F.col("lang") == lang), model)
     path = os.path.join(out_dir, "post_labels")
     writer = (rows.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint_path(out_dir, "post_labels")))
-    return run(writer, available_now), path
+    return run(writer, available_now, follows=ingest), path
 
 
 LABEL_RECORD_SCHEMA = "key string, value string"
@@ -126,7 +133,8 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
     anywhere. Returns (query, path).
     """
     model, terms = _inputs(spark, ref_dir, model)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
+    posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
+    labels = topic_labels(posts, model, terms)
     path = os.path.join(out_dir, "echo")
 
     def show(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +143,7 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
 
     writer = (label_records(labels).writeStream.foreachBatch(show)
               .option("checkpointLocation", checkpoint_path(out_dir, "echo")))
-    return run(writer, available_now), path
+    return run(writer, available_now, follows=ingest), path
 
 
 def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
@@ -149,7 +157,8 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
     Returns (query, path).
     """
     model, terms = _inputs(spark, ref_dir, model)
-    labels = topic_labels(posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now), model, terms)
+    posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
+    labels = topic_labels(posts, model, terms)
     counts = (labels.groupBy(F.window("created_at", WINDOW).alias("w"), "label")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "label", "n"))
@@ -160,21 +169,21 @@ def post_label_windows(spark: SparkSession, source_dir: str, ref_dir: str, out_d
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(snapshot)
               .option("checkpointLocation", checkpoint_path(out_dir, "post_label_windows")))
-    return run(writer, available_now), path
+    return run(writer, available_now, follows=ingest), path
 
 
 def stream_sentence_scores_to(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True):
     """Score every sentence of each post once, as it arrives, into a Parquet folder."""
     lex = load_lexicon(read_table(spark, ref_dir, "lexicon"))
-    posts = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
+    posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
     cleaned = posts.withColumn("text", truncate_at_links(F.col("text")))
     rows = score_sentences(cleaned, lex).select(
         "status_id", "sentence_id", "sentence", "word_count", "score", "polarity")
     path = os.path.join(out_dir, "sentence_scores")
     writer = (rows.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint_path(out_dir, "sentence_scores")))
-    return run(writer, available_now), path
+    return run(writer, available_now, follows=ingest), path
 
 
 LOADED_SCHEMA = ("status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, "
@@ -182,6 +191,10 @@ LOADED_SCHEMA = ("status_id bigint, created_at timestamp, received_at timestamp,
                  "reason string, table string, day date")
 
 
+def _ingest_name(out_dir: str) -> str:
+    return f"ingest into {out_dir}"
+
+
 def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Continuously load arriving posts into ``out_dir`` (table=posts / table=quarantine, by day).
@@ -197,6 +210,6 @@ def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str,
         tagged = feed.tag_for_loading(feed.first_arrivals(batch, feed.STATUS_COLUMNS))
         append_new_keys(spark, tagged, out_dir, "status_id", LOADED_SCHEMA, ["table", "day"])
 
-    writer = (stream.writeStream.foreachBatch(load)
+    writer = (stream.writeStream.queryName(_ingest_name(out_dir)).foreachBatch(load)
               .option("checkpointLocation", checkpoint_path(out_dir, "ingest")))
     return run(writer, available_now), out_dir

@@ -8,9 +8,12 @@ committed attempt per batch.
 
 from __future__ import annotations
 
+import logging
 import os
+import threading
 import uuid
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,15 +24,31 @@ SNAPSHOT_PREFIX = "snapshot="
 
 
 def run(writer: DataStreamWriter, available_now: bool = True,
-        processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream; with ``available_now`` it processes what is there and stops."""
+        processing_time: str | None = None, follows: StreamingQuery | None = None) -> StreamingQuery:
+    """Start a stream; with ``available_now`` it processes what is there and stops.
+
+    A continuous stream that reads what the query ``follows`` writes ends when that one does.
+    """
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
         return query
-    return writer.trigger(processingTime=processing_time or "1 second").start()
+    query = writer.trigger(processingTime=processing_time or "1 second").start()
+    if follows is not None:
+        threading.Thread(target=_end_together, args=(follows, query), daemon=True).start()
+    return query
+
+
+def _end_together(first: StreamingQuery, follower: StreamingQuery) -> None:
+    """Wait for ``first`` to end, log its error if it failed, and stop ``follower``."""
+    try:
+        first.awaitTermination()
+    except StreamingQueryException as error:
+        logging.getLogger(__name__).error("Stream %s failed, so %s stops: %s", first.name or first.id, follower.id, error)
+    finally:
+        follower.stop()
 
 
 def checkpoint_path(out_dir: str, name: str) -> str:

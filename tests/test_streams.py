@@ -93,6 +93,23 @@ def test_streams_across_restart(spark, odd_dir, arriving, tmp_path):
     assert idx.count() == distinct == idx.select("topic", "partition", "offset").distinct().count()
 
 
+def test_streams_share_an_ingest_and_end_with_it(spark, odd_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    shutil.copy(os.path.join(odd_dir, "statuses.parquet"), os.path.join(src, "statuses-1.parquet"))
+    labels, path = post_streams.publish_labels(spark, src, odd_dir, out, available_now=False)
+    scores, _ = post_streams.stream_sentence_scores_to(spark, src, odd_dir, out, available_now=False)
+    ingest, = (q for q in spark.streams.active if q.id not in (labels.id, scores.id))
+    ingest.processAllAvailable()
+    labels.processAllAvailable()
+    got = spark.read.schema(post_streams.LABEL_RECORD_SCHEMA).json(path)
+    assert_same_rows(rows_of(got), duck(odd_dir).sql(stream_jobs.STREAM_TOPIC_SENTIMENT_SQL).fetchall())
+    with open(os.path.join(src, "statuses-2.parquet"), "wb") as broken:
+        broken.write(b"made up for the test: no Parquet file")
+    assert labels.awaitTermination(120) and scores.awaitTermination(120)
+    assert ingest.exception() is not None and not spark.streams.active
+
+
 @pytest.mark.parametrize("name", ["stream_keyed_labels", "stream_label_echo", "stream_post_label_windows",
                                   "stream_sentence_scores"])
 def test_first_arrival_counts_within_one_batch(spark, odd_dir, name):
