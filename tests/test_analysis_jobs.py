@@ -45,7 +45,7 @@ def test_summary_worked_example(spark):
 def test_density_worked_example(spark):
     kept = [x for x in SCORES if -1 <= x <= 1]
     vc = stats.value_counts(spark.createDataFrame([(x,) for x in kept], "score double"), "score")
-    bw = stats.density_inputs(spark, vc)
+    bw = stats.density_inputs(spark, vc).first()
     assert abs(bw.h - 0.149552) < 1e-6
     curve = sorted(stats.score_density_from_counts(spark, vc).collect(), key=lambda r: r.grid_id)
     assert len(curve) == 512 and abs(curve[0].x + 1.448657) < 1e-6
