@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodlens.models.fold_fits import FoldBlocks, forest_fold_accuracies, logistic_fold_accuracies
+
 FOREST_SEED = 42
 
 # The search space: family -> ordered axes and their values.
@@ -129,27 +131,44 @@ def cross_validate(spark: SparkSession, train: DataFrame, candidates: list[Candi
                    parallelism: int = 8, fold_col: str = "fold") -> DataFrame:
     """Mean fold accuracy per candidate, from deterministic folds in ``fold_col``.
 
-    Naive Bayes candidates share one count of the data. Every other candidate is fitted once
-    per fold, up to ``parallelism`` fits at a time, each a distributed Spark job with its
-    own copy of the thread's job properties: fits that shared one would clear each other's.
-    Returns (candidate_id, family, params, mean_accuracy).
+    Candidates share work where that gives the models of separate fits: naive Bayes ones share
+    one count of the data, logistic ones with an L1 penalty each pass over it, and forests that
+    differ only in depth are one forest, grown to the largest depth. Every other candidate is
+    fitted once per fold. Up to ``parallelism`` fits run at a time, each a distributed Spark
+    job with its own copy of the thread's job properties: fits that shared one would clear
+    each other's. Returns (candidate_id, family, params, mean_accuracy).
     """
     folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
     smoothings = sorted({float(c.params.get("smoothing", 1.0)) for c in candidates if c.family == "naive_bayes"})
     bayes = naive_bayes_fold_accuracies(train, smoothings, fold_col) if smoothings else {}
-
-    def fold_accuracy(c: Candidate, fold: int) -> float:
+    means = {c.candidate_id: bayes[float(c.params.get("smoothing", 1.0))] for c in candidates if c.family == "naive_bayes"}
+    logistic = [c for c in candidates if c.family == "logistic_regression" and set(c.params) == {"maxIter", "regParam", "elasticNetParam"}
+                and c.params["regParam"] * c.params["elasticNetParam"] > 0]
+    forests: dict[str, list[Candidate]] = {}
+    for c in candidates:
+        if c.family == "random_forest" and "maxDepth" in c.params:
+            forests.setdefault(json.dumps({k: v for k, v in c.params.items() if k != "maxDepth"}, sort_keys=True), []).append(c)
+    alone = [c for c in candidates if c.family != "naive_bayes" and c not in logistic and not any(c in group for group in forests.values())]
+    blocks = FoldBlocks(train, fold_col) if logistic or forests else None
+
+    def fold_accuracies(group: list[Candidate], fold: int) -> list[float]:
+        c = max(group, key=lambda c: c.params.get("maxDepth", 0))
         model = estimator(c.family, c.params).fit(train.where(F.col(fold_col) != fold))
-        return accuracy_evaluator().evaluate(model.transform(train.where(F.col(fold_col) == fold)))
+        if group not in forests.values():
+            return [accuracy_evaluator().evaluate(model.transform(train.where(F.col(fold_col) == fold)))]
+        return forest_fold_accuracies(blocks, fold, model, [c.params["maxDepth"] for c in group])
 
+    # The largest forests come first, so that none of them is left for the end.
+    groups = sorted(forests.values(), key=lambda group: -group[0].params.get("numTrees", 0)) + [[c] for c in alone]
     with ThreadPoolExecutor(parallelism) as pool:
-        fits = {c.candidate_id: [pool.submit(inheritable_thread_target(spark)(fold_accuracy), c, fold) for fold in folds]
-                for c in candidates if c.family != "naive_bayes"}
-        means = {i: float(np.mean([f.result() for f in own])) for i, own in fits.items()}
-    rows = [(c.candidate_id, c.family, c.params_json(),
-             means[c.candidate_id] if c.candidate_id in means else bayes[float(c.params.get("smoothing", 1.0))])
-            for c in candidates]
-    return spark.createDataFrame(rows, CV_SCHEMA)
+        fits = [(group, [pool.submit(inheritable_thread_target(spark)(fold_accuracies), group, fold) for fold in folds]) for group in groups]
+        if logistic:
+            means |= zip((c.candidate_id for c in logistic), logistic_fold_accuracies(blocks, folds, [c.params for c in logistic]))
+        for group, own in fits:
+            means |= zip((c.candidate_id for c in group), np.mean([f.result() for f in own], axis=0).tolist())
+    if blocks:
+        blocks.table.unpersist()
+    return spark.createDataFrame([(c.candidate_id, c.family, c.params_json(), float(means[c.candidate_id])) for c in candidates], CV_SCHEMA)
 
 
 def best_candidate(cv_results: DataFrame) -> DataFrame:

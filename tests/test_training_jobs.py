@@ -120,6 +120,20 @@ def test_forest_is_reproducible(spark, small_dir):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_search_shares_fits_and_scores_as_separate_ones(spark, small_dir, monkeypatch):
+    _, train, _ = jobs._train_test(spark, small_dir)
+    train = train.where("fold < 2").persist()
+    grid = [c for c in sel.candidate_grid() if c.candidate_id in (1, 9, 37, 44, 68, 91)]
+    fit, fitted = sel.estimator, []
+    monkeypatch.setattr(sel, "estimator", lambda *settings: fitted.append(settings) or fit(*settings))
+    got = {r.candidate_id: r.mean_accuracy for r in sel.cross_validate(spark, train, grid).collect()}
+    assert len(fitted) == 2, "one forest per fold serves all depths, and no logistic model is fitted alone"
+    for c in grid:
+        own = [sel.accuracy_evaluator().evaluate(fit(c.family, c.params).fit(train.where(f"fold != {f}")).transform(train.where(f"fold = {f}")))
+               for f in (0, 1)]
+        assert math.isclose(got[c.candidate_id], sum(own) / 2, abs_tol=1e-12), c
+
+
 def test_small_search_end_to_end(spark, small_dir, tmp_path):
     grid = [c for c in sel.candidate_grid() if c.candidate_id in (1, 41, 91)]
     run = jobs.train_and_predict(spark, small_dir, 3, str(tmp_path / "run"), grid)
