@@ -9,7 +9,7 @@ two words after it inside its clause (clause marks ',' ';' ':' end a clause):
     contribution = weight * (1 - 2*odd) * intensity * (1 + 0.25*(adversatives_before - adversatives_after))
     score        = round(sum(contribution) / sqrt(word_count), 9)
 
-Contributions are summed as exact decimals, so the result does not depend on
+Contributions are summed as whole millionths, so the result does not depend on
 evaluation order, then divided in double precision. A sentence with no words or no
 polar word scores 0.
 
@@ -20,8 +20,10 @@ JVM, with no join, shuffle or sort over tokens.
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +42,6 @@ KIND_CODES = {
 OTHER_WORD = "w"
 CLAUSE = ","
 
-SCORE_DECIMAL = "decimal(30,6)"
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -54,20 +54,6 @@ class Lexicon:
         """A hashable identity of the lexicon's content."""
         return (tuple(sorted(self.kinds.items())), tuple(sorted(self.weights.items())))
 
-    def code_map(self) -> Column:
-        terms = sorted(self.kinds)
-        return F.map_from_arrays(
-            F.lit(terms).cast("array<string>"),
-            F.lit([KIND_CODES.get(self.kinds[t], OTHER_WORD) for t in terms]).cast("array<string>"))
-
-    def weight_map(self) -> Column:
-        terms = sorted(self.weights)
-        if not terms:
-            return F.create_map().cast("map<string,decimal(6,3)>")
-        return F.map_from_arrays(
-            F.lit(terms).cast("array<string>"),
-            F.array(*[F.lit(str(self.weights[t])).cast("decimal(6,3)") for t in terms]))
-
 
 def load_lexicon(lexicon: DataFrame) -> Lexicon:
     """Collect and validate a lexicon table (term, weight, kind).
@@ -89,93 +75,70 @@ def load_lexicon(lexicon: DataFrame) -> Lexicon:
 
 
 def token_roles(tokens: Column, lex: Lexicon) -> Column:
-    """array<struct<c: role code, w: weight>> for an array of scoring tokens.
+    """array<struct<c: role code, w: weight in thousandths>> for an array of scoring tokens.
 
-    Roles are found with ``IN`` lists, which the optimizer turns into hash-set
-    lookups; a literal map would be searched linearly for every token. Weights
-    are looked up only for polar words, one hash set per distinct weight.
+    One ``IN`` list, which the optimizer turns into a hash set, sorts out the tokens that are
+    not listed. A listed one is found in its slot of a small hash table, so a token costs
+    the same however long the lexicon is.
+    """
+    roles = {t: (KIND_CODES.get(kind, OTHER_WORD), _thousandths(lex.weights.get(t))) for t, kind in lex.kinds.items()}
+    roles |= {mark: (CLAUSE, 0) for mark in CLAUSE_MARKS}
+    slots: list[list[dict]] = [[] for _ in range(2 * len(roles))]
+    for term, (code, weight) in sorted(roles.items()):
+        slots[zlib.crc32(term.encode()) % len(slots)].append({"t": term, "c": code, "w": weight})
+    table = F.from_json(F.lit(json.dumps(slots)), "array<array<struct<t:string,c:string,w:bigint>>>")
+
+    def listed(t: Column) -> Column:
+        slot = (F.crc32(t.cast("binary")) % len(slots)).cast("int")
+        found = F.filter(F.element_at(table, slot + 1), lambda e: e["t"] == t)[0]
+        return let(found, lambda e: F.struct(e["c"].alias("c"), e["w"].alias("w")))
+
+    other = F.struct(F.lit(OTHER_WORD).alias("c"), F.lit(0).cast("bigint").alias("w"))
+    return F.transform(tokens, lambda t: F.when(t.isin(*sorted(roles)), listed(t)).otherwise(other))
+
+
+def _thousandths(weight: Decimal | None) -> int:
+    return int((weight or Decimal(0)).quantize(Decimal("0.001"), ROUND_HALF_UP).scaleb(3))
+
+
+def _count(codes: Column, code: str) -> Column:
+    """How often a role occurs in a string of role codes."""
+    return F.length(codes) - F.length(F.replace(codes, F.lit(code), F.lit("")))
+
+
+def _contribution(codes: Column, i: Column, weight: Column) -> Column:
+    """Signed contribution, in millionths, of the polar word at 0-based position ``i`` of ``codes``.
+
+    All factors are decimals of fixed scale, so whole numbers hold them exactly: the weight
+    in thousandths, the intensity in tenths and the adversative shift in hundredths.
     """
-    by_kind: dict = {}
-    for term, kind in lex.kinds.items():
-        by_kind.setdefault(KIND_CODES.get(kind, OTHER_WORD), []).append(term)
-    by_weight: dict = {}
-    for term, w in lex.weights.items():
-        by_weight.setdefault(w, []).append(term)
-
-    def role(t: Column) -> Column:
-        code = F.when(t.isin(*CLAUSE_MARKS), F.lit(CLAUSE))
-        for c in ("p", "n", "a", "d", "v"):
-            if by_kind.get(c):
-                code = code.when(t.isin(*sorted(by_kind[c])), F.lit(c))
-        return code.otherwise(F.lit(OTHER_WORD))
-
-    def weight(t: Column) -> Column:
-        w = F.lit(None).cast("decimal(6,3)")
-        for value, terms in sorted(by_weight.items()):
-            w = F.when(t.isin(*sorted(terms)), F.lit(str(value)).cast("decimal(6,3)")).otherwise(w)
-        return w
-
-    polar = sorted(by_kind.get("p", []))
-    return F.transform(tokens, lambda t: F.struct(
-        role(t).alias("c"),
-        (F.when(t.isin(*polar), weight(t)) if polar else F.lit(None).cast("decimal(6,3)")).alias("w")))
-
-
-def _role_counts(arr: Column) -> Column:
-    """struct<n, a, d, v>: negators, amplifiers, deamplifiers, adversatives in one pass."""
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("a"), F.lit(0).alias("d"), F.lit(0).alias("v"))
-    return F.aggregate(arr, zero, lambda acc, e: F.struct(
-        (acc["n"] + F.when(e["c"] == "n", 1).otherwise(0)).alias("n"),
-        (acc["a"] + F.when(e["c"] == "a", 1).otherwise(0)).alias("a"),
-        (acc["d"] + F.when(e["c"] == "d", 1).otherwise(0)).alias("d"),
-        (acc["v"] + F.when(e["c"] == "v", 1).otherwise(0)).alias("v")))
-
-
-def _clause_part(window: Column, keep_after_last_mark: bool) -> Column:
-    """The part of a context window inside the polar word's clause."""
-    def cut(w: Column) -> Column:
-        codes = F.transform(w, lambda e: e["c"])
-        if keep_after_last_mark:
-            p = F.array_position(F.reverse(codes), CLAUSE)
-            return F.when(p == 0, w).otherwise(F.slice(w, F.size(w) - p + 2, p - 1))
-        p = F.array_position(codes, CLAUSE)
-        return F.when(p == 0, w).otherwise(F.slice(w, 1, p - 1))
-    return let(window, cut)
-
-
-def _contribution(roles: Column, i: Column) -> Column:
-    """Signed contribution of the polar word at 0-based position ``i`` of ``roles``."""
     start = F.greatest(F.lit(1), i - 4)
-    before = _role_counts(_clause_part(F.slice(roles, start, i + 1 - start), True))
-    after = _role_counts(_clause_part(F.slice(roles, i + 2, 2), False))
-
-    def combine(b: Column, f: Column) -> Column:
-        negators = b["n"] + f["n"]
-        amplifiers = b["a"] + f["a"]
-        deamplifiers = b["d"] + f["d"]
-        odd = negators % 2
-        point8 = F.lit(Decimal("0.8"))
-        intensity = (F.lit(1) + point8 * amplifiers * (F.lit(1) - odd)
-                     - F.least(F.lit(Decimal("1.0")), point8 * (deamplifiers + amplifiers * odd))
-                     ).cast("decimal(12,1)")
-        shift = (F.lit(1) + F.lit(Decimal("0.25")) * (b["v"] - f["v"])).cast("decimal(12,2)")
-        weight = F.coalesce(F.element_at(roles, i + 1)["w"], F.lit(Decimal("0")).cast("decimal(6,3)"))
-        return (weight * (F.lit(1) - 2 * odd) * intensity * shift).cast(SCORE_DECIMAL)
-
-    return F.transform(F.array(F.struct(before.alias("b"), after.alias("f"))),
-                       lambda x: combine(x["b"], x["f"]))[0]
+    around = F.struct(F.substring_index(F.substring(codes, start, i + 1 - start), CLAUSE, -1).alias("before"),
+                      F.substring_index(F.substring(codes, i + 2, F.lit(2)), CLAUSE, 1).alias("after"))
+
+    def combine(part: Column) -> Column:
+        both = F.concat(part["before"], part["after"])
+        shifters = F.struct((_count(both, "n") % 2).alias("odd"), _count(both, "a").alias("a"), _count(both, "d").alias("d"))
+        intensity = let(shifters, lambda s: (1 - 2 * s["odd"]) * (
+            10 + 8 * s["a"] * (1 - s["odd"]) - F.least(F.lit(10), 8 * (s["d"] + s["a"] * s["odd"]))))
+        return weight * intensity * (100 + 25 * (_count(part["before"], "v") - _count(part["after"], "v")))
+
+    return let(around, combine)
 
 
 def score_roles(roles: Column) -> Column:
     """struct<word_count: bigint, score: double> from a sentence's token roles."""
-    zero = F.lit(0).cast(SCORE_DECIMAL)
-    contributions = F.transform(
-        roles, lambda e, i: F.when(e["c"] == "p", _contribution(roles, i)).otherwise(zero))
-    total = F.aggregate(contributions, zero, lambda acc, x: (acc + x).cast(SCORE_DECIMAL))
-    word_count = F.size(F.filter(roles, lambda e: e["c"] != CLAUSE)).cast("bigint")
-    score = F.when(word_count == 0, F.lit(0.0)).otherwise(
-        F.round(total.cast("double") / F.sqrt(word_count.cast("double")), 9))
-    return F.struct(word_count.alias("word_count"), score.alias("score"))
+    zero = F.lit(0).cast("bigint")
+
+    def scored(codes: Column) -> Column:
+        contributions = F.transform(roles, lambda e, i: F.when(e["c"] == "p", _contribution(codes, i, e["w"])).otherwise(zero))
+        total = F.when(F.contains(codes, F.lit("p")), F.aggregate(contributions, zero, lambda acc, x: acc + x)).otherwise(zero)
+        word_count = F.length(F.replace(codes, F.lit(CLAUSE), F.lit(""))).cast("bigint")
+        score = F.when((word_count == 0) | (total == 0), F.lit(0.0)).otherwise(
+            F.round(total / F.lit(1e6) / F.sqrt(word_count.cast("double")), 9))
+        return F.struct(word_count.alias("word_count"), score.alias("score"))
+
+    return let(F.array_join(F.transform(roles, lambda e: e["c"]), ""), scored)
 
 
 def score_text(sentence: Column, lex: Lexicon) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlens.functions.arrays import explode_once
 from moodlens.functions.scoring import Lexicon, polarity, score_text
 from moodlens.functions.text import sentences
 
@@ -73,8 +74,7 @@ def with_scored_sentences(posts: DataFrame, lex: Lexicon, text_col: str = "text"
 
 def explode_sentences(df: DataFrame, keep: list[str], array_col: str = SENTENCE_ARRAY) -> DataFrame:
     """One row per element of the sentence array, with the ``keep`` columns of its post."""
-    return (df.select(*keep, F.explode(F.col(array_col)).alias("_s"))
-              .select(*keep, "_s.*"))
+    return explode_once(df, F.col(array_col), keep, "_s").select(*keep, "_s.*")
 
 
 def status_sentences(posts: DataFrame, text_col: str = "text") -> DataFrame:

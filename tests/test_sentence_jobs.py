@@ -28,3 +28,12 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_shares_sum_to_one(spark, small_dir):
     rows = jobs.english_polarity_shares(spark, small_dir).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-12
+
+
+def times_scored(df) -> int:
+    """How often a plan takes a text's scoring tokens."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("|[,;:], 0)")
+
+
+def test_polarity_scores_each_sentence_once(spark, small_dir):
+    assert times_scored(jobs.sentence_polarity_symmetric(spark, small_dir)) == 1
