@@ -37,3 +37,7 @@ def times_scored(df) -> int:
 
 def test_polarity_scores_each_sentence_once(spark, small_dir):
     assert times_scored(jobs.sentence_polarity_symmetric(spark, small_dir)) == 1
+
+
+def test_classes_score_each_sentence_once(spark, small_dir):
+    assert times_scored(jobs.sentence_classes(spark, small_dir)) == 1
