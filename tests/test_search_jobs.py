@@ -62,3 +62,9 @@ def test_top_n_per_group_salted(spark):
     got = [r.status_id for r in ranked.orderBy("rank").collect()]
     expected = [r.status_id for r in df.orderBy(*kw.recency_order()).limit(25).collect()]
     assert got == expected
+
+
+def test_negative_words_need_no_scores_and_no_grouped_texts(spark, small_dir):
+    plan = jobs.negative_term_ranking(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "|[,;:], 0)" not in plan
+    assert plan.count("Aggregate") == 1 and "Join" not in plan
