@@ -68,3 +68,8 @@ def test_negative_words_need_no_scores_and_no_grouped_texts(spark, small_dir):
     plan = jobs.negative_term_ranking(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "|[,;:], 0)" not in plan
     assert plan.count("Aggregate") == 1 and "Join" not in plan
+
+
+def test_term_searches_group_no_texts(spark, small_dir):
+    plan = jobs.analyze_all_terms(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "text#" in line]
