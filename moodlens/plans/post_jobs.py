@@ -56,8 +56,7 @@ GROUP BY status_id"""
 
 def sentence_sentiment_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative, positive and neutral words of every sentence."""
-    scored = _scored_posts(spark, base_dir)
-    rows = explode_sentences(scored, ["status_id"])
+    rows = status_sentences(common.cleaned_posts(spark, base_dir))
     return post_ops.sentence_sentiment_terms(rows, common.lexicon(spark, base_dir))
 
 

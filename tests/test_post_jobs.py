@@ -98,3 +98,8 @@ def test_grouped_average_matches_post_rollup(spark, small_dir):
     grouped = post_ops.average_sentiment(rows, ["status_id"]).select(
         "status_id", "n_sentences", "word_count", "ave_score", "mean_score", "sd")
     assert_same_rows(rows_of(grouped), rows_of(jobs.post_average_sentiment(spark, small_dir)))
+
+
+def test_word_lists_need_no_scores(spark, small_dir):
+    plan = jobs.sentence_sentiment_terms(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "|[,;:], 0)" not in plan
