@@ -26,7 +26,7 @@ SentenceModel = Callable[[Column], Column]
 
 def lexicon_model(lex: Lexicon) -> SentenceModel:
     """Label by the sentence's lexicon score, in five classes."""
-    return lambda sentence: class_label(sentiment_class(score_text(sentence, lex)["score"]))
+    return lambda sentence: let(let(score_text(sentence, lex)["score"], sentiment_class), class_label)
 
 
 def batch_model(factory: Callable[[], Callable[[pd.Series], pd.Series]]) -> SentenceModel:

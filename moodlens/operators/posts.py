@@ -142,7 +142,7 @@ def longest_sentence_label(posts: DataFrame, lex: Lexicon, text_col: str = "text
     """
     keep = [c for c in (keep or []) if c != "status_id"]
     picked = longest_sentence(posts, keep, text_col, split)
-    cls = F.coalesce(sentiment_class(score_text(F.col("best.sentence"), lex)["score"]), F.lit(0))
+    cls = F.coalesce(let(score_text(F.col("best.sentence"), lex)["score"], sentiment_class), F.lit(0))
     return picked.select(
         "status_id", *keep,
         F.col("best.sentence_id").alias("longest_sentence_id"),

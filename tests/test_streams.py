@@ -171,3 +171,13 @@ def test_window_output_follows_the_batch_not_the_history(spark, tmp_path):
     assert got == {**{(h, "Neutral"): 5 for h in range(6)}, (0, "Positive"): 1}
     assert spark.read.parquet(index).count() == 31
     assert not os.path.exists(os.path.join(out, "_checkpoints", "label_index", "state"))
+
+
+def times_scored(spark, base_dir, records) -> int:
+    """How often the plan of ``records`` made from the posts' labels takes a text's scoring tokens."""
+    labels = post_streams.topic_labels(read_table(spark, base_dir, "statuses"), *post_streams._inputs(spark, base_dir, None))
+    return records(labels)._jdf.queryExecution().optimizedPlan().toString().count("|[,;:], 0)")
+
+
+def test_label_records_score_each_post_once(spark, small_dir):
+    assert times_scored(spark, small_dir, post_streams.label_records) == 1
