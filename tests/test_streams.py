@@ -181,3 +181,7 @@ def times_scored(spark, base_dir, records) -> int:
 
 def test_label_records_score_each_post_once(spark, small_dir):
     assert times_scored(spark, small_dir, post_streams.label_records) == 1
+
+
+def test_keyed_records_score_each_post_once(spark, small_dir):
+    assert times_scored(spark, small_dir, post_streams.keyed_label_records) == 1
