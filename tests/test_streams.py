@@ -189,3 +189,7 @@ def test_keyed_records_score_each_post_once(spark, small_dir):
 
 def test_echoed_labels_score_each_post_once(spark, small_dir):
     assert times_scored(spark, small_dir, lambda labels: post_streams.label_records(labels).select("value")) == 1
+
+
+def test_label_windows_score_each_post_once(spark, small_dir):
+    assert times_scored(spark, small_dir, lambda labels: labels.groupBy("label").count()) == 1
