@@ -26,11 +26,12 @@ NUM_FOLDS = 5
 
 
 def bucket_sql(num_features: int = NUM_FEATURES) -> str:
-    """SQL producing one count column per bucket from ``clean_words``."""
+    """SQL producing one count column per bucket from ``clean_words``; each word is hashed once."""
     cols = ",\n  ".join(
-        f"CAST(size(filter(clean_words, w -> pmod(hash(w), {num_features}) = {j})) AS DOUBLE) AS f_{j}"
+        f"CAST(size(filter(word_buckets, b -> b = {j})) AS DOUBLE) AS f_{j}"
         for j in range(num_features))
-    return f"SELECT *,\n  {cols}\nFROM __THIS__"
+    return (f"SELECT * EXCEPT (word_buckets),\n  {cols}\n"
+            f"FROM (SELECT *, transform(clean_words, w -> pmod(hash(w), {num_features})) AS word_buckets FROM __THIS__)")
 
 
 def feature_pipeline(num_features: int = NUM_FEATURES, handle_invalid: str = "error") -> Pipeline:

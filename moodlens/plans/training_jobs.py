@@ -46,12 +46,11 @@ def _training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled_posts(spark, base_dir).where(F.col("sentiment").isNotNull())
 
 
-def _featurized(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
-    rows = _training_rows(spark, base_dir)
-    model = fx.fit_features(rows)
-    feats = (model.transform(rows).withColumnRenamed("features_vec", "features")
-             .withColumn("side", fx.holdout_side(F.col("id"))))
-    return model, feats
+def _featurized(model: PipelineModel, rows: DataFrame, side: str | None = None) -> DataFrame:
+    """``rows`` with their features; those on the other ``side`` of the split are left out before any are computed."""
+    if side is not None:
+        rows = rows.where(fx.holdout_side(F.col("id")) == side)
+    return model.transform(rows).withColumnRenamed("features_vec", "features")
 
 
 def feature_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,10 +87,11 @@ SELECT sentiment, n, CAST(row_number() OVER (ORDER BY n DESC, sentiment) - 1 AS
 
 def labelled_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature table of every labelled post; the fitted feature model is saved."""
-    model, feats = _featurized(spark, base_dir)
+    rows = _training_rows(spark, base_dir)
+    model = fx.fit_features(rows)
     model.write().save(os.path.join(out_dir or new_output_dir(spark, "features"), "feature_model"))
-    return feats.select("id", "text", "sentiment", "words", "clean_words",
-                        fx.feature_array(F.col("features")).alias("features"), "label")
+    return _featurized(model, rows).select("id", "text", "sentiment", "words", "clean_words",
+                                           fx.feature_array(F.col("features")).alias("features"), "label")
 
 
 def holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,17 +107,18 @@ FROM l WHERE sentiment IS NOT NULL"""
 
 
 def _train_test(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    model, feats = _featurized(spark, base_dir)
-    feats = feats.withColumn("fold", fx.fold_of(F.col("id")))
-    train = right_size(feats.where(F.col("side") == "train"), "id").persist()
-    test = feats.where(F.col("side") == "test")
-    return model, train, test
+    """The fitted feature steps, what learners need of the training side (kept in memory), and the test side."""
+    rows = _training_rows(spark, base_dir)
+    model = fx.fit_features(rows)
+    train = _featurized(model, rows, "train").select("id", "label", "features", fx.fold_of(F.col("id")).alias("fold"))
+    return model, right_size(train, "id").persist(), _featurized(model, rows, "test")
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, DataFrame]:
     """The fitted feature steps and the featurized training side of the rated posts."""
-    model, feats = _featurized(spark, base_dir)
-    return model, feats.where(F.col("side") == "train")
+    rows = _training_rows(spark, base_dir)
+    model = fx.fit_features(rows)
+    return model, _featurized(model, rows, "train")
 
 
 def naive_bayes_model(spark: SparkSession, base_dir: str, smoothing: float = 15.0) -> DataFrame:

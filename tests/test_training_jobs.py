@@ -42,6 +42,14 @@ def test_tokens_and_stop_words(spark):
     assert out[3] == (["the", "and", "but"], []) and out[4] == ([], [])
 
 
+def test_features_are_computed_once_and_only_for_the_rows_in_use(spark, small_dir):
+    assert fx.bucket_sql().count("hash(") == 1
+    _, train, test = jobs._train_test(spark, small_dir)
+    assert train.columns == ["id", "label", "features", "fold"]
+    plan = test._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("md5(") > plan.rindex("clean_words")  # the split lies below the features
+
+
 def test_hash_buckets(spark):
     df = spark.createDataFrame([(1, ["bad", "late", "great", "flight"])], "id long, clean_words array<string>")
     row = spark.createDataFrame([("x",)], "t string")
