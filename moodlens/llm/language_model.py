@@ -6,183 +6,131 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm.common import map_arrow, mixed, read_table, saved, text_blocks
+from moodlens.llm.common import map_arrow, read_table, saved, text_blocks
 from moodlens.llm.words import Fingerprints, word_spans
 
-#: Contexts hold a word's bytes so far up to this length; then its last two bytes, one, or none.
-ORDER = 16
+#: A byte's longest context: so many bytes before it, whatever words they belong to.
+ORDER = 5
 FOLDS = 10
-#: A word that makes up more than this part of the training tokens is frequent, so fewer than 2**17 words are.
-FREQUENT = 2.0 ** -17
-#: Ends every word; the empty word ends a text.
-SPACE = 32
-EVENTS_AT_ONCE = 4096
+#: What occurs more often than this part of all training bytes is frequent: fewer than 2**24 sequences and words.
+FREQUENT = 2.0 ** -23
+#: Stands before and behind each text; UTF-8 has no such byte.
+END = 255
+#: Contexts are spread over so many groups by their last two bytes.
+SHARDS = 256
+BLOCK_BYTES = 1 << 21
+#: Greater than all keys.
+NO_KEY = np.iinfo(np.int64).max
 _LOWERED = np.arange(256, dtype=np.uint8)
 _LOWERED[65:91] += 32
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, fingerprint, start and end of all words and of one empty word at the end of each text."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key (a fingerprint below 0) of all words and of one empty word at the end of each text."""
     starts, ends = word_spans(data, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
     last = offsets[1:]
     starts, ends, text = np.append(starts, last), np.append(ends, last), np.append(text, np.arange(len(last)))
-    return text, Fingerprints(data, lower=True).of(starts, ends).view(np.int64), starts, ends
+    return text, Fingerprints(data, lower=True).of(starts, ends).view(np.int64) | np.int64(-1 << 63)
+
+
+def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and key of all bytes and of each text's end, in their order.
+
+    A key holds the ``ORDER`` bytes before and the byte itself.
+    """
+    texts = np.arange(len(offsets) - 1)
+    ends = offsets[1:] + ORDER * texts
+    own = np.ones(len(data) + ORDER * len(texts), bool)
+    own[ends[:, None] + np.arange(ORDER)] = False
+    padded = np.full(len(own) + 8, END, np.uint8)
+    padded[ORDER:ORDER + len(own)][own] = _LOWERED[data]
+    own[ends] = True
+    keys = np.ndarray(len(own), ">u8", padded, strides=(1,))[own].astype(np.uint64)  # eight bytes from each place on
+    return np.repeat(texts, np.diff(offsets) + 1), (keys >> np.uint64(56 - 8 * ORDER)).view(np.int64)
 
 
 def _count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each run of texts, and how often they occur in training texts."""
+    """The distinct words and sequences of each run of texts, and how often they occur in training texts."""
     held = batch.column(0).to_numpy(zero_copy_only=False)
-    for row, data, offsets in text_blocks(batch.column(1)):
-        text, words, starts, ends = _words(data, offsets)
-        words, first, which = np.unique(words, return_index=True, return_inverse=True)
-        lowered = _LOWERED[data].tobytes()
-        yield pa.RecordBatch.from_pydict({
-            "word": words, "n": np.bincount(which, ~held[row + text]).astype(np.int64),
-            "bytes": [lowered[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]})
-
-
-def _spelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words' bytes with two spaces before and one behind each, and where the words' own bytes start."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    starts = offsets[:-1] - offsets[0] + 3 * np.arange(len(column)) + 2
-    out = np.full(len(data) + 3 * len(column), SPACE, np.uint8)
-    out[np.arange(len(data)) + np.repeat(3 * np.arange(len(column)) + 2, np.diff(offsets))] = data
-    return out, np.append(starts, len(out) + 2)
-
-
-def _triples(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows two others within words."""
-    data, starts = _spelled(batch.column(0))
-    data = data.astype(np.int64)
-    here = np.ones(len(data), bool)
-    here[np.append(starts[:-1] - 2, starts[:-1] - 1)] = False
-    here = np.flatnonzero(here)
-    times = np.repeat(batch.column(1).to_numpy(), np.diff(starts) - 2)
-    triples, which = np.unique(data[here - 2] << 16 | data[here - 1] << 8 | data[here], return_inverse=True)
-    yield pa.RecordBatch.from_pydict({"triple": triples, "n": np.bincount(which, times).astype(np.int64)})
-
-
-class ShortContexts:
-    """Counts of the bytes that follow two bytes, one byte and nothing.
-
-    There are 2**24 counts at most, whatever the size of the corpus.
-    """
+    for row, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
+        for part in (_words, _sequences):
+            text, keys = part(data, offsets)
+            out = held[row + text]
+            trained, times = np.unique(keys[~out], return_counts=True)
+            others = np.setdiff1d(keys[out], trained)
+            yield pa.RecordBatch.from_pydict({"key": np.append(trained, others), "n": np.append(times, np.zeros(len(others), np.int64))})
+
 
-    def __init__(self, triples: np.ndarray, counts: np.ndarray):
-        self.pairs, row = np.unique(triples >> 8, return_inverse=True)
-        two = np.zeros((len(self.pairs) + 1, 256))  # the last row is for unknown pairs
-        two[row, triples & 255] = counts
-        one = np.zeros((256, 256))
-        np.add.at(one, self.pairs & 255, two[:-1])
-        self.tables = two, one, one.sum(0, keepdims=True)
-
-    def log_chances(self, triples: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
-        """log10 of the chance of each triple's last byte; bytes ``seen`` in a longer context are ruled out."""
-        out = np.zeros(len(triples))
-        for at in range(0, len(triples), EVENTS_AT_ONCE):
-            part = triples[at:at + EVENTS_AT_ONCE]
-            out_of = np.zeros((len(part), 256), bool) if seen is None else seen[at:at + EVENTS_AT_ONCE].copy()
-            pair, byte, rows = part >> 8, part & 255, np.arange(len(part))
-            found = np.searchsorted(self.pairs, pair)
-            known = np.append(self.pairs, -1)[found] == pair
-            left = np.ones(len(part), bool)
-            for table, context in zip(self.tables, (np.where(known, found, len(self.pairs)), pair & 255, 0 * pair)):
-                counts = np.where(out_of, 0, table[context])
-                log, ends = _step(counts[rows, byte], counts.sum(1), (counts > 0).sum(1))
-                out[at + rows[left]] += log[left]
-                left &= ~ends
-                out_of |= counts > 0
-            out[at + rows[left]] -= np.log10(256 - out_of[left].sum(1))
-        return out
-
-
-def _step(own: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 chance of a byte or, if it is new in its context, of the escape; and whether it isn't new.
+def _step(own: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """log10 chance of a byte or, if it is new in its context, of the escape.
 
     Every kind of follower gives half of one of its counts to the escape. A context without any costs nothing.
     """
-    return np.log10(np.where(total > 0, np.where(own > 0, own - 0.5, kinds / 2), 1) / np.where(total > 0, total, 1)), own > 0
-
-
-class Trie:
-    """The contexts that start with a word, over a range of words in the order of their bytes."""
-
-    def __init__(self, table: pa.Table, spanning: dict[bytes, np.ndarray] | None = None):
-        self.table = table.take(pc.sort_indices(table, [("bytes", "ascending")]))
-        self.words = self.table["bytes"].combine_chunks()
-        self.data, self.starts = _spelled(self.words)
-        self.counts = self.table["n"].to_numpy().astype(np.float64)
-        self.sizes = np.diff(self.starts) - 3
-        self.spanning = spanning or {}
-        self.edges = [(place, self.words[place].as_py()[:ORDER]) for place in (0, len(self.words) - 1)]
-
-    def levels(self) -> Iterator[tuple]:
-        """For each length of context: each word's next byte (-1 behind its end), its node, and the nodes' followers."""
-        new = np.zeros(len(self.words), bool)
-        new[0] = True
-        for depth in range(ORDER + 1):
-            node = np.cumsum(new) - 1
-            byte = np.where(depth <= self.sizes, self.data[np.minimum(self.starts[:-1] + depth, len(self.data) - 1)].astype(np.int64), -1)
-            new = new.copy()
-            new[1:] |= byte[1:] != byte[:-1]
-            heads = np.flatnonzero(new)
-            yield depth, byte, node, np.cumsum(new) - 1, heads, np.add.reduceat(self.counts, heads)
-
-    def edge_counts(self) -> Iterator[tuple[bytes, int, int]]:
-        """What follows the contexts that the first and the last word have: those may go on in other ranges."""
-        for depth, byte, node, _, heads, counts in self.levels():
-            for prefix, at in {word[:depth]: place for place, word in self.edges if len(word) >= depth}.items():
-                own = (node[heads] == node[at]) & (counts > 0)
-                yield from zip([prefix] * own.sum(), byte[heads[own]].tolist(), counts[own].astype(np.int64).tolist())
-
-    def log_chances(self, short: ShortContexts) -> np.ndarray:
-        """log10 of the chance of each word, as the next one in a text."""
-        out, missed = np.zeros(len(self.words)), np.full(len(self.words), ORDER + 1)
-        for depth, byte, node, child, heads, counts in self.levels():
-            of = node[heads]
-            for place, word in self.edges:
-                if len(word) >= depth and word[:depth] in self.spanning:
-                    own = of == node[place]
-                    counts[own] = self.spanning[word[:depth]][byte[heads[own]]]
-            total, kinds = np.bincount(of, counts), np.bincount(of, counts > 0)
-            seen = {}
-            for place, word in self.edges:
-                if len(word) >= depth and word[:depth] in self.spanning:
-                    seen[node[place]] = every = self.spanning[word[:depth]]
-                    total[node[place]], kinds[node[place]] = every.sum(), (every > 0).sum()
-            here = np.flatnonzero((byte >= 0) & (missed > depth))
-            log, known = _step(counts[child[here]], total[node[here]], kinds[node[here]])
-            out[here] += log
-            here = here[~known]
-            missed[here] = depth
-            # Words that leave the trie at the same place with the same byte share the cost of that byte.
-            left, which = np.unique(child[here], return_inverse=True)
-            log = np.zeros(len(left))
-            for at in range(0, len(left), EVENTS_AT_ONCE):
-                first = heads[left[at:at + EVENTS_AT_ONCE]]
-                nodes, row = np.unique(node[first], return_inverse=True)
-                followers = np.flatnonzero((counts > 0) & np.isin(of, nodes))
-                ruled_out = np.zeros((len(nodes), 256), bool)
-                ruled_out[np.searchsorted(nodes, of[followers]), byte[heads[followers]]] = True
-                for i, every in seen.items():
-                    ruled_out[nodes == i] = every > 0
-                log[at:at + EVENTS_AT_ONCE] = short.log_chances(self.triples(self.starts[first] + depth), ruled_out[row])
-            out[here] += log[which]
-        missed = np.minimum(missed, ORDER)
-        rest = np.maximum(0, self.sizes - missed)
-        word = np.repeat(np.arange(len(rest)), rest)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(rest) - rest, rest) + self.starts[word] + missed[word] + 1
-        triples, which = np.unique(self.triples(place), return_inverse=True)
-        return out + np.bincount(word, short.log_chances(triples)[which], minlength=len(out))
-
-    def triples(self, at: np.ndarray) -> np.ndarray:
-        return self.data[at - 2].astype(np.int64) << 16 | self.data[at - 1].astype(np.int64) << 8 | self.data[at]
+    return np.log10(np.where(total > 0, np.where(own > 0, own - 0.5, kinds / 2), 1) / np.where(total > 0, total, 1))
+
+
+def log_chances(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 of the chance of each sequence's last byte after the others.
+
+    ``keys`` are distinct and hold all sequences whose contexts end with the same two bytes;
+    ``pairs`` counts how often each byte follows another in the whole corpus.
+    """
+    out, new = np.zeros(len(keys)), np.ones(len(keys), bool)
+    byte, last, singles = keys & 255, keys >> 8 & 255, pairs.sum(0)
+    # What a longer context has ruled out: the counts that its followers have in the next shorter one, and their number.
+    ruled_out, kinds_out = lambda own: 0, 0
+    for order in range(ORDER, -1, -1):
+        if order > 1:
+            _, first, which = np.unique(keys & (1 << 8 * order + 8) - 1, return_index=True, return_inverse=True)
+            own = np.bincount(which, counts)[which]
+            context = np.unique(keys >> 8 & (1 << 8 * order) - 1, return_inverse=True)[1]
+            known = first[own[first] > 0]
+            over = lambda values, known=known, context=context: np.bincount(
+                context[known], values[known], minlength=context.max(initial=0) + 1)[context]
+            total, kinds = over(own), over(np.ones(len(keys)))
+        elif order == 1:
+            own, total, kinds = pairs[last, byte], pairs.sum(1)[last], (pairs > 0).sum(1)[last]
+            over = lambda values: ((pairs > 0) @ singles)[last]
+        else:
+            own, total, kinds = singles[byte], singles.sum(), (singles > 0).sum()
+        log = _step(own, total - ruled_out(own), kinds - kinds_out)
+        out[new] += log[new]
+        new &= own == 0
+        ruled_out, kinds_out = over, kinds
+    out[new] -= np.log10(256 - kinds_out)
+    return out
+
+
+class FrequentChances:
+    """A hash table with one place for each hash; keys that find theirs taken are kept in a sorted list."""
+
+    def __init__(self, keys: np.ndarray, chances: np.ndarray):
+        self.shift = np.uint64(63 - len(keys).bit_length())
+        places, first = np.unique(self._places(keys), return_index=True)
+        self.keys = np.full(1 << 64 - int(self.shift), NO_KEY)
+        self.chances = np.zeros(len(self.keys))
+        self.keys[places], self.chances[places] = keys[first], chances[first]
+        keys, chances = np.delete(keys, first), np.delete(chances, first)
+        order = np.argsort(keys)
+        self.others, self.their_chances = np.append(keys[order], NO_KEY), np.append(chances[order], 0)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        places = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        places >>= self.shift
+        return places.view(np.int64)
+
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's chance, 0 for those that aren't frequent, and where these are."""
+        places = self._places(keys)
+        out, left = self.chances.take(places), np.flatnonzero(self.keys.take(places) != keys)
+        at = np.searchsorted(self.others, keys[left])
+        known = self.others[at] == keys[left]
+        out[left] = np.where(known, self.their_chances[at], 0)
+        return out, left[~known]
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -190,48 +138,40 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def train_words(docs: DataFrame) -> tuple[DataFrame, int, int]:
-    """Train the model and let it spell every word of ``docs``, held-out ones too.
+def train(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Count words and sequences of bytes, and give all that occur in ``docs`` a chance, held-out ones too.
 
-    Returns the table of words (word: a fingerprint, n: training tokens, log10_chance), the
-    number of training tokens and that of distinct ones.
+    Returns a table (key, n: how often training texts have it, log10_chance: of a word by
+    smoothed counts, of a sequence's last byte by the model), and the numbers of training
+    tokens and bytes.
     """
-    counted = map_arrow(docs.select(is_held_out(F.col("doc_id")), F.col("text").cast("string")), _count, "word long, n long, bytes binary")
-    counted = counted.groupBy("word", "bytes").agg(F.sum("n").alias("n"))
-    words = saved(counted.repartitionByRange("bytes").withColumn("shard", F.spark_partition_id()), "words")
+    counts = map_arrow(docs.select(is_held_out(F.col("doc_id")), F.col("text").cast("string")), _count, "key long, n long")
+    counts = saved(counts.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    words, sequences = counts.filter("key < 0"), counts.filter("key >= 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    triples = (map_arrow(words.filter("n > 0").select("bytes", "n"), _triples, "triple long, n long")
-               .groupBy("triple").agg(F.sum("n").alias("n")).toArrow())
-    triples, times = (triples[c].to_numpy() for c in ("triple", "n"))
-
-    def edges(table: pa.Table) -> pa.Table:
-        prefix, byte, n = zip(*Trie(table).edge_counts(), (b"", 0, 0))
-        return pa.table({"prefix": pa.array(prefix, pa.binary()), "byte": pa.array(byte, pa.int32()), "n": pa.array(n, pa.int64()),
-                         "shard": pa.repeat(table["shard"][0], len(n)).cast(pa.int32())})
-
-    found = saved(words.groupBy("shard").applyInArrow(edges, "prefix binary, byte int, n long, shard int"), "edge-contexts")
-    several = found.groupBy("prefix").agg(F.min("shard").alias("a"), F.max("shard").alias("b")).filter("a < b").select("prefix")
-    spanning: dict[bytes, np.ndarray] = {}
-    for row in found.join(several, "prefix").groupBy("prefix", "byte").agg(F.sum("n").alias("n")).toLocalIterator():
-        spanning.setdefault(bytes(row["prefix"]), np.zeros(256))[row["byte"]] = row["n"]
+    found = sequences.groupBy((F.col("key") % 65536).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(65536)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    pairs = pairs.reshape(256, 256)
 
     def spell(table: pa.Table) -> pa.Table:
-        trie = Trie(table, spanning)
-        return pa.table({"word": trie.table["word"], "n": trie.table["n"], "log10_chance": trie.log_chances(ShortContexts(triples, times))})
+        chances = log_chances(table["key"].to_numpy(), table["n"].to_numpy(), pairs)
+        return pa.table({"key": table["key"], "n": table["n"], "log10_chance": chances})
 
-    spelled = words.groupBy("shard").applyInArrow(spell, "word long, n long, log10_chance double")
-    return saved(spelled, "spelled-words"), tokens, distinct
+    spelled = (sequences.withColumn("shard", F.pmod(F.hash(F.shiftright("key", 8) % 65536), F.lit(SHARDS)))
+               .groupBy("shard").applyInArrow(spell, "key long, n long, log10_chance double"))
+    base = F.log10((F.col("n") + 0.1) / (tokens + 0.1 * (distinct + 1)))
+    return saved(words.withColumn("log10_chance", base).union(spelled), "chances"), tokens, int(pairs.sum())
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score every whole text with a model that learns from all documents but one in ten.
 
-    The model predicts a text byte by byte, in lower case (A-Z) and with one space after each
-    word. A byte's context is its word so far; if the byte is new there, the model escapes to
-    the last two bytes, to one and to none, each time without the bytes that the longer
-    context has ruled out. As contexts don't reach beyond a word, its chance is the same
-    wherever it stands: a trie over the sorted distinct words, cut into ranges, gives it once.
-    Frequent words, fewer than 2**17, are sent to all tasks, and the others are joined.
+    The model predicts a text byte by byte, in lower case (A-Z), and then its end. A byte's
+    context is the ``ORDER`` bytes before it, across words; if the byte is new there, the model
+    escapes to the context that is one byte shorter, and so on to none, each time without the
+    bytes that the longer context has ruled out. Each distinct sequence of a context and a byte
+    gets its chance once. Frequent ones are sent to all tasks, and the others are joined.
 
     One row for each input row: doc_id, held_out, n_tokens (words and one end), n_known (those
     that training texts have), train_tokens, base_score (log10 probability by smoothed
@@ -239,43 +179,43 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty, and has an end too. Without training texts all bytes are equally likely. Other
     columns are ignored.
     """
-    words, tokens, distinct = train_words(docs)
-    frequent = words.filter(F.col("n") > tokens * FREQUENT).toArrow().sort_by("word")
-    known, times, chances = (frequent[c].to_numpy() for c in ("word", "n", "log10_chance"))
-    base = lambda n, log: log((n + 0.1) / (tokens + 0.1 * (distinct + 1)))
-    values = np.append([np.ones(len(times)), base(times, np.log10), chances], np.zeros((3, 1)), axis=1)
+    chances, tokens, size = train(docs)
+    frequent = chances.filter(F.col("n") > size * FREQUENT).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
+    keys, values = frequent["key"].to_numpy(), frequent["log10_chance"].to_numpy()
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, data, offsets in text_blocks(batch.column(3)):
-            text, word, *_ = _words(data, offsets)
+        table = FrequentChances(keys, values)
+        for row, data, offsets in text_blocks(batch.column(3), BLOCK_BYTES // 8):
             texts = len(offsets) - 1
-            at = np.searchsorted(known, word)
-            at[np.append(known, 0)[at] != word] = len(known)
-            at[at == len(known)] = -1
-            sums = [np.bincount(text, v[at], minlength=texts) for v in values]
-            rare = at < 0
-            owner, word = text[rare], word[rare]
-            order = np.argsort(mixed(word.view(np.uint64), owner), kind="stable")
-            order = order[np.argsort(owner[order], kind="stable")]
-            owner, word = owner[order], word[order]
-            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (word[1:] != word[:-1]))[:len(word)])
-            rest = pa.StructArray.from_arrays([pa.array(word[first]), pa.array(np.diff(np.append(first, len(word))).astype(np.int32))],
-                                              ["word", "times"])
+            text, key = _words(data, offsets)
+            chance, rare = table.of(key)
+            n_tokens, base = np.bincount(text, minlength=texts), np.bincount(text, chance, texts)
+            known = n_tokens - np.bincount(text[rare], minlength=texts)
+            owner, word = text[rare], key[rare]
+            text, key = _sequences(data, offsets)
+            chance, rare = table.of(key)
+            model = np.bincount(text, chance, texts)
+            owner, key = np.append(owner, text[rare]), np.append(word, key[rare])
+            order = np.lexsort((key, owner))
+            owner, key = owner[order], key[order]
+            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[:len(key)])
+            rest = pa.StructArray.from_arrays([pa.array(key[first]), pa.array(np.diff(np.append(first, len(key))).astype(np.int32))],
+                                              ["key", "times"])
             bounds = np.searchsorted(owner[first], np.arange(texts + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(row, texts) for c in range(3)), pa.array(np.bincount(text, minlength=texts)),
-                 *map(pa.array, sums), pa.ListArray.from_arrays(bounds, rest)],
+                [*(batch.column(c).slice(row, texts) for c in range(3)), *map(pa.array, (n_tokens, known, base, model)),
+                 pa.ListArray.from_arrays(bounds, rest)],
                 ["row", "doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"])
 
     scored = saved(map_arrow(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), is_held_out(F.col("doc_id")),
                     F.col("text").cast("string")), score,
-        "row long, doc_id long, held_out boolean, n_tokens long, known double, base double, model double, "
-        "rare array<struct<word:bigint,times:int>>"), "scored-texts")
-    rare = (scored.select("row", F.inline("rare")).join(words, "word").groupBy(F.col("row").alias("of_row"))
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more_known"),
-                 F.sum(F.col("times") * base(F.col("n"), F.log10)).alias("more_base"),
-                 F.sum(F.col("times") * F.col("log10_chance")).alias("more_model")))
+        "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, model double, "
+        "rare array<struct<key:bigint,times:int>>"), "scored-texts")
+    is_word, log = F.col("key") < 0, F.col("times") * F.col("log10_chance")
+    rare = (scored.select("row", F.inline("rare")).join(chances, "key").groupBy(F.col("row").alias("of_row"))
+            .agg(F.sum(F.when(is_word & (F.col("n") > 0), F.col("times"))).alias("more_known"),
+                 F.sum(F.when(is_word, log)).alias("more_base"), F.sum(F.when(~is_word, log)).alias("more_model")))
     both = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
     return scored.join(rare, F.col("row") == F.col("of_row"), "left").select(
         "doc_id", "held_out", "n_tokens", both("known").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),

@@ -106,22 +106,20 @@ def test_language_model_equals_a_search_for_contexts(spark, shards):
     tokens = {i: [w.encode() for w in WORDS.findall((t or "").translate(lowered))] + [b""] for i, t in enumerate(texts)}
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i in tokens}
     counts = Counter(w for i in tokens if not held[i] for w in tokens[i])
-    total, starts, short = sum(counts.values()), defaultdict(Counter), defaultdict(Counter)
-    for word, n in counts.items():
-        for at, byte in enumerate(word + b" "):
-            if at <= language_model.ORDER:
-                starts[word[:at]][byte] += n
-            for k in range(3):
-                short[k, (b"  " + word)[at + 2 - k:at + 2]][byte] += n
-
-    def chance(word):
+    total, followers = sum(counts.values()), defaultdict(Counter)
+    order = language_model.ORDER
+    padded = {i: b"\xff" * order + (t or "").translate(lowered).encode() + b"\xff" for i, t in enumerate(texts)}
+    for text in (padded[i] for i in padded if not held[i]):
+        for at in range(order, len(text)):
+            for k in range(order + 1):
+                followers[text[at - k:at]][text[at]] += 1
+
+    def chance(text):
         log = 0.0
-        for at, byte in enumerate(word + b" "):
-            contexts = [starts.get(word[:at], {})] if at <= language_model.ORDER else []
-            contexts += [short.get((k, (b"  " + word)[at + 2 - k:at + 2]), {}) for k in (2, 1, 0)]
-            out = set()
-            for context in contexts:
-                left = {b: n for b, n in context.items() if b not in out}
+        for at in range(order, len(text)):
+            byte, out = text[at], set()
+            for k in range(order, -1, -1):
+                left = {b: n for b, n in followers.get(text[at - k:at], {}).items() if b not in out}
                 if byte in left:
                     log += math.log10((left[byte] - 0.5) / sum(left.values()))
                     break
@@ -137,7 +135,15 @@ def test_language_model_equals_a_search_for_contexts(spark, shards):
     for i, own in tokens.items():
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
         assert tuple(got[i])[:5] == (i, held[i], len(own), sum(counts[w] > 0 for w in own), total)
-        assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] == pytest.approx(sum(map(chance, own)))
+        assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] == pytest.approx(chance(padded[i]))
     assert language_model.score_documents(docs.limit(0)).count() == 0
     alone = language_model.score_documents(docs.filter(f"doc_id = {next(i for i in held if held[i] and texts[i])}")).first()
     assert alone["train_tokens"] == 0 and alone["score"] < 0
+
+
+def test_language_model_expects_words_after_the_ones_before_them(spark):
+    # Made up for the test: each word is as frequent as the others, but has its own successor.
+    texts = ["red wine", "old town"] * 40 + ["red town", "old wine"]
+    got = language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    scores = {texts[r["doc_id"]]: r["score"] for r in got}
+    assert scores["red wine"] + scores["old town"] > scores["red town"] + scores["old wine"] + 1
