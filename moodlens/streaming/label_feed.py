label_window_counts: write one file per topic and day, not one per task

Symptom: A batch of label records took far more CPU than its size calls for, mostly in opening small files.
Evidence: On 605,923 records each of 12 tasks wrote a file into every topic and day folder, and counting them again took 504 read tasks. 1460 CPU seconds per GB in all; JVM 1375, GC 66, task time 3240 seconds per GB.
Fix: Records of one topic and day are brought together before they are written. Spark still splits a large day over several tasks. The label index is written the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 318 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1450 -> 612 s, shuffle 0.64 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.59 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 369 MB; with hot keys, at 1 GB of input CPU 1382 -> 331 s, shuffle 0.14 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -41,7 +41,9 @@ def add_new_records(spark: SparkSession, rows: DataFrame, path: str) -> list[Row
 
     A replayed record is a copy, with the same time, so it can only be stored under its own
     topic and day. Looking there keeps no state about records, however long the feed runs,
-    and makes a repeated batch add nothing. Nothing is rewritten.
+    and makes a repeated batch add nothing. Nothing is rewritten. Rows of one topic and day are
+    brought together before they are written, as else every task would leave a file in each
+    folder; a large day is still split.
     """
     rows = rows.dropDuplicates(RECORD_KEYS).persist()
     places = rows.select("topic", "day").distinct().collect()
@@ -50,7 +52,8 @@ def add_new_records(spark: SparkSession, rows: DataFrame, path: str) -> list[Row
         if path_exists(spark, path):
             near = F.col("topic").isin([r.topic for r in places]) & F.col("day").isin([r.day for r in places])
             new = rows.join(spark.read.schema(rows.schema).parquet(path).where(near).select(*RECORD_KEYS), RECORD_KEYS, "left_anti")
-        new.write.mode("append").partitionBy("topic", "day").parquet(path)
+        together = new.hint("rebalance", F.col("topic"), F.col("day"))
+        together.write.mode("append").partitionBy("topic", "day").parquet(path)
     rows.unpersist()
     return places
 

@@ -173,6 +173,19 @@ def test_window_output_follows_the_batch_not_the_history(spark, tmp_path):
     assert not os.path.exists(os.path.join(out, "_checkpoints", "label_index", "state"))
 
 
+def test_a_batch_leaves_one_file_per_topic_and_day(spark, tmp_path):
+    # Made up for the test: label records of two topics and three days, all in one batch.
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    os.makedirs(src)
+    rows = [(None, b"Neutral", topic, 0, i, datetime(2026, 3, 1 + i % 3, 5), 0) for topic in ("air", "rail") for i in range(120)]
+    spark.createDataFrame(rows, SCHEMAS["label_feed"]).write.parquet(os.path.join(src, "label_feed.parquet"))
+    feed_streams.window_counts(spark, src, out)
+    _, index = feed_streams.index_feed(spark, src, out)
+    for table in (index, os.path.join(out, "window_records")):
+        stored = spark.read.parquet(table)
+        assert stored.count() == 240 and len(stored.inputFiles()) == 6
+
+
 def times_scored(spark, base_dir, records) -> int:
     """How often the plan of ``records`` made from the posts' labels takes a text's scoring tokens."""
     labels = post_streams.topic_labels(read_table(spark, base_dir, "statuses"), *post_streams._inputs(spark, base_dir, None))
