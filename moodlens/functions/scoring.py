@@ -134,8 +134,8 @@ def score_roles(roles: Column) -> Column:
         contributions = F.transform(roles, lambda e, i: F.when(e["c"] == "p", _contribution(codes, i, e["w"])).otherwise(zero))
         total = F.when(F.contains(codes, F.lit("p")), F.aggregate(contributions, zero, lambda acc, x: acc + x)).otherwise(zero)
         word_count = F.length(F.replace(codes, F.lit(CLAUSE), F.lit(""))).cast("bigint")
-        score = F.when((word_count == 0) | (total == 0), F.lit(0.0)).otherwise(
-            F.round(total / F.lit(1e6) / F.sqrt(word_count.cast("double")), 9))
+        score = let(total, lambda t: F.when((word_count == 0) | (t == 0), F.lit(0.0)).otherwise(
+            F.round(t / F.lit(1e6) / F.sqrt(word_count.cast("double")), 9)))
         return F.struct(word_count.alias("word_count"), score.alias("score"))
 
     return let(F.array_join(F.transform(roles, lambda e: e["c"]), ""), scored)

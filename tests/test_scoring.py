@@ -51,6 +51,12 @@ def test_worked_scores(spark, lex):
         assert got[s] == (wc, score, pol), s
 
 
+def test_contributions_are_summed_once(spark, lex):
+    scored = spark.createDataFrame([(None,), ("",), ("good, not bad",)], "s string").select(score_text(F.col("s"), lex).alias("r"))
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
+    assert [tuple(r.r) for r in scored.collect()] == [(0, 0.0), (0, 0.0), (3, 0.866025404)]
+
+
 def test_symmetric_thresholds(spark):
     df = spark.createDataFrame([(-0.3,), (-0.2,), (0.0,), (0.2,), (0.25,)], "x double")
     got = [r[0] for r in df.select(polarity(F.col("x"), -0.2, 0.2)).collect()]
