@@ -125,12 +125,13 @@ KEYED_RECORD_SCHEMA = "key string, status_id bigint, label string, value string"
 def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str,
                 preview_rows: int = 20, max_files_per_trigger: int | None = None,
                 available_now: bool = True, model: SentenceModel | None = None):
-    """Print a bounded preview of each batch's labels as they are produced, and keep them.
+    """Keep each batch's labels as they are produced, and print a bounded preview of them.
 
-    Every batch's records are also stored under ``out_dir``/echo as one snapshot
+    Every batch's records are stored under ``out_dir``/echo as one snapshot
     folder per batch (read back with ``read_all_snapshots``, one attempt per
     batch), so the full output can be inspected later without collecting it
-    anywhere. Returns (query, path).
+    anywhere. The preview reads that folder, so no post is labelled twice.
+    Returns (query, path).
     """
     model, terms = _inputs(spark, ref_dir, model)
     posts, ingest = posts_once(spark, source_dir, out_dir, max_files_per_trigger, available_now)
@@ -138,8 +139,8 @@ def echo_labels(spark: SparkSession, source_dir: str, ref_dir: str, out_dir: str
     path = os.path.join(out_dir, "echo")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.select("value").show(preview_rows, truncate=False)
-        write_snapshot(batch.select("value"), path, batch_id)
+        stored = write_snapshot(batch.select("value"), path, batch_id)
+        spark.read.schema("value string").parquet(stored).show(preview_rows, truncate=False)
 
     writer = (label_records(labels).writeStream.foreachBatch(show)
               .option("checkpointLocation", checkpoint_path(out_dir, "echo")))

@@ -55,10 +55,11 @@ def checkpoint_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "_checkpoints", name)
 
 
-def write_snapshot(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's output to a new folder ``snapshot=<batch>-<attempt>`` under ``path``."""
-    folder = f"{SNAPSHOT_PREFIX}{int(batch_id):012d}-{uuid.uuid4().hex[:8]}"
-    batch.write.parquet(os.path.join(path, folder))
+def write_snapshot(batch: DataFrame, path: str, batch_id: int) -> str:
+    """Write one batch's output to a new folder ``snapshot=<batch>-<attempt>`` under ``path`` and return the folder."""
+    folder = os.path.join(path, f"{SNAPSHOT_PREFIX}{int(batch_id):012d}-{uuid.uuid4().hex[:8]}")
+    batch.write.parquet(folder)
+    return folder
 
 
 def _committed_snapshots(spark: SparkSession, path: str) -> dict:

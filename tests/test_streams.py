@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, rows_of
+from moodlens.models.sentence_models import batch_model
 from moodlens.plans import feed_jobs, sentence_jobs, stream_jobs
 from moodlens.sources.tables import SCHEMAS, read_table
 from moodlens.streaming import label_feed as feed_streams
@@ -204,5 +205,26 @@ def test_echoed_labels_score_each_post_once(spark, small_dir):
     assert times_scored(spark, small_dir, lambda labels: post_streams.label_records(labels).select("value")) == 1
 
 
+def test_echo_labels_each_post_once(spark, tmp_path, capfd):
+    # Made up for the test: six posts about one term, fewer than the preview shows, and one of them delivered twice.
+    src, labelled, at = str(tmp_path / "src"), str(tmp_path / "labelled"), datetime(2026, 3, 1)
+    posts = [(i, at, at, 1, "en", f"The train number {i} came.", False, None, "web") for i in (*range(6), 0)]
+    spark.createDataFrame(posts, SCHEMAS["statuses"]).write.parquet(os.path.join(src, "statuses.parquet"))
+    spark.createDataFrame([(1, "train", "en", 10, True, at)], SCHEMAS["tracked_terms"]).write.parquet(os.path.join(src, "tracked_terms.parquet"))
+
+    def counting():
+        def label(sentences):
+            with open(labelled, "a") as f:
+                f.writelines(f"{s}\n" for s in sentences)
+            return sentences.str.slice(0, 3)
+        return label
+
+    _, path = post_streams.echo_labels(spark, src, src, str(tmp_path / "out"), model=batch_model(counting))
+    assert [r.value for r in read_all_snapshots(spark, path, "value string").collect()] == ["The"] * 6
+    with open(labelled) as f:
+        assert sorted(f) == [f"The train number {i} came.\n" for i in range(6)]
+    assert capfd.readouterr().out.count("|The") == 6
+
+
 def test_label_windows_score_each_post_once(spark, small_dir):
     assert times_scored(spark, small_dir, lambda labels: labels.groupBy("label").count()) == 1
